@@ -1,0 +1,49 @@
+"""Per-cluster vector sums, means and the objective, as partial-then-final aggregates."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pointcluster.functions.vectors import scale
+
+# Up to this width the vector sum is one aggregate per position on the
+# original row; wider vectors are exploded to (position, value) first.
+UNROLL_WIDTH = 32
+
+
+def cluster_sums(assigned: DataFrame, keys: list[str], dim: int, features: str = "features") -> DataFrame:
+    """Per ``keys``: ``sum`` (position-wise vector sum over positions < ``dim``), ``n`` and ``sse``.
+
+    ``assigned`` must have ``sq_dist``. Rows shorter than ``dim`` leave NULLs out
+    of the sum. Spark plans this as a map-side partial aggregate, so only one
+    row per key and task crosses the shuffle.
+    """
+    if dim <= UNROLL_WIDTH:
+        return assigned.groupBy(*keys).agg(
+            F.array(*[F.sum(F.get(F.col(features), i)) for i in range(dim)]).alias("sum"),
+            F.count(F.lit(1)).alias("n"),
+            F.sum("sq_dist").alias("sse"),
+        )
+    exploded = assigned.select(*keys, "sq_dist", F.posexplode(features).alias("pos", "value"))
+    per_pos = exploded.groupBy(*keys, "pos").agg(
+        F.sum("value").alias("value"),
+        F.count(F.lit(1)).alias("n"),
+        F.sum("sq_dist").alias("sse"),
+    )
+    return per_pos.groupBy(*keys).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("pos", "value"))), lambda s: s["value"]).alias("sum"),
+        F.max("n").alias("n"),
+        F.max(F.when(F.col("pos") == 0, F.col("sse"))).alias("sse"),
+    )
+
+
+def cluster_means(sums: DataFrame) -> DataFrame:
+    """``centroid = sum / n`` for each row of ``cluster_sums``."""
+    return sums.withColumn("centroid", scale(F.col("sum"), F.col("n").cast("double")))
+
+
+def objective(assigned: DataFrame, keys: list[str] | None = None, dist_col: str = "sq_dist") -> DataFrame:
+    """Sum of squared errors, a total (not a mean), per ``keys`` or overall."""
+    keys = keys or []
+    return assigned.groupBy(*keys).agg(F.coalesce(F.sum(dist_col), F.lit(0.0)).alias("sse"), F.count(F.lit(1)).alias("points"))
