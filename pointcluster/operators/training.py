@@ -242,7 +242,8 @@ def fit_many(
                 j = math.fsum(g[2] for g in groups.values())
                 s.result.objectives.append(j)
                 t = len(s.result.objectives) - 1
-                next_model = {cid: [v / g[1] for v in g[0]] for cid, g in sorted(groups.items())}
+                dim = s.result.dim
+                next_model = {cid: [v / g[1] for v in g[0][:dim]] for cid, g in sorted(groups.items())}
                 next_sizes = {cid: g[1] for cid, g in groups.items()}
                 if t >= 1:
                     gain = s.result.gain(t)
