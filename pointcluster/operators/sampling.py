@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pointcluster.functions.hashing import TWO_POW_60, md5_priority, priority_prefix
+from pointcluster.session import local_frame
 
 _SPEC_SCHEMA = T.StructType(
     [
@@ -55,7 +56,7 @@ def draw_seeds(points: DataFrame, fits: list[tuple[int, int, int, int]], counts:
         spec_rows = [
             (fid, sid, seed, k, _threshold(k, counts.get(sid, 0), widen)) for fid, sid, seed, k in pending.values()
         ]
-        specs = spark.createDataFrame(spec_rows, _SPEC_SCHEMA)
+        specs = local_frame(spark, spec_rows, _SPEC_SCHEMA)
         cand = points.join(F.broadcast(specs), "_set")
         cand = cand.withColumn("_h", md5_priority(F.col("_seed"), F.col("_id")))
         cand = cand.filter(priority_prefix(F.col("_h")) < F.col("_thr"))
@@ -80,4 +81,4 @@ def sample_centroids(points: DataFrame, k: int, seed: int, id_col: str = "point_
     n = p.count()
     seeds = draw_seeds(p, [(0, 0, seed, k)], {0: n}).get(0, [])
     schema = "cluster_id INT, point_id BIGINT, centroid ARRAY<DOUBLE>"
-    return points.sparkSession.createDataFrame([(c, i, f) for c, i, f in seeds], schema)
+    return local_frame(points.sparkSession, [(c, i, f) for c, i, f in seeds], schema)

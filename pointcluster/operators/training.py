@@ -23,6 +23,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -160,22 +161,30 @@ def _model_batches(states: list[_State]) -> list[list[_State]]:
     return batches
 
 
+def model_table(spark, models: list[tuple[int, int, dict[int, list[float]]]]) -> DataFrame:
+    """``(_fit, _set, model)`` from driver-side models, built as a local Arrow table (no Python tasks)."""
+    table = pa.table(
+        {
+            "_fit": pa.array([m[0] for m in models], pa.int64()),
+            "_set": pa.array([m[1] for m in models], pa.int64()),
+            "model": [[{"cluster_id": int(cid), "centroid": [float(v) for v in c[cid]]} for cid in sorted(c)] for _, _, c in models],
+        }
+    )
+    return spark.createDataFrame(table, schema=_MODEL_SCHEMA)
+
+
 def _one_pass(points: DataFrame, states: list[_State]) -> dict[int, dict[int, tuple[list[float], int, float]]]:
     """Assign against each fit's current model; ``fit -> cluster -> (sum, n, sse)``."""
     spark = points.sparkSession
     out: dict[int, dict[int, tuple[list[float], int, float]]] = {}
     for batch in _model_batches(states):
-        rows = [
-            (s.spec.fit_id, s.spec.set_id, [(cid, s.model[cid]) for cid in sorted(s.model)]) for s in batch
-        ]
         dim = max(s.result.dim for s in batch)
-        models = spark.createDataFrame(rows, _MODEL_SCHEMA)
+        models = model_table(spark, [(s.spec.fit_id, s.spec.set_id, s.model) for s in batch])
         joined = points.join(F.broadcast(models), "_set")
-        best = nearest(F.col("_f"), F.col("model"))
-        assigned = joined.select(
+        assigned = joined.withColumn("_best", nearest(F.col("_f"), F.col("model"))).select(
             "_fit",
-            best["cluster_id"].alias("cluster_id"),
-            best["sq_dist"].alias("sq_dist"),
+            F.col("_best.cluster_id").alias("cluster_id"),
+            F.col("_best.sq_dist").alias("sq_dist"),
             "_f",
         )
         sums = cluster_sums(assigned, ["_fit", "cluster_id"], dim, features="_f")

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from pointcluster.functions.vectors import MODEL_TYPE
 from pointcluster.operators.assignment import assign_clusters
 from pointcluster.operators.training import FitResult
+from pointcluster.session import local_frame
 
 _MODELS_SCHEMA = T.StructType(
     [
@@ -22,7 +23,7 @@ _MODELS_SCHEMA = T.StructType(
 def final_models(spark: SparkSession, results: dict[int, FitResult]) -> DataFrame:
     """``(fit_id, set_id, model)`` of the final centroids of each fit."""
     rows = [(r.fit_id, r.set_id, [(cid, r.final[cid]) for cid in sorted(r.final)]) for r in results.values()]
-    return spark.createDataFrame(rows, _MODELS_SCHEMA)
+    return local_frame(spark, rows, _MODELS_SCHEMA)
 
 
 def final_cluster_stats(points: DataFrame, results: dict[int, FitResult], set_col: str) -> DataFrame:
@@ -43,7 +44,7 @@ def fit_rows_with_final_stats(spark: SparkSession, results: dict[int, FitResult]
         for r in results.values()
         for cid in sorted(r.final)
     ]
-    base = spark.createDataFrame(
+    base = local_frame(spark, 
         rows, "fit_id BIGINT, cluster_id INT, centroid ARRAY<DOUBLE>, iterations INT, converged BOOLEAN, fit_sse DOUBLE"
     )
     j = base.join(stats, ["fit_id", "cluster_id"], "left")

@@ -14,7 +14,7 @@ from pointcluster.operators.training import RESULT_SCHEMA, TRACE_SCHEMA, FitSpec
 from pointcluster.plans.common import final_models
 from pointcluster.plans.requests import dataset_points, output_location, valid_requests, write_run
 from pointcluster.operators.assignment import assign_clusters
-from pointcluster.session import work_dir
+from pointcluster.session import local_frame, work_dir
 from pointcluster.sources.point_lines import classify_point_lines, clean_dataset_ids
 from pointcluster.sources.saved_output import read_saved_centroids, usable_models
 from pointcluster.sources.tables import Tables
@@ -39,7 +39,7 @@ def fit_kmeans(spark: SparkSession, base_dir: str, dataset_id: int | None = None
     t = Tables(spark, base_dir)
     dataset_id = default_dataset(t) if dataset_id is None else dataset_id
     r = fit_many(dataset_points(t, [dataset_id]), [FitSpec(0, dataset_id, k, seed, threshold_pct, max_iter)])[0]
-    return spark.createDataFrame(result_rows(r), RESULT_SCHEMA)
+    return local_frame(spark, result_rows(r), RESULT_SCHEMA)
 
 
 def convergence_trace(spark: SparkSession, base_dir: str, dataset_id: int | None = None, k: int = 7, seed: int = 1,
@@ -48,7 +48,7 @@ def convergence_trace(spark: SparkSession, base_dir: str, dataset_id: int | None
     t = Tables(spark, base_dir)
     dataset_id = default_dataset(t) if dataset_id is None else dataset_id
     r = fit_many(dataset_points(t, [dataset_id]), [FitSpec(0, dataset_id, k, seed, threshold_pct, max_iter)])[0]
-    return spark.createDataFrame(r.trace(), TRACE_SCHEMA)
+    return local_frame(spark, r.trace(), TRACE_SCHEMA)
 
 
 def fit_all_point_sets(spark: SparkSession, base_dir: str, k: int = 7, seed: int = 1, threshold_pct: float = 1.0,
@@ -58,11 +58,11 @@ def fit_all_point_sets(spark: SparkSession, base_dir: str, k: int = 7, seed: int
     ids = [r["dataset_id"] for r in clean_dataset_ids(t.point_lines, t.point_sets).collect()]
     schema = "dataset_id BIGINT, " + RESULT_SCHEMA
     if not ids:
-        return spark.createDataFrame([], schema)
+        return local_frame(spark, [], schema)
     specs = [FitSpec(d, d, k, seed, threshold_pct, max_iter) for d in sorted(ids)]
     results = fit_many(dataset_points(t, sorted(ids)), specs)
     rows = [(d, *row) for d, r in sorted(results.items()) for row in result_rows(r)]
-    return spark.createDataFrame(rows, schema)
+    return local_frame(spark, rows, schema)
 
 
 def sweep(points: DataFrame, set_id: int, ks, seeds, threshold_pct: float = 1.0, max_iter: int = 100,
@@ -76,7 +76,7 @@ def sweep(points: DataFrame, set_id: int, ks, seeds, threshold_pct: float = 1.0,
         (r.n_points, r.dim, k, s, len(r.final), r.iterations, r.converged, r.sse)
         for (k, s), r in zip(pairs, (results[i] for i in range(len(pairs))))
     ]
-    return spark.createDataFrame(rows, SWEEP_SCHEMA)
+    return local_frame(spark, rows, SWEEP_SCHEMA)
 
 
 def seed_k_sweep(spark: SparkSession, base_dir: str, dataset_id: int | None = None, ks=(7, 13), seeds=tuple(range(1, 11)),
@@ -97,7 +97,7 @@ def elbow_curve(spark: SparkSession, base_dir: str, dataset_id: int | None = Non
     specs = [FitSpec(k, dataset_id, k, seed, threshold_pct, max_iter) for k in range(1, kmax + 1)]
     results = fit_many(dataset_points(t, [dataset_id]), specs)
     rows = [(k, len(r.final), r.iterations, r.converged, r.sse) for k, r in sorted(results.items())]
-    return spark.createDataFrame(rows, "k INT, clusters INT, iterations INT, converged BOOLEAN, sse DOUBLE")
+    return local_frame(spark, rows, "k INT, clusters INT, iterations INT, converged BOOLEAN, sse DOUBLE")
 
 
 def best_of_seeds(spark: SparkSession, base_dir: str, dataset_id: int | None = None, k: int = 7,
@@ -109,7 +109,7 @@ def best_of_seeds(spark: SparkSession, base_dir: str, dataset_id: int | None = N
     results = fit_many(dataset_points(t, [dataset_id]), specs)
     best = min(results.values(), key=lambda r: (r.sse, r.fit_id))
     rows = [(best.fit_id, cid, best.final[cid], best.sizes[cid], best.sse) for cid in sorted(best.final)]
-    return spark.createDataFrame(rows, "seed BIGINT, cluster_id INT, centroid ARRAY<DOUBLE>, n BIGINT, sse DOUBLE")
+    return local_frame(spark, rows, "seed BIGINT, cluster_id INT, centroid ARRAY<DOUBLE>, n BIGINT, sse DOUBLE")
 
 
 def disc_recovery(spark: SparkSession, base_dir: str, seed: int = 1) -> DataFrame:
@@ -119,7 +119,7 @@ def disc_recovery(spark: SparkSession, base_dir: str, seed: int = 1) -> DataFram
     ids = [r["dataset_id"] for r in clean_dataset_ids(t.point_lines, t.point_sets).join(discs, "dataset_id").collect()]
     schema = "dataset_id BIGINT, points BIGINT, clusters INT, purity DOUBLE, sse_per_point DOUBLE"
     if not ids:
-        return spark.createDataFrame([], schema)
+        return local_frame(spark, [], schema)
     lines = t.point_lines.filter(F.col("dataset_id").isin(ids))
     pts = classify_point_lines(lines, t.point_sets).filter(F.col("reason").isNull()).select(
         "dataset_id", "point_id", "true_cluster", "features"
@@ -133,7 +133,7 @@ def disc_recovery(spark: SparkSession, base_dir: str, seed: int = 1) -> DataFram
         F.sum("count").alias("labelled"),
     )
     purity = top.groupBy("fit_id").agg((F.sum("majority") / F.sum("labelled")).alias("purity"))
-    base = spark.createDataFrame(
+    base = local_frame(spark, 
         [(d, r.n_points, len(r.final), r.sse / r.n_points) for d, r in sorted(results.items())],
         "dataset_id BIGINT, points BIGINT, clusters INT, sse_per_point DOUBLE",
     )
@@ -168,10 +168,10 @@ def replay_run_from_saved_seeds(spark: SparkSession, base_dir: str) -> DataFrame
     runs = t.runs.filter(F.col("engine") == "hadoop")
     specs, _ = _restart_specs(t, "sampled-means", runs)
     if not specs:
-        return spark.createDataFrame([], RUN_RESULT_SCHEMA)
+        return local_frame(spark, [], RUN_RESULT_SCHEMA)
     results = fit_many(dataset_points(t, sorted({s.set_id for s in specs})), specs)
     rows = [(rid, *row) for rid, r in sorted(results.items()) for row in result_rows(r)]
-    return spark.createDataFrame(rows, RUN_RESULT_SCHEMA)
+    return local_frame(spark, rows, RUN_RESULT_SCHEMA)
 
 
 def resume_interrupted_fit(spark: SparkSession, base_dir: str, output_root: str | None = None) -> DataFrame:
@@ -180,11 +180,11 @@ def resume_interrupted_fit(spark: SparkSession, base_dir: str, output_root: str
     runs = t.runs.filter((F.col("engine") == "hadoop") & F.col("finished_at").isNull())
     specs, info = _restart_specs(t, "intermediate-means", runs)
     if not specs:
-        return spark.createDataFrame([], RUN_RESULT_SCHEMA)
+        return local_frame(spark, [], RUN_RESULT_SCHEMA)
     output_root = output_root or work_dir(spark, "resumed-output")
     results = fit_many(dataset_points(t, sorted({s.set_id for s in specs})), specs)
     rows = []
     for rid, r in sorted(results.items()):
         write_run(spark, r, output_location(output_root, info[rid]["output_path"]))
         rows.extend((rid, *row) for row in result_rows(r))
-    return spark.createDataFrame(rows, RUN_RESULT_SCHEMA)
+    return local_frame(spark, rows, RUN_RESULT_SCHEMA)

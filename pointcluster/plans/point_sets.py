@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pointcluster.functions.decimals import format_vector
 from pointcluster.operators.generators import generate_discs, generate_uniform
-from pointcluster.session import work_dir
+from pointcluster.session import local_frame, work_dir
 from pointcluster.sources.point_lines import classify_point_lines, point_line_rejects as _rejects, read_points as _read
 from pointcluster.sources.tables import Tables
 
@@ -209,7 +209,7 @@ def generate_uniform_point_sets(spark: SparkSession, base_dir: str, out_dir: str
         for r in cat
     ]
     if not parts:
-        return spark.createDataFrame([], "dataset_id BIGINT, point_id BIGINT, features ARRAY<DOUBLE>")
+        return local_frame(spark, [], "dataset_id BIGINT, point_id BIGINT, features ARRAY<DOUBLE>")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -232,7 +232,7 @@ def generate_disc_point_sets(spark: SparkSession, base_dir: str, out_dir: str |
         for r in cat
     ]
     if not parts:
-        return spark.createDataFrame([], "dataset_id BIGINT, point_id BIGINT, true_cluster INT, features ARRAY<DOUBLE>")
+        return local_frame(spark, [], "dataset_id BIGINT, point_id BIGINT, true_cluster INT, features ARRAY<DOUBLE>")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pointcluster.operators.sampling import draw_seeds
 from pointcluster.operators.training import FitResult, FitSpec, fit_many, prepare_points
-from pointcluster.session import work_dir
+from pointcluster.session import local_frame, work_dir
 from pointcluster.sources.point_lines import clean_dataset_ids, read_points
 from pointcluster.sources.tables import Tables
 from pointcluster.sources.text_files import write_vectors
@@ -83,7 +83,7 @@ def sample_initial_centroids(spark: SparkSession, base_dir: str) -> DataFrame:
     reqs = valid_requests(t).select("request_id", "dataset_id", "seed", "k").collect()
     schema = "request_id BIGINT, cluster_id INT, point_id BIGINT, centroid ARRAY<DOUBLE>"
     if not reqs:
-        return spark.createDataFrame([], schema)
+        return local_frame(spark, [], schema)
     ids = sorted({r["dataset_id"] for r in reqs})
     pts = prepare_points(dataset_points(t, ids), "dataset_id", "point_id", "features").persist()
     try:
@@ -92,7 +92,7 @@ def sample_initial_centroids(spark: SparkSession, base_dir: str) -> DataFrame:
     finally:
         pts.unpersist()
     rows = [(rid, cid, pid, f) for rid, s in seeds.items() for cid, pid, f in s]
-    return spark.createDataFrame(rows, schema)
+    return local_frame(spark, rows, schema)
 
 
 def _request_specs(t: Tables, engine: str) -> tuple[list[FitSpec], dict[int, dict]]:
@@ -110,7 +110,7 @@ def _run_rows(r: FitResult) -> list[tuple]:
 
 
 def _model_frame(spark: SparkSession, model: dict[int, list[float]]) -> DataFrame:
-    return spark.createDataFrame([(cid, c) for cid, c in sorted(model.items())], "cluster_id INT, centroid ARRAY<DOUBLE>")
+    return local_frame(spark, [(cid, c) for cid, c in sorted(model.items())], "cluster_id INT, centroid ARRAY<DOUBLE>")
 
 
 def output_location(output_root: str, output_path: str) -> str:
@@ -128,7 +128,7 @@ def write_run(spark: SparkSession, r: FitResult, path: str) -> None:
     previous = r.previous or seeds
     for folder, model in (("sampled-means", seeds), ("intermediate-means", previous), ("final-means", r.final)):
         write_vectors(_model_frame(spark, model), os.path.join(path, folder), "centroid", order_by="cluster_id")
-    spark.createDataFrame([(repr(float(r.sse)),)], "value STRING").coalesce(1).write.mode("overwrite").text(
+    local_frame(spark, [(repr(float(r.sse)),)], "value STRING").coalesce(1).write.mode("overwrite").text(
         os.path.join(path, "convergence")
     )
 
@@ -139,14 +139,14 @@ def fit_hadoop_requests(spark: SparkSession, base_dir: str, output_root: str | N
     specs, info = _request_specs(t, "hadoop")
     output_root = output_root or work_dir(spark, "hadoop-output")
     if not specs:
-        return spark.createDataFrame([], REQUEST_RESULT_SCHEMA)
+        return local_frame(spark, [], REQUEST_RESULT_SCHEMA)
     pts = dataset_points(t, sorted({s.set_id for s in specs}))
     results = fit_many(pts, specs, expected_dims={s.set_id: info[s.fit_id]["catalog_dim"] for s in specs})
     rows = []
     for rid, r in sorted(results.items()):
         write_run(spark, r, output_location(output_root, info[rid]["output_path"]))
         rows.extend(_run_rows(r))
-    return spark.createDataFrame(rows, REQUEST_RESULT_SCHEMA)
+    return local_frame(spark, rows, REQUEST_RESULT_SCHEMA)
 
 
 def fit_spark_requests(spark: SparkSession, base_dir: str, output_root: str | None = None) -> DataFrame:
@@ -155,7 +155,7 @@ def fit_spark_requests(spark: SparkSession, base_dir: str, output_root: str | No
     specs, info = _request_specs(t, "spark")
     output_root = output_root or work_dir(spark, "spark-output")
     if not specs:
-        return spark.createDataFrame([], REQUEST_RESULT_SCHEMA)
+        return local_frame(spark, [], REQUEST_RESULT_SCHEMA)
     pts = dataset_points(t, sorted({s.set_id for s in specs}))
     results = fit_many(pts, specs)
     rows = []
@@ -164,7 +164,7 @@ def fit_spark_requests(spark: SparkSession, base_dir: str, output_root: str | No
         model = r.final if r.converged else {}
         write_vectors(_model_frame(spark, model), path, "centroid", order_by="cluster_id")
         rows.extend(_run_rows(r))
-    return spark.createDataFrame(rows, REQUEST_RESULT_SCHEMA)
+    return local_frame(spark, rows, REQUEST_RESULT_SCHEMA)
 
 
 def default_profile_request(t: Tables) -> int:
@@ -190,7 +190,7 @@ def cluster_profile(spark: SparkSession, base_dir: str, request_id: int | None =
     results = fit_many(pts, [spec])
     stats = final_cluster_stats(pts, results, "dataset_id")
     out = fit_rows_with_final_stats(spark, results, stats)
-    out = spark.createDataFrame(out.collect(), out.schema)
+    out = local_frame(spark, out.collect(), out.schema)
     return out.select(
         "cluster_id",
         "n",

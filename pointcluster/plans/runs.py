@@ -15,7 +15,7 @@ from pointcluster.functions.decimals import PLAIN_DECIMAL
 from pointcluster.functions.vectors import min_distance, nearest, sq_dist
 from pointcluster.operators.assignment import with_models
 from pointcluster.plans.saved_models import run_catalog
-from pointcluster.session import work_dir
+from pointcluster.session import local_frame, work_dir
 from pointcluster.sources.point_lines import clean_dataset_ids, read_points
 from pointcluster.sources.saved_output import WHITE_SPACE, model_rows, read_saved_centroids, saved_pieces, usable_models
 from pointcluster.sources.tables import Tables
@@ -137,14 +137,14 @@ def saved_objective_check(spark: SparkSession, base_dir: str) -> DataFrame:
     cand_rows = cand.select("run_id", "dataset_id", "catalog_dim", "saved_sse").collect()
     schema = "run_id BIGINT, saved_sse DOUBLE, sse DOUBLE, rel_diff DOUBLE, matches BOOLEAN"
     if not cand_rows:
-        return spark.createDataFrame([], schema)
+        return local_frame(spark, [], schema)
     run_ids = [r["run_id"] for r in cand_rows]
-    cand = spark.createDataFrame(cand_rows, "run_id BIGINT, dataset_id BIGINT, catalog_dim INT, saved_sse DOUBLE")
+    cand = local_frame(spark, cand_rows, "run_id BIGINT, dataset_id BIGINT, catalog_dim INT, saved_sse DOUBLE")
     saved = read_saved_centroids(t.run_output_lines.filter(F.col("run_id").isin(run_ids)), ["final-means"])
     ok = usable_models(saved, cand.select("run_id", "catalog_dim"), "final-means")
     models = model_rows(saved.filter(F.col("folder") == "final-means").join(ok.select("run_id"), "run_id"))
     models = models.join(cand.select("run_id", "dataset_id"), "run_id")
-    models = spark.createDataFrame(models.collect(), models.schema)
+    models = local_frame(spark, models.collect(), models.schema)
     ids = sorted({r["dataset_id"] for r in models.select("dataset_id").collect()})
     pts = read_points(t.point_lines.filter(F.col("dataset_id").isin(ids)), t.point_sets)
     joined = with_models(pts, models, "dataset_id")

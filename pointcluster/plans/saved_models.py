@@ -19,7 +19,7 @@ from pointcluster.functions.vectors import scale
 from pointcluster.operators.aggregation import cluster_sums
 from pointcluster.operators.assignment import assign_clusters, centroid_distances, nearest_distance
 from pointcluster.plans.requests import dataset_points
-from pointcluster.session import work_dir
+from pointcluster.session import local_frame, work_dir
 from pointcluster.sources.saved_output import model_rows, read_saved_centroids, usable_models
 from pointcluster.sources.tables import Tables
 
@@ -79,7 +79,7 @@ def saved_model(t: Tables, run_id: int, folder: str = "final-means") -> SavedMod
     cents = cents.select("run_id", "cluster_id", "centroid")
     rows = cents.collect()
     spark = t.spark
-    cents = spark.createDataFrame(rows, "run_id BIGINT, cluster_id INT, centroid ARRAY<DOUBLE>")
+    cents = local_frame(spark, rows, "run_id BIGINT, cluster_id INT, centroid ARRAY<DOUBLE>")
     return SavedModel(run_id, info["dataset_id"], info["catalog_dim"], info["kind"], cents.drop("run_id"), model_rows(cents))
 
 

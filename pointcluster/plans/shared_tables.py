@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pointcluster.operators.training import RESULT_SCHEMA, TRACE_SCHEMA, FitSpec, fit_many, result_rows
 from pointcluster.plans.common import final_cluster_stats, fit_rows_with_final_stats
 from pointcluster.sources.tables import Tables
+from pointcluster.session import local_frame
 
 
 def embedding_points(embeddings: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def _fit_and_summarise(spark: SparkSession, points: DataFrame, spec: FitSpec) ->
 
 def _materialise(df: DataFrame) -> DataFrame:
     """Collect a small result (one row per cluster) so it outlives the cached inputs."""
-    return df.sparkSession.createDataFrame(df.collect(), df.schema)
+    return local_frame(df.sparkSession, df.collect(), df.schema)
 
 
 def embeddings_cluster_summary(spark: SparkSession, base_dir: str, k: int = 7, seed: int = 1) -> DataFrame:
@@ -57,7 +58,7 @@ def embeddings_convergence_trace(spark: SparkSession, base_dir: str, k: int = 7,
     """Per-iteration objective trace of the k-cluster fit of the embeddings."""
     pts = embedding_points(Tables(spark, base_dir).table("embeddings"))
     r = fit_many(pts, [FitSpec(0, 0, k, seed, threshold_pct, max_iter)], set_col="set_id")[0]
-    return spark.createDataFrame(r.trace(), TRACE_SCHEMA)
+    return local_frame(spark, r.trace(), TRACE_SCHEMA)
 
 
 def embeddings_sweep(spark: SparkSession, base_dir: str, ks=(7, 13), seeds=(1, 2), threshold_pct: float = 1.0,
@@ -81,4 +82,4 @@ def lineitem_price_clusters(spark: SparkSession, base_dir: str, k: int = 7, seed
     cols = ["l_quantity", "l_extendedprice", "l_discount", "l_tax"]
     pts = column_points(Tables(spark, base_dir).table("lineitem"), cols, None)
     r = fit_many(pts, [FitSpec(0, 0, k, seed, 1.0, 100)], set_col="set_id")[0]
-    return spark.createDataFrame(result_rows(r), RESULT_SCHEMA)
+    return local_frame(spark, result_rows(r), RESULT_SCHEMA)

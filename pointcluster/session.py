@@ -6,7 +6,9 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "pointcluster") -> SparkSession:
@@ -20,6 +22,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
@@ -40,3 +43,28 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
         spark.sparkContext.setCheckpointDir(base)
     path = os.path.join(base, *parts, uuid.uuid4().hex[:12]) if parts else os.path.join(base, uuid.uuid4().hex[:12])
     return path
+
+
+def local_frame(spark: SparkSession, rows: list, schema) -> DataFrame:
+    """A small driver-side result as a DataFrame, passed through Arrow as a local table.
+
+    Used only for bounded data: models, fit summaries, settings (one row per
+    cluster, fit or request).
+    """
+    if isinstance(schema, str):
+        schema = T._parse_datatype_string(schema)
+    if not rows:
+        return spark.createDataFrame([], schema)
+    columns = {f.name: [_to_arrow(r[i], f.dataType) for r in rows] for i, f in enumerate(schema.fields)}
+    return spark.createDataFrame(pa.table(columns), schema=schema)
+
+
+def _to_arrow(v, dtype):
+    """Plain Python values for Arrow: structs as dicts, arrays as lists."""
+    if v is None:
+        return None
+    if isinstance(dtype, T.StructType):
+        return {f.name: _to_arrow(v[i], f.dataType) for i, f in enumerate(dtype.fields)}
+    if isinstance(dtype, T.ArrayType):
+        return [_to_arrow(x, dtype.elementType) for x in v]
+    return v

@@ -34,9 +34,11 @@ def classify_point_lines(point_lines: DataFrame, point_sets: DataFrame) -> DataF
         .when(any_infinite(F.col("_values")), F.lit("non_finite"))
         .when(F.size("_fields") != F.col("_catalog_dim"), F.lit("wrong_dim"))
     )
-    df = df.withColumn("reason", reason)
-    df = df.withColumn("features", F.when(F.col("reason").isNull(), F.col("_values")))
-    return df.drop("_fields", "_values", "_catalog_dim")
+    features = F.when(reason.isNull(), F.col("_values"))
+    # The verdict comes out of a one-element generator: a later filter on
+    # ``reason`` cannot be inlined below it, so each line is parsed once.
+    verdict = F.inline(F.array(F.struct(reason.alias("reason"), features.alias("features"))))
+    return df.select(*point_lines.columns, verdict)
 
 
 def read_points(point_lines: DataFrame, point_sets: DataFrame) -> DataFrame:
