@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from pointcluster.functions.decimals import format_vector
 from pointcluster.operators.generators import generate_discs, generate_uniform
 from pointcluster.session import local_frame, work_dir
-from pointcluster.sources.point_lines import classify_point_lines, point_line_rejects as _rejects, read_points as _read
+from pointcluster.sources.point_lines import (
+    CLASSIFIED_LINES_SQL,
+    VALID_POINTS_SQL,
+    classify_point_lines,
+)
+from pointcluster.sources.point_lines import point_line_rejects as _rejects
+from pointcluster.sources.point_lines import read_points as _read
 from pointcluster.sources.tables import Tables
 
 
@@ -238,3 +244,56 @@ def generate_disc_point_sets(spark: SparkSession, base_dir: str, out_dir: str |
         out = out.unionByName(p)
     _write_generated(out, out_dir or work_dir(spark, "disc-sets"))
     return out
+
+
+# Reference SQL (DuckDB): per catalog data set, line counts by verdict, files and re-delivered lines.
+QUALITY_REPORT_SQL = f"""
+WITH c AS ({CLASSIFIED_LINES_SQL}),
+keyed AS (
+    SELECT *, count(*) OVER (PARTITION BY dataset_id, file_name, line_no) AS copies FROM c
+),
+agg AS (
+    SELECT dataset_id, count(*) AS lines,
+           count(*) FILTER (WHERE reason IS NULL) AS valid,
+           count(*) FILTER (WHERE reason = 'blank') AS blank,
+           count(*) FILTER (WHERE reason = 'bad_number') AS bad_number,
+           count(*) FILTER (WHERE reason = 'non_finite') AS non_finite,
+           count(*) FILTER (WHERE reason = 'wrong_dim') AS wrong_dim,
+           count(DISTINCT file_name) AS files,
+           count(*) FILTER (WHERE copies > 1) AS redelivered_lines,
+           min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded
+    FROM keyed GROUP BY dataset_id
+)
+SELECT ps.dataset_id, ps.name,
+       coalesce(lines, 0) AS lines, coalesce(valid, 0) AS valid, coalesce(blank, 0) AS blank,
+       coalesce(bad_number, 0) AS bad_number, coalesce(non_finite, 0) AS non_finite,
+       coalesce(wrong_dim, 0) AS wrong_dim, coalesce(files, 0) AS files,
+       coalesce(redelivered_lines, 0) AS redelivered_lines, first_loaded, last_loaded
+FROM point_sets ps LEFT JOIN agg ON ps.dataset_id = agg.dataset_id
+"""
+
+# Reference SQL: per data set, points, distinct vectors, repeated points and the most copies.
+DUPLICATE_POINTS_SQL = f"""
+WITH v AS (
+    SELECT dataset_id, list_transform(features, lambda x: x + 0.0) AS vec, count(*) AS copies
+    FROM ({VALID_POINTS_SQL}) GROUP BY ALL
+)
+SELECT dataset_id, sum(copies)::BIGINT AS points, count(*) AS distinct_vectors,
+       coalesce(sum(copies) FILTER (WHERE copies > 1), 0)::BIGINT AS duplicated_points,
+       max(copies)::BIGINT AS max_copies
+FROM v GROUP BY dataset_id
+"""
+
+# Reference SQL: per data set and position, count, min, max, mean and out-of-range values.
+POINT_SET_PROFILE_SQL = f"""
+WITH e AS (
+    SELECT dataset_id, generate_subscripts(features, 1) - 1 AS pos, unnest(features) AS value
+    FROM ({VALID_POINTS_SQL})
+)
+SELECT e.dataset_id, CAST(pos AS INTEGER) AS pos, count(*) AS points, min(value) AS min_value,
+       max(value) AS max_value, avg(value) AS mean_value,
+       CASE WHEN any_value(ps.kind) = 'uniform'
+            THEN count(*) FILTER (WHERE value < 0 OR value >= ps.value_scale) END AS out_of_range
+FROM e JOIN point_sets ps ON e.dataset_id = ps.dataset_id
+GROUP BY e.dataset_id, pos
+"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pointcluster.operators.sampling import draw_seeds
 from pointcluster.operators.training import FitResult, FitSpec, fit_many, prepare_points
 from pointcluster.session import local_frame, work_dir
-from pointcluster.sources.point_lines import clean_dataset_ids, read_points
+from pointcluster.sources.point_lines import VALID_POINTS_SQL, clean_dataset_ids, read_points
 from pointcluster.sources.tables import Tables
 from pointcluster.sources.text_files import write_vectors
 
@@ -197,3 +197,43 @@ def cluster_profile(spark: SparkSession, base_dir: str, request_id: int | None =
         "sse",
         F.when(F.col("n") > 0, F.col("sse") / F.col("n")).alias("mean_sq_dist"),
     ).orderBy("cluster_id")
+
+
+# Reference SQL (DuckDB): each request's verdict and reasons, in rule order.
+REQUEST_CHECKS_SQL = r"""
+WITH r AS (
+    SELECT fr.*, ps.dim AS catalog_dim,
+           lower(trim(fr.engine, chr(32) || chr(9) || chr(13) || chr(10) || chr(11) || chr(12))) AS engine_norm
+    FROM fit_requests fr LEFT JOIN point_sets ps ON fr.dataset_id = ps.dataset_id
+), c AS (
+    SELECT request_id, engine_norm,
+           list_filter([
+               CASE WHEN catalog_dim IS NULL THEN 'unknown_dataset' END,
+               CASE WHEN engine_norm IS NULL OR engine_norm NOT IN ('hadoop', 'spark') THEN 'bad_engine' END,
+               CASE WHEN k IS NULL OR k < 1 THEN 'bad_k' END,
+               CASE WHEN seed IS NULL THEN 'bad_seed' END,
+               CASE WHEN threshold_pct IS NULL OR lower(CAST(threshold_pct AS VARCHAR)) LIKE '%nan%'
+                         OR threshold_pct < 0 THEN 'bad_threshold' END,
+               CASE WHEN max_iter IS NULL OR max_iter < 1 THEN 'bad_max_iter' END,
+               CASE WHEN engine_norm = 'hadoop' AND catalog_dim IS NOT NULL
+                         AND (dim IS NULL OR dim <> catalog_dim) THEN 'bad_dim' END
+           ], lambda x: x IS NOT NULL) AS reasons
+    FROM r
+)
+SELECT request_id, engine_norm, len(reasons) = 0 AS valid, reasons FROM c
+"""
+
+# Reference SQL: the seeds of every valid request (k least MD5 priorities, ties by point id).
+INITIAL_CENTROIDS_SQL = f"""
+WITH v AS ({REQUEST_CHECKS_SQL}),
+req AS (SELECT fr.request_id, fr.dataset_id, fr.seed, fr.k FROM fit_requests fr JOIN v USING (request_id) WHERE v.valid),
+pts AS ({VALID_POINTS_SQL}),
+ranked AS (
+    SELECT req.request_id, p.point_id, p.features,
+           row_number() OVER (PARTITION BY req.request_id
+                              ORDER BY md5(CAST(req.seed AS VARCHAR) || ':' || CAST(p.point_id AS VARCHAR)), p.point_id) AS r,
+           req.k
+    FROM req JOIN pts p ON p.dataset_id = req.dataset_id
+)
+SELECT request_id, CAST(r - 1 AS INTEGER) AS cluster_id, point_id, features AS centroid FROM ranked WHERE r <= k
+"""

@@ -275,3 +275,26 @@ def model_registry_upsert(spark: SparkSession, base_dir: str, registry_dir: str
     t = Tables(spark, base_dir)
     registry_dir = registry_dir or work_dir(spark, "model-registry")
     return upsert_registry(spark, registry_dir, registry_candidates(t))
+
+
+# Reference SQL (DuckDB): per request, attempts, outcomes and times.
+ATTEMPT_HISTORY_SQL = """
+WITH r AS (
+    SELECT *, CASE WHEN exit_status = 0 THEN 'ok' WHEN exit_status IS NOT NULL THEN 'failed'
+                   WHEN finished_at IS NULL THEN 'stopped' ELSE 'unknown' END AS outcome
+    FROM runs
+), a AS (
+    SELECT request_id, count(*) AS attempts,
+           count(*) FILTER (WHERE outcome = 'ok') AS ok_runs,
+           count(*) FILTER (WHERE outcome = 'failed') AS failed_runs,
+           count(*) FILTER (WHERE outcome = 'stopped') AS stopped_runs,
+           min(started_at) AS first_started_at,
+           arg_max(outcome, attempt * 1000000000000 + run_id) AS last_outcome,
+           max(finished_at) AS last_finished_at
+    FROM r GROUP BY request_id
+)
+SELECT fr.request_id, coalesce(attempts, 0) AS attempts, coalesce(ok_runs, 0) AS ok_runs,
+       coalesce(failed_runs, 0) AS failed_runs, coalesce(stopped_runs, 0) AS stopped_runs,
+       first_started_at, last_outcome, last_finished_at
+FROM fit_requests fr LEFT JOIN a ON fr.request_id = a.request_id
+"""

@@ -20,7 +20,8 @@ from pointcluster.operators.aggregation import cluster_sums
 from pointcluster.operators.assignment import assign_clusters, centroid_distances, nearest_distance
 from pointcluster.plans.requests import dataset_points
 from pointcluster.session import local_frame, work_dir
-from pointcluster.sources.saved_output import model_rows, read_saved_centroids, usable_models
+from pointcluster.sources.point_lines import CLASSIFIED_LINES_SQL
+from pointcluster.sources.saved_output import SAVED_CENTROIDS_SQL, model_rows, read_saved_centroids, usable_models
 from pointcluster.sources.tables import Tables
 
 
@@ -258,3 +259,87 @@ def labelled_points_export(spark: SparkSession, base_dir: str, run_id: int | Non
     return back.groupBy(F.col("cluster_id").cast("int").alias("cluster_id")).agg(F.count(F.lit(1)).alias("points"))
 
 
+
+
+def _saved_model_sql(kind_filter: str = "TRUE", min_dim: int = 1) -> str:
+    """DuckDB CTEs: the default run's final model (``model``), its valid points (``pts``) and all distances (``dist``)."""
+    return f"""
+WITH sc AS ({SAVED_CENTROIDS_SQL}),
+rc AS (
+    SELECT r.run_id, fr.dataset_id, ps.dim AS catalog_dim, ps.kind
+    FROM runs r JOIN fit_requests fr ON r.request_id = fr.request_id JOIN point_sets ps ON fr.dataset_id = ps.dataset_id
+    WHERE {kind_filter} AND ps.dim >= {min_dim}
+),
+usable AS (
+    SELECT sc.run_id FROM sc JOIN rc ON sc.run_id = rc.run_id WHERE sc.folder = 'final-means'
+    GROUP BY sc.run_id HAVING count(*) FILTER (WHERE status <> 'ok' OR sc.dim <> rc.catalog_dim) = 0
+),
+chosen AS (SELECT rc.* FROM rc WHERE run_id = (SELECT max(run_id) FROM usable)),
+model AS (
+    SELECT cluster_id, centroid FROM sc
+    WHERE folder = 'final-means' AND run_id = (SELECT run_id FROM chosen)
+),
+pts AS (
+    SELECT c.point_id, c.true_cluster, c.vals AS features FROM ({CLASSIFIED_LINES_SQL}) c
+    WHERE c.reason IS NULL AND c.dataset_id = (SELECT dataset_id FROM chosen)
+),
+dist AS (
+    SELECT p.point_id, p.true_cluster, p.features, m.cluster_id,
+           list_reduce(list_transform(range(1, len(p.features) + 1),
+                                      lambda i: (p.features[i] - m.centroid[i]) * (p.features[i] - m.centroid[i])),
+                       lambda a, b: a + b) AS sq_dist
+    FROM pts p CROSS JOIN model m
+),
+labels AS (
+    SELECT * FROM dist QUALIFY row_number() OVER (PARTITION BY point_id ORDER BY sq_dist, cluster_id) = 1
+)
+"""
+
+
+# Reference SQL (DuckDB) for the default run (greatest run id with a usable final model).
+# Distances from every valid point to every centroid.
+DISTANCE_MATRIX_SQL = _saved_model_sql() + "SELECT point_id, cluster_id, sq_dist FROM dist"
+# Nearest centroid per point.
+SAVED_MODEL_LABELS_SQL = _saved_model_sql() + "SELECT point_id, cluster_id, sq_dist FROM labels"
+# Least distance per point.
+QUANTISATION_ERROR_SQL = _saved_model_sql() + "SELECT point_id, min(sq_dist) AS min_sq_dist FROM dist GROUP BY point_id"
+# Total squared error of the model.
+SAVED_MODEL_OBJECTIVE_SQL = _saved_model_sql() + """
+SELECT (SELECT run_id FROM chosen) AS run_id, count(*) AS points, coalesce(sum(sq_dist), 0.0) AS sse FROM labels
+"""
+# Vector sum and count per labelling centroid.
+SAVED_MODEL_SUMS_SQL = _saved_model_sql() + """,
+e AS (SELECT cluster_id, point_id, generate_subscripts(features, 1) AS pos, unnest(features) AS v FROM labels),
+s AS (SELECT cluster_id, pos, sum(v) AS total, count(*) AS n FROM e GROUP BY cluster_id, pos)
+SELECT cluster_id, list(total ORDER BY pos) AS sum, max(n) AS n FROM s GROUP BY cluster_id
+"""
+# One update step: each group's mean (sum / n).
+LLOYD_STEP_SQL = _saved_model_sql() + """,
+e AS (SELECT cluster_id, point_id, generate_subscripts(features, 1) AS pos, unnest(features) AS v FROM labels),
+s AS (SELECT cluster_id, pos, sum(v) AS total, count(*) AS n FROM e GROUP BY cluster_id, pos)
+SELECT cluster_id, list(total / n ORDER BY pos) AS centroid, max(n) AS n FROM s GROUP BY cluster_id
+"""
+# Size, total, mean and largest distance per centroid, empty ones included.
+CLUSTER_SPREAD_SQL = _saved_model_sql() + """,
+a AS (SELECT cluster_id, count(*) AS n, sum(sq_dist) AS sse, max(sq_dist) AS mx FROM labels GROUP BY cluster_id)
+SELECT m.cluster_id, coalesce(a.n, 0) AS n, coalesce(a.sse, 0.0) AS sse, a.sse / a.n AS mean_sq_dist, a.mx AS max_sq_dist
+FROM model m LEFT JOIN a ON m.cluster_id = a.cluster_id
+"""
+# The 100 points farthest from their nearest centroid.
+FARTHEST_POINTS_SQL = _saved_model_sql() + """
+SELECT CAST(row_number() OVER (ORDER BY sq_dist DESC, point_id) AS INTEGER) AS rank, point_id, cluster_id, sq_dist
+FROM labels ORDER BY sq_dist DESC, point_id LIMIT 100
+"""
+# Plot data: labelled points on their first two values, then the centroids.
+SCATTER_SQL = _saved_model_sql(min_dim=2) + """
+SELECT 'point' AS kind, point_id, cluster_id, features[1] AS x, features[2] AS y,
+       CASE WHEN (SELECT count(*) FROM model) = 1 THEN 0.0
+            ELSE cluster_id / ((SELECT count(*) FROM model) - 1) END AS color_pos
+FROM labels
+UNION ALL
+SELECT 'centroid', NULL, cluster_id, centroid[1], centroid[2], NULL FROM model
+"""
+# Label counts against disc labels for the latest usable run on a discs data set.
+DISC_CROSSTAB_SQL = _saved_model_sql(kind_filter="ps.kind = 'discs'") + """
+SELECT cluster_id, true_cluster, count(*) AS points FROM labels GROUP BY ALL
+"""

@@ -103,3 +103,67 @@ def resume_timing_session(spark: SparkSession, base_dir: str) -> DataFrame:
     return todo.select(
         "session_id", "engine", *CELL, F.row_number().over(w).cast("int").alias("next_order")
     )
+
+
+# Reference SQL (DuckDB): the clean timing table, one record per session and grid cell.
+CLEAN_TIMING_SQL = """
+WITH r AS (SELECT DISTINCT * FROM timing_records),
+s AS (SELECT session_id, bool_or(source_file NOT LIKE '%_partial%') AS complete FROM r GROUP BY session_id),
+ranked AS (
+    SELECT r.*, s.complete,
+           row_number() OVER (PARTITION BY r.session_id, numberOfPoints, numberOfDimensions, numberOfClusters, repetition
+                              ORDER BY (source_file NOT LIKE '%_partial%') DESC, file_modified_at DESC,
+                                       source_file DESC, position DESC) AS rn
+    FROM r JOIN s ON r.session_id = s.session_id
+)
+SELECT session_id, numberOfPoints, numberOfDimensions, numberOfClusters, repetition, engine, executionTime,
+       complete, source_file
+FROM ranked WHERE rn = 1
+"""
+
+# Reference SQL: per engine and configuration, sessions, runs and time statistics.
+TIMING_SUMMARY_SQL = f"""
+SELECT engine, numberOfPoints, numberOfDimensions, numberOfClusters, count(DISTINCT session_id) AS sessions,
+       count(*) AS runs, avg(executionTime) AS mean_ms, min(executionTime) AS min_ms, max(executionTime) AS max_ms
+FROM ({CLEAN_TIMING_SQL}) GROUP BY ALL
+"""
+
+# Reference SQL: per configuration, mean hadoop time over mean spark time.
+ENGINE_SPEEDUP_SQL = f"""
+WITH s AS ({TIMING_SUMMARY_SQL})
+SELECT numberOfPoints, numberOfDimensions, numberOfClusters,
+       avg(mean_ms) FILTER (WHERE lower(trim(engine)) = 'hadoop') AS hadoop_mean_ms,
+       avg(mean_ms) FILTER (WHERE lower(trim(engine)) = 'spark') AS spark_mean_ms,
+       avg(mean_ms) FILTER (WHERE lower(trim(engine)) = 'hadoop')
+         / avg(mean_ms) FILTER (WHERE lower(trim(engine)) = 'spark') AS speedup
+FROM s GROUP BY ALL
+"""
+
+# Reference SQL: the cells each unfinished session still has to run, in grid order.
+RESUME_TIMING_SQL = """
+WITH g AS (
+    SELECT p AS numberOfPoints, d AS numberOfDimensions, c AS numberOfClusters, rep AS repetition,
+           row_number() OVER (ORDER BY p, d, c, rep) AS grid_order
+    FROM (SELECT unnest([1000, 10000, 100000]) AS p)
+    CROSS JOIN (SELECT unnest([3, 7]) AS d)
+    CROSS JOIN (SELECT unnest([7, 13]) AS c)
+    CROSS JOIN (SELECT unnest(range(1, 11)) AS rep)
+),
+s AS (
+    SELECT session_id, first(engine) AS engine FROM timing_records GROUP BY session_id
+    HAVING NOT bool_or(source_file NOT LIKE '%_partial%')
+),
+todo AS (
+    SELECT s.session_id, s.engine, g.* FROM s CROSS JOIN g
+    WHERE NOT EXISTS (
+        SELECT 1 FROM timing_records t
+        WHERE t.session_id = s.session_id AND t.numberOfPoints = g.numberOfPoints
+          AND t.numberOfDimensions = g.numberOfDimensions AND t.numberOfClusters = g.numberOfClusters
+          AND t.repetition = g.repetition)
+)
+SELECT session_id, engine, CAST(numberOfPoints AS INTEGER) AS numberOfPoints,
+       CAST(numberOfDimensions AS INTEGER) AS numberOfDimensions, CAST(numberOfClusters AS INTEGER) AS numberOfClusters,
+       CAST(repetition AS INTEGER) AS repetition,
+       CAST(row_number() OVER (PARTITION BY session_id ORDER BY grid_order) AS INTEGER) AS next_order
+FROM todo
+"""

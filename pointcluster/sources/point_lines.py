@@ -69,3 +69,40 @@ def clean_dataset_ids(point_lines: DataFrame, point_sets: DataFrame) -> DataFram
     """Catalog data sets with at least one line and no invalid line: ``(dataset_id, valid)``."""
     h = dataset_health(point_lines, point_sets)
     return h.filter((F.col("invalid") == 0) & (F.col("valid") > 0)).select("dataset_id", "valid")
+
+
+# Reference SQL (DuckDB, tables as views under their own names): every line
+# of point_lines with its reason (NULL when valid) and its parsed values.
+CLASSIFIED_LINES_SQL = r"""
+WITH base AS (
+    SELECT pl.point_id, pl.dataset_id, pl.file_name, pl.line_no, pl.line, pl.true_cluster, pl.loaded_at,
+           ps.dim AS catalog_dim,
+           list_transform(string_split(pl.line, ','),
+                          lambda f: trim(f, chr(32) || chr(9) || chr(13) || chr(10))) AS fields
+    FROM point_lines pl LEFT JOIN point_sets ps ON pl.dataset_id = ps.dataset_id
+), parsed AS (
+    SELECT *,
+           list_transform(fields, lambda f: try_cast(f AS DOUBLE)) AS vals,
+           list_aggregate(list_transform(fields,
+               lambda f: regexp_full_match(f, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')), 'bool_and') AS plain
+    FROM base
+)
+SELECT point_id, dataset_id, file_name, line_no, line, true_cluster, loaded_at,
+       CASE WHEN regexp_full_match(line, '[ \t\n\x0b\x0c\r]*') THEN 'blank'
+            WHEN catalog_dim IS NULL THEN 'unknown_dataset'
+            WHEN NOT plain THEN 'bad_number'
+            WHEN list_aggregate(list_transform(vals, lambda v: isinf(v)), 'bool_or') THEN 'non_finite'
+            WHEN len(fields) <> catalog_dim THEN 'wrong_dim' END AS reason,
+       vals
+FROM parsed
+"""
+
+# Reference SQL: the valid points.
+VALID_POINTS_SQL = f"""
+SELECT point_id, dataset_id, vals AS features FROM ({CLASSIFIED_LINES_SQL}) WHERE reason IS NULL
+"""
+
+# Reference SQL: the quarantined lines with their reason.
+REJECTED_LINES_SQL = f"""
+SELECT point_id, dataset_id, file_name, line_no, line, reason FROM ({CLASSIFIED_LINES_SQL}) WHERE reason IS NOT NULL
+"""

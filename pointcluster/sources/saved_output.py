@@ -90,3 +90,43 @@ def model_rows(centroids: DataFrame, key: str = "run_id") -> DataFrame:
             "model"
         )
     )
+
+
+# Reference SQL (DuckDB): every saved means file as numbered centroids.
+SAVED_CENTROIDS_SQL = r"""
+WITH l AS (
+    SELECT DISTINCT ON (run_id, folder, file_name, line_no) run_id, folder, file_name, line_no,
+           trim(line, chr(32) || chr(9) || chr(13) || chr(10) || chr(11) || chr(12)) AS txt
+    FROM run_output_lines
+    WHERE folder IN ('sampled-means', 'intermediate-means', 'final-means')
+), s AS (
+    SELECT *, CASE WHEN coalesce(lag(txt) OVER w LIKE '%,', false) THEN 0 ELSE 1 END AS start
+    FROM l WINDOW w AS (PARTITION BY run_id, folder, file_name ORDER BY line_no)
+), p AS (
+    SELECT *, sum(start) OVER (PARTITION BY run_id, folder, file_name ORDER BY line_no
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS piece
+    FROM s
+), j AS (
+    SELECT run_id, folder, file_name, piece, min(line_no) AS first_line, string_agg(txt, '' ORDER BY line_no) AS text
+    FROM p GROUP BY run_id, folder, file_name, piece
+), f AS (
+    SELECT *, list_transform(string_split(text, ','),
+                             lambda x: trim(x, chr(32) || chr(9) || chr(13) || chr(10) || chr(11) || chr(12))) AS fields
+    FROM j
+), c AS (
+    SELECT *,
+           list_aggregate(list_transform(fields, lambda x: lower(x) = 'nan'), 'bool_and') AS empty,
+           list_aggregate(list_transform(fields,
+               lambda x: regexp_full_match(x, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')), 'bool_and') AS plain,
+           list_transform(fields, lambda x: try_cast(x AS DOUBLE)) AS vals
+    FROM f
+), g AS (
+    SELECT *, plain AND NOT list_aggregate(list_transform(vals, lambda v: isinf(v)), 'bool_or') AS good FROM c
+)
+SELECT run_id, folder,
+       CAST(row_number() OVER (PARTITION BY run_id, folder ORDER BY file_name, first_line) - 1 AS INTEGER) AS cluster_id,
+       CASE WHEN good THEN vals END AS centroid,
+       CAST(CASE WHEN good THEN len(vals) END AS INTEGER) AS dim,
+       CASE WHEN good THEN 'ok' ELSE 'bad' END AS status
+FROM g WHERE NOT empty
+"""
