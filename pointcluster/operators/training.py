@@ -208,6 +208,8 @@ def fit_many(
     """
     for s in specs:
         s.check()
+    if len({s.fit_id for s in specs}) != len(specs):
+        raise ValueError("fit ids must be unique")
     if not specs:
         return {}
     set_ids = sorted({s.set_id for s in specs})
