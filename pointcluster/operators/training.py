@@ -124,6 +124,10 @@ def prepare_points(points: DataFrame, set_col: str, id_col: str, features: str)
     return p
 
 
+def _is_spread(points: DataFrame) -> bool:
+    return points.rdd.getNumPartitions() >= points.sparkSession.sparkContext.defaultParallelism
+
+
 def profile_sets(points: DataFrame) -> dict[int, tuple[int, int, int, int]]:
     """Per set: ``(rows, least length, greatest length, rows with a NULL/NaN/infinite value)``."""
     agg = points.groupBy("_set").agg(
@@ -200,9 +204,13 @@ def fit_many(
     id_col: str = "point_id",
     features: str = "features",
     expected_dims: dict[int, int] | None = None,
+    input_cached: bool = False,
 ) -> dict[int, FitResult]:
     """Run every fit of ``specs`` over ``points`` (rows of the fit's set); ``fit_id -> FitResult``.
 
+    The points are cached for the loop, unless ``input_cached`` says the caller
+    already holds them in a cache spread over the cluster.
+
     Raises ``ValueError`` for bad settings, a set without points, or points
     with NULL, non-finite or ragged values.
     """
@@ -213,8 +221,10 @@ def fit_many(
     if not specs:
         return {}
     set_ids = sorted({s.set_id for s in specs})
+    own_cache = not (input_cached and _is_spread(points))
     pts = prepare_points(points, set_col, id_col, features).filter(F.col("_set").isin(set_ids))
-    pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
+    if own_cache:
+        pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         profile = profile_sets(pts)
         check_profile(profile, set_ids)
@@ -268,7 +278,8 @@ def fit_many(
                 s.prev_model, s.model, s.sizes = s.model, next_model, next_sizes
         return {s.spec.fit_id: s.result for s in states}
     finally:
-        pts.unpersist()
+        if own_cache:
+            pts.unpersist()
 
 
 def fit(points: DataFrame, k: int, seed: int = 1, threshold_pct: float = 1.0, max_iter: int = 100,

@@ -15,7 +15,7 @@ from pointcluster.plans.common import final_models
 from pointcluster.plans.requests import dataset_points, output_location, valid_requests, write_run
 from pointcluster.operators.assignment import assign_clusters
 from pointcluster.session import local_frame, work_dir
-from pointcluster.sources.point_lines import classify_point_lines, clean_dataset_ids
+from pointcluster.sources.point_lines import clean_dataset_ids, clean_set_points
 from pointcluster.sources.saved_output import read_saved_centroids, usable_models
 from pointcluster.sources.tables import Tables
 
@@ -55,12 +55,10 @@ def fit_all_point_sets(spark: SparkSession, base_dir: str, k: int = 7, seed: int
                        max_iter: int = 100) -> DataFrame:
     """Fit every clean data set with the same settings, all fits sharing each pass."""
     t = Tables(spark, base_dir)
-    ids = [r["dataset_id"] for r in clean_dataset_ids(t.point_lines, t.point_sets).collect()]
     schema = "dataset_id BIGINT, " + RESULT_SCHEMA
-    if not ids:
-        return local_frame(spark, [], schema)
-    specs = [FitSpec(d, d, k, seed, threshold_pct, max_iter) for d in sorted(ids)]
-    results = fit_many(dataset_points(t, sorted(ids)), specs)
+    with clean_set_points(t.point_lines, t.point_sets) as (clean, pts):
+        specs = [FitSpec(d, d, k, seed, threshold_pct, max_iter) for d in sorted(clean)]
+        results = fit_many(pts, specs, input_cached=True)
     rows = [(d, *row) for d, r in sorted(results.items()) for row in result_rows(r)]
     return local_frame(spark, rows, schema)
 
@@ -115,19 +113,22 @@ def best_of_seeds(spark: SparkSession, base_dir: str, dataset_id: int | None = N
 def disc_recovery(spark: SparkSession, base_dir: str, seed: int = 1) -> DataFrame:
     """For each clean discs data set, fit 3 clusters and score how well they recover the discs (purity)."""
     t = Tables(spark, base_dir)
-    discs = t.point_sets.filter(F.col("kind") == "discs").select("dataset_id")
-    ids = [r["dataset_id"] for r in clean_dataset_ids(t.point_lines, t.point_sets).join(discs, "dataset_id").collect()]
+    discs = [r["dataset_id"] for r in t.point_sets.filter(F.col("kind") == "discs").select("dataset_id").collect()]
     schema = "dataset_id BIGINT, points BIGINT, clusters INT, purity DOUBLE, sse_per_point DOUBLE"
-    if not ids:
-        return local_frame(spark, [], schema)
-    lines = t.point_lines.filter(F.col("dataset_id").isin(ids))
-    pts = classify_point_lines(lines, t.point_sets).filter(F.col("reason").isNull()).select(
-        "dataset_id", "point_id", "true_cluster", "features"
-    )
-    results = fit_many(pts, [FitSpec(d, d, 3, seed, 1.0, 100) for d in sorted(ids)])
-    models = final_models(spark, results)
-    labelled = assign_clusters(pts.withColumnRenamed("dataset_id", "set_id"), models, on="set_id")
-    counts = labelled.filter(F.col("true_cluster").isNotNull()).groupBy("fit_id", "cluster_id", "true_cluster").count()
+    keep = ("point_id", "dataset_id", "true_cluster", "features")
+    with clean_set_points(t.point_lines, t.point_sets, discs, keep=keep) as (clean, pts):
+        if not clean:
+            return local_frame(spark, [], schema)
+        results = fit_many(pts, [FitSpec(d, d, 3, seed, 1.0, 100) for d in sorted(clean)], input_cached=True)
+        models = final_models(spark, results)
+        labelled = assign_clusters(pts.withColumnRenamed("dataset_id", "set_id"), models, on="set_id")
+        counts = (
+            labelled.filter(F.col("true_cluster").isNotNull())
+            .groupBy("fit_id", "cluster_id", "true_cluster")
+            .count()
+            .collect()
+        )
+    counts = local_frame(spark, [tuple(r) for r in counts], "fit_id BIGINT, cluster_id INT, true_cluster INT, count BIGINT")
     top = counts.groupBy("fit_id", "cluster_id").agg(
         F.max("count").alias("majority"),
         F.sum("count").alias("labelled"),
@@ -145,8 +146,10 @@ def disc_recovery(spark: SparkSession, base_dir: str, seed: int = 1) -> DataFram
 def _restart_specs(t: Tables, folder: str, runs: DataFrame) -> tuple[list[FitSpec], dict[int, dict]]:
     """Fits that start from a run's saved ``folder`` centroids (usable, of the catalog dim)."""
     reqs = valid_requests(t).select("request_id", "dataset_id", "catalog_dim", "threshold_pct", "max_iter", "output_path")
-    clean = clean_dataset_ids(t.point_lines, t.point_sets).select("dataset_id")
-    cand = runs.select("run_id", "request_id").join(reqs, "request_id").join(clean, "dataset_id")
+    cand = runs.select("run_id", "request_id").join(reqs, "request_id")
+    ids = [r["dataset_id"] for r in cand.select("dataset_id").distinct().collect()]
+    clean = clean_dataset_ids(t.point_lines, t.point_sets, ids).select("dataset_id")
+    cand = cand.join(clean, "dataset_id")
     dims = cand.select("run_id", "catalog_dim")
     saved = read_saved_centroids(t.run_output_lines.join(cand.select("run_id"), "run_id"), [folder])
     ok = usable_models(saved, dims, folder)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pointcluster.operators.sampling import draw_seeds
 from pointcluster.operators.training import FitResult, FitSpec, fit_many, prepare_points
 from pointcluster.session import local_frame, work_dir
-from pointcluster.sources.point_lines import VALID_POINTS_SQL, clean_dataset_ids, read_points
+from pointcluster.sources.point_lines import VALID_POINTS_SQL, clean_dataset_ids, clean_set_points, read_points
 from pointcluster.sources.tables import Tables
 from pointcluster.sources.text_files import write_vectors
 
@@ -96,15 +96,23 @@ def sample_initial_centroids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _request_specs(t: Tables, engine: str) -> tuple[list[FitSpec], dict[int, dict]]:
-    reqs = valid_requests(t, engine)
-    clean = clean_dataset_ids(t.point_lines, t.point_sets)
-    rows = reqs.join(clean, "dataset_id").collect()
+    """Valid requests of ``engine`` as fit settings, with their request rows."""
+    rows = valid_requests(t, engine).collect()
     specs = [
         FitSpec(r["request_id"], r["dataset_id"], r["k"], r["seed"], r["threshold_pct"], r["max_iter"]) for r in rows
     ]
     return specs, {r["request_id"]: r.asDict() for r in rows}
 
 
+def _serve(t: Tables, specs: list[FitSpec], info: dict[int, dict], check_dim: bool) -> dict[int, FitResult]:
+    """Fit the requests whose data set is clean; the others fail and give no result."""
+    ids = sorted({s.set_id for s in specs})
+    with clean_set_points(t.point_lines, t.point_sets, ids) as (clean, pts):
+        runnable = [s for s in specs if s.set_id in clean]
+        dims = {s.set_id: info[s.fit_id]["catalog_dim"] for s in runnable} if check_dim else None
+        return fit_many(pts, runnable, expected_dims=dims, input_cached=True)
+
+
 def _run_rows(r: FitResult) -> list[tuple]:
     return [(r.fit_id, cid, r.final[cid], r.sizes[cid], r.iterations, r.converged, r.sse) for cid in sorted(r.final)]
 
@@ -140,8 +148,7 @@ def fit_hadoop_requests(spark: SparkSession, base_dir: str, output_root: str | N
     output_root = output_root or work_dir(spark, "hadoop-output")
     if not specs:
         return local_frame(spark, [], REQUEST_RESULT_SCHEMA)
-    pts = dataset_points(t, sorted({s.set_id for s in specs}))
-    results = fit_many(pts, specs, expected_dims={s.set_id: info[s.fit_id]["catalog_dim"] for s in specs})
+    results = _serve(t, specs, info, check_dim=True)
     rows = []
     for rid, r in sorted(results.items()):
         write_run(spark, r, output_location(output_root, info[rid]["output_path"]))
@@ -156,8 +163,7 @@ def fit_spark_requests(spark: SparkSession, base_dir: str, output_root: str | No
     output_root = output_root or work_dir(spark, "spark-output")
     if not specs:
         return local_frame(spark, [], REQUEST_RESULT_SCHEMA)
-    pts = dataset_points(t, sorted({s.set_id for s in specs}))
-    results = fit_many(pts, specs)
+    results = _serve(t, specs, info, check_dim=False)
     rows = []
     for rid, r in sorted(results.items()):
         path = os.path.join(output_location(output_root, info[rid]["output_path"]), "final-means")

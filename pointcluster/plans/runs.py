@@ -132,8 +132,10 @@ def saved_objective_check(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     audit = run_audit(t).filter(F.col("objective").isNotNull()).select("run_id", F.col("objective").alias("saved_sse"))
     rc = run_catalog(t)
-    clean = clean_dataset_ids(t.point_lines, t.point_sets).select("dataset_id")
-    cand = audit.join(rc, "run_id").join(clean, "dataset_id")
+    cand = audit.join(rc, "run_id")
+    ids = [r["dataset_id"] for r in cand.select("dataset_id").distinct().collect()]
+    clean = clean_dataset_ids(t.point_lines, t.point_sets, ids).select("dataset_id")
+    cand = cand.join(clean, "dataset_id")
     cand_rows = cand.select("run_id", "dataset_id", "catalog_dim", "saved_sse").collect()
     schema = "run_id BIGINT, saved_sse DOUBLE, sse DOUBLE, rel_diff DOUBLE, matches BOOLEAN"
     if not cand_rows:

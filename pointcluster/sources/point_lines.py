@@ -13,6 +13,9 @@ never shuffled.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,8 +58,13 @@ def point_line_rejects(point_lines: DataFrame, point_sets: DataFrame) -> DataFra
     )
 
 
-def dataset_health(point_lines: DataFrame, point_sets: DataFrame) -> DataFrame:
-    """Per catalog data set with lines: ``lines``, ``valid`` and ``invalid`` counts (a partial aggregate)."""
+def dataset_health(point_lines: DataFrame, point_sets: DataFrame, dataset_ids=None) -> DataFrame:
+    """Per catalog data set with lines: ``lines``, ``valid`` and ``invalid`` counts (a partial aggregate).
+
+    With ``dataset_ids`` only those sets are read (the filter reaches the scan).
+    """
+    if dataset_ids is not None:
+        point_lines = point_lines.filter(F.col("dataset_id").isin(list(dataset_ids)))
     c = classify_point_lines(point_lines.select("dataset_id", "line"), point_sets)
     return c.groupBy("dataset_id").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -65,12 +73,38 @@ def dataset_health(point_lines: DataFrame, point_sets: DataFrame) -> DataFrame:
     )
 
 
-def clean_dataset_ids(point_lines: DataFrame, point_sets: DataFrame) -> DataFrame:
+def clean_dataset_ids(point_lines: DataFrame, point_sets: DataFrame, dataset_ids=None) -> DataFrame:
     """Catalog data sets with at least one line and no invalid line: ``(dataset_id, valid)``."""
-    h = dataset_health(point_lines, point_sets)
+    h = dataset_health(point_lines, point_sets, dataset_ids)
     return h.filter((F.col("invalid") == 0) & (F.col("valid") > 0)).select("dataset_id", "valid")
 
 
+@contextmanager
+def clean_set_points(point_lines: DataFrame, point_sets: DataFrame, dataset_ids=None, keep=("point_id", "dataset_id", "features")):
+    """Parse the lines of the given sets once; yield ``(clean, points)``.
+
+    ``clean`` maps each set with valid points and no invalid line to its
+    number of valid points; ``points`` holds the valid points of those sets
+    only. The parsed lines are cached for the duration of the block, so the
+    health check and the jobs that follow share one parse.
+    """
+    if dataset_ids is not None:
+        point_lines = point_lines.filter(F.col("dataset_id").isin(list(dataset_ids)))
+    extra = [c for c in keep if c not in ("features",)]
+    parsed = classify_point_lines(point_lines.select(*{*extra, "dataset_id", "line"}), point_sets)
+    parsed = parsed.select(*extra, "reason", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        health = parsed.groupBy("dataset_id").agg(
+            F.count_if(F.col("reason").isNull()).alias("valid"),
+            F.count_if(F.col("reason").isNotNull()).alias("invalid"),
+        )
+        clean = {r["dataset_id"]: r["valid"] for r in health.collect() if r["invalid"] == 0 and r["valid"] > 0}
+        points = parsed.filter(F.col("reason").isNull() & F.col("dataset_id").isin(list(clean))).select(*keep)
+        yield clean, points
+    finally:
+        parsed.unpersist()
+
+
 # Reference SQL (DuckDB, tables as views under their own names): every line
 # of point_lines with its reason (NULL when valid) and its parsed values.
 CLASSIFIED_LINES_SQL = r"""
