@@ -21,6 +21,27 @@ BLANK_LINE = r"^[ \t\n\x0b\x0c\r]*$"
 PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+# A whole line of plain decimals: fields separated by commas, each padded by FIELD_TRIM characters.
+_DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+_PAD = r"[ \t\r\n]*"
+PLAIN_DECIMAL_LINE = rf"^{_PAD}{_DECIMAL}{_PAD}(?:,{_PAD}{_DECIMAL}{_PAD})*$"
+
+
+def is_plain_line(text: Column) -> Column:
+    """True when every comma-separated field of ``text`` is a plain decimal (one regex per line)."""
+    return text.rlike(PLAIN_DECIMAL_LINE)
+
+
+def line_values(text: Column) -> Column:
+    """The doubles of a line already known to be plain decimals (fields are trimmed by the cast)."""
+    return F.split(text, ",", -1).cast("array<double>")
+
+
+def has_infinity(values: Column) -> Column:
+    """True when some value overflowed to infinity."""
+    return F.array_contains(values, F.lit(float("inf"))) | F.array_contains(values, F.lit(float("-inf")))
+
+
 def split_fields(text: Column, trim: str = FIELD_TRIM) -> Column:
     """The trimmed fields of ``text`` split at every comma, empty ones kept."""
     return F.transform(F.split(text, ",", -1), lambda f: F.btrim(f, F.lit(trim)))

@@ -19,23 +19,36 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointcluster.functions.decimals import all_plain, any_infinite, is_blank, split_fields, to_doubles
+from pointcluster.functions.decimals import has_infinity, is_blank, is_plain_line, line_values
 
 REASONS = ("blank", "unknown_dataset", "bad_number", "non_finite", "wrong_dim")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least the default parallelism; a no-op on inputs with many splits."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def classify_point_lines(point_lines: DataFrame, point_sets: DataFrame) -> DataFrame:
-    """Every line of ``point_lines`` plus ``reason`` (NULL when valid) and ``features`` (NULL when invalid)."""
+    """Every line of ``point_lines`` plus ``reason`` (NULL when valid) and ``features`` (NULL when invalid).
+
+    One regular expression checks the whole line; only lines that pass it are
+    split and cast, so no field-by-field lambda runs on the hot path.
+    """
     catalog = F.broadcast(point_sets.select("dataset_id", F.col("dim").alias("_catalog_dim")))
-    df = point_lines.join(catalog, "dataset_id", "left")
-    df = df.withColumn("_fields", split_fields(F.col("line")))
-    df = df.withColumn("_values", to_doubles(F.col("_fields")))
+    df = spread(point_lines).join(catalog, "dataset_id", "left")
+    line = F.col("line")
+    df = df.withColumn("_plain", is_plain_line(line))
+    df = df.withColumn("_values", F.when(F.col("_plain"), line_values(line)))
     reason = (
-        F.when(is_blank(F.col("line")), F.lit("blank"))
+        F.when(is_blank(line), F.lit("blank"))
         .when(F.col("_catalog_dim").isNull(), F.lit("unknown_dataset"))
-        .when(~all_plain(F.col("_fields")), F.lit("bad_number"))
-        .when(any_infinite(F.col("_values")), F.lit("non_finite"))
-        .when(F.size("_fields") != F.col("_catalog_dim"), F.lit("wrong_dim"))
+        .when(~F.col("_plain"), F.lit("bad_number"))
+        .when(has_infinity(F.col("_values")), F.lit("non_finite"))
+        .when(F.size("_values") != F.col("_catalog_dim"), F.lit("wrong_dim"))
     )
     features = F.when(reason.isNull(), F.col("_values"))
     # The verdict comes out of a one-element generator: a later filter on
