@@ -17,7 +17,14 @@ from pointcluster.operators.assignment import with_models
 from pointcluster.plans.saved_models import run_catalog
 from pointcluster.session import local_frame, work_dir
 from pointcluster.sources.point_lines import clean_dataset_ids, read_points
-from pointcluster.sources.saved_output import WHITE_SPACE, model_rows, read_saved_centroids, saved_pieces, usable_models
+from pointcluster.sources.saved_output import (
+    SAVED_CENTROIDS_SQL,
+    WHITE_SPACE,
+    model_rows,
+    read_saved_centroids,
+    saved_pieces,
+    usable_models,
+)
 from pointcluster.sources.tables import Tables
 
 
@@ -300,3 +307,108 @@ SELECT fr.request_id, coalesce(attempts, 0) AS attempts, coalesce(ok_runs, 0) AS
        first_started_at, last_outcome, last_finished_at
 FROM fit_requests fr LEFT JOIN a ON fr.request_id = a.request_id
 """
+
+
+# Reference SQL (DuckDB): the audit of every run's saved output.
+RUN_AUDIT_SQL = f"""
+WITH l AS (SELECT DISTINCT ON (run_id, folder, file_name, line_no) * FROM run_output_lines),
+sc AS ({SAVED_CENTROIDS_SQL}),
+rc AS (
+    SELECT r.run_id, fr.k, ps.dim AS catalog_dim
+    FROM runs r LEFT JOIN fit_requests fr ON r.request_id = fr.request_id
+    LEFT JOIN point_sets ps ON fr.dataset_id = ps.dataset_id
+),
+pres AS (
+    SELECT run_id,
+           count(*) FILTER (WHERE folder = 'sampled-means') > 0 AS has_sampled,
+           count(*) FILTER (WHERE folder = 'intermediate-means') > 0 AS has_intermediate,
+           count(*) FILTER (WHERE folder = 'final-means') > 0 AS has_final,
+           count(*) FILTER (WHERE folder = 'convergence') > 0 AS has_convergence,
+           count(*) FILTER (WHERE folder = 'convergence') AS conv_lines,
+           max(trim(line, chr(32) || chr(9) || chr(13) || chr(10) || chr(11) || chr(12)))
+               FILTER (WHERE folder = 'convergence') AS conv_text
+    FROM l GROUP BY run_id
+),
+cnt AS (
+    SELECT sc.run_id,
+           count(*) FILTER (WHERE folder = 'sampled-means') AS sampled_n,
+           count(*) FILTER (WHERE folder = 'intermediate-means') AS intermediate_n,
+           count(*) FILTER (WHERE folder = 'final-means') AS final_n,
+           count(*) FILTER (WHERE status = 'bad') AS bad_centroids,
+           coalesce(bool_or(status = 'ok' AND rc.catalog_dim IS NOT NULL AND sc.dim <> rc.catalog_dim), false) AS dim_mismatch
+    FROM sc LEFT JOIN rc ON sc.run_id = rc.run_id GROUP BY sc.run_id
+),
+pieces AS (
+    SELECT run_id, string_agg(txt, '' ORDER BY line_no) AS text
+    FROM (
+        SELECT *, sum(start) OVER (PARTITION BY run_id, file_name ORDER BY line_no
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS piece
+        FROM (
+            SELECT run_id, file_name, line_no,
+                   trim(line, chr(32) || chr(9) || chr(13) || chr(10) || chr(11) || chr(12)) AS txt,
+                   CASE WHEN coalesce(lag(trim(line, chr(32) || chr(9) || chr(13) || chr(10) || chr(11) || chr(12)))
+                        OVER (PARTITION BY run_id, file_name ORDER BY line_no) LIKE '%,', false) THEN 0 ELSE 1 END AS start
+            FROM l WHERE folder = 'final-means'
+        )
+    ) GROUP BY run_id, file_name, piece
+),
+empties AS (
+    SELECT run_id, count(*) FILTER (WHERE list_aggregate(list_transform(string_split(text, ','),
+               lambda x: lower(trim(x, chr(32) || chr(9) || chr(13) || chr(10) || chr(11) || chr(12))) = 'nan'),
+               'bool_and')) AS empty_clusters
+    FROM pieces GROUP BY run_id
+)
+SELECT r.run_id,
+       coalesce(has_sampled, false) AS has_sampled, coalesce(has_intermediate, false) AS has_intermediate,
+       coalesce(has_final, false) AS has_final, coalesce(has_convergence, false) AS has_convergence,
+       CAST(coalesce(sampled_n, 0) AS INTEGER) AS sampled_n, CAST(coalesce(intermediate_n, 0) AS INTEGER) AS intermediate_n,
+       CAST(coalesce(final_n, 0) AS INTEGER) AS final_n, CAST(coalesce(empty_clusters, 0) AS INTEGER) AS empty_clusters,
+       CAST(coalesce(bad_centroids, 0) AS INTEGER) AS bad_centroids, coalesce(dim_mismatch, false) AS dim_mismatch,
+       CASE WHEN conv_lines = 1
+                 AND regexp_full_match(conv_text, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+                 AND NOT isinf(try_cast(conv_text AS DOUBLE))
+            THEN try_cast(conv_text AS DOUBLE) END AS objective,
+       rc.k, coalesce(coalesce(sampled_n, 0) > rc.k, false) AS extra_seed
+FROM runs r LEFT JOIN pres ON r.run_id = pres.run_id LEFT JOIN cnt ON r.run_id = cnt.run_id
+LEFT JOIN empties ON r.run_id = empties.run_id LEFT JOIN rc ON r.run_id = rc.run_id
+"""
+
+# Reference SQL: per final centroid, the nearest intermediate centroid of the same run.
+CENTROID_SHIFT_SQL = f"""
+WITH sc AS ({SAVED_CENTROIDS_SQL}),
+good AS (
+    SELECT run_id FROM sc WHERE folder IN ('intermediate-means', 'final-means') GROUP BY run_id
+    HAVING count(*) FILTER (WHERE folder = 'intermediate-means') > 0 AND count(*) FILTER (WHERE folder = 'final-means') > 0
+       AND count(*) FILTER (WHERE status <> 'ok') = 0 AND count(DISTINCT dim) = 1
+),
+d AS (
+    SELECT f.run_id, f.cluster_id, i.cluster_id AS from_cluster_id,
+           list_reduce(list_transform(range(1, len(f.centroid) + 1),
+                       lambda j: (f.centroid[j] - i.centroid[j]) * (f.centroid[j] - i.centroid[j])), lambda a, b: a + b) AS shift_sq
+    FROM sc f JOIN sc i ON f.run_id = i.run_id AND f.folder = 'final-means' AND i.folder = 'intermediate-means'
+    WHERE f.run_id IN (SELECT run_id FROM good)
+)
+SELECT run_id, cluster_id, from_cluster_id, shift_sq FROM d
+QUALIFY row_number() OVER (PARTITION BY run_id, cluster_id ORDER BY shift_sq, from_cluster_id) = 1
+"""
+
+# Reference SQL: per final model, the closest pair of centroids and the coincident pairs.
+CENTROID_SEPARATION_SQL = f"""
+WITH sc AS (SELECT * FROM ({SAVED_CENTROIDS_SQL}) WHERE folder = 'final-means'),
+good AS (
+    SELECT run_id, count(*) AS centroids FROM sc GROUP BY run_id
+    HAVING count(*) >= 2 AND count(*) FILTER (WHERE status <> 'ok') = 0 AND count(DISTINCT dim) = 1
+),
+p AS (
+    SELECT a.run_id, a.cluster_id AS pair_a, b.cluster_id AS pair_b,
+           list_reduce(list_transform(range(1, len(a.centroid) + 1),
+                       lambda j: (a.centroid[j] - b.centroid[j]) * (a.centroid[j] - b.centroid[j])), lambda x, y: x + y) AS d
+    FROM sc a JOIN sc b ON a.run_id = b.run_id AND a.cluster_id < b.cluster_id
+    WHERE a.run_id IN (SELECT run_id FROM good)
+)
+SELECT p.run_id, CAST(g.centroids AS INTEGER) AS centroids, min(d) AS min_sq_sep,
+       CAST(arg_min(pair_a, [d, pair_a, pair_b]) AS INTEGER) AS pair_a,
+       CAST(arg_min(pair_b, [d, pair_a, pair_b]) AS INTEGER) AS pair_b,
+       count(*) FILTER (WHERE d = 0) AS coincident
+FROM p JOIN good g ON p.run_id = g.run_id GROUP BY p.run_id, g.centroids
+"""

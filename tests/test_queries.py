@@ -22,6 +22,9 @@ WITH_SQL = {
     "sample_initial_centroids": (requests.sample_initial_centroids, requests.INITIAL_CENTROIDS_SQL),
     "read_saved_centroids": (runs.read_saved_centroids_job, saved_output.SAVED_CENTROIDS_SQL),
     "run_attempt_history": (runs.run_attempt_history, runs.ATTEMPT_HISTORY_SQL),
+    "saved_run_audit": (runs.saved_run_audit, runs.RUN_AUDIT_SQL),
+    "centroid_shift": (runs.centroid_shift, runs.CENTROID_SHIFT_SQL),
+    "centroid_separation": (runs.centroid_separation, runs.CENTROID_SEPARATION_SQL),
     "load_timing_results": (timing.load_timing_results, timing.CLEAN_TIMING_SQL),
     "timing_summary": (timing.timing_summary, timing.TIMING_SUMMARY_SQL),
     "engine_speedup": (timing.engine_speedup, timing.ENGINE_SPEEDUP_SQL),
