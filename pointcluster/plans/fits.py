@@ -15,7 +15,8 @@ from pointcluster.plans.common import final_models
 from pointcluster.plans.requests import dataset_points, output_location, valid_requests, write_run
 from pointcluster.operators.assignment import assign_clusters
 from pointcluster.session import local_frame, work_dir
-from pointcluster.sources.point_lines import clean_dataset_ids, clean_set_points
+from pointcluster.plans.shared_tables import unrolled_fit_sql
+from pointcluster.sources.point_lines import CLASSIFIED_LINES_SQL, clean_dataset_ids, clean_set_points
 from pointcluster.sources.saved_output import read_saved_centroids, usable_models
 from pointcluster.sources.tables import Tables
 
@@ -191,3 +192,20 @@ def resume_interrupted_fit(spark: SparkSession, base_dir: str, output_root: str
         write_run(spark, r, output_location(output_root, info[rid]["output_path"]))
         rows.extend((rid, *row) for row in result_rows(r))
     return local_frame(spark, rows, RUN_RESULT_SCHEMA)
+
+
+# Reference SQL (DuckDB): valid points of the clean data set with the most valid points.
+LARGEST_CLEAN_SET_POINTS_SQL = f"""
+WITH cl AS ({CLASSIFIED_LINES_SQL}),
+h AS (
+    SELECT dataset_id, count(*) FILTER (WHERE reason IS NULL) AS valid, count(*) FILTER (WHERE reason IS NOT NULL) AS invalid
+    FROM cl GROUP BY dataset_id
+),
+d AS (SELECT dataset_id FROM h WHERE invalid = 0 AND valid > 0 ORDER BY valid DESC, dataset_id LIMIT 1)
+SELECT point_id AS pid, vals AS features FROM cl WHERE reason IS NULL AND dataset_id = (SELECT dataset_id FROM d)
+"""
+
+# Reference SQL: the default fit (k = 7, seed 1, 1% threshold) of the largest clean data set.
+DEFAULT_FIT_SQL = unrolled_fit_sql(LARGEST_CLEAN_SET_POINTS_SQL, [(7, 1)], 1.0, 100, 10, "fit")
+# Reference SQL: the objective trace of the same fit.
+DEFAULT_TRACE_SQL = unrolled_fit_sql(LARGEST_CLEAN_SET_POINTS_SQL, [(7, 1)], 1.0, 100, 10, "trace")

@@ -39,6 +39,11 @@ WITH_SQL = {
     "farthest_points_topk": (saved_models.farthest_points_topk, saved_models.FARTHEST_POINTS_SQL),
     "plot_cluster_scatter": (saved_models.plot_cluster_scatter, saved_models.SCATTER_SQL),
     "true_cluster_crosstab": (saved_models.true_cluster_crosstab, saved_models.DISC_CROSSTAB_SQL),
+    "embeddings_cluster_summary": (shared_tables.embeddings_cluster_summary, shared_tables.EMBEDDINGS_SUMMARY_SQL),
+    "embeddings_convergence_trace": (shared_tables.embeddings_convergence_trace, shared_tables.EMBEDDINGS_TRACE_SQL),
+    "embeddings_sweep": (shared_tables.embeddings_sweep, shared_tables.EMBEDDINGS_SWEEP_SQL),
+    "fit_kmeans": (fits.fit_kmeans, fits.DEFAULT_FIT_SQL),
+    "convergence_trace": (fits.convergence_trace, fits.DEFAULT_TRACE_SQL),
 }
 
 
