@@ -79,6 +79,11 @@ def test_matches_reference_sql(spark, data_dir, name, tables):
     if not os.path.isdir(sf_dir):
         pytest.skip(f"no {tables} tables")
     job, sql = WITH_SQL[name]
+    if tables == "odd" and name.startswith("embeddings"):
+        # The odd embeddings hold NULL and non-finite values: these jobs must refuse them.
+        with pytest.raises(ValueError):
+            job(spark, sf_dir).collect()
+        return
     got = job(spark, sf_dir)
     rel = _duck(sf_dir).sql(sql)
     assert got.columns == rel.columns
