@@ -26,6 +26,7 @@ from pointcluster.sources.saved_output import (
     usable_models,
 )
 from pointcluster.sources.tables import Tables
+from pointcluster.sources.versioned import current_version, write_next_version
 
 
 def read_saved_centroids_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -261,22 +262,12 @@ def merge_registry(current: DataFrame | None, new: DataFrame) -> DataFrame:
 def upsert_registry(spark: SparkSession, registry_dir: str, new: DataFrame) -> DataFrame:
     """Merge ``new`` into the registry table at ``registry_dir`` and return the current registry.
 
-    The table keeps one partition per version; a merge appends the next
-    version and readers take the highest, so an interrupted merge leaves the
-    previous version intact and re-running a merge gives the same registry.
+    The registry is a versioned table (``sources.versioned``): a merge writes
+    the next version, so re-running a merge on the same input gives the same
+    registry and an interrupted merge leaves the previous one current.
     """
-    try:
-        existing = spark.read.parquet(registry_dir)
-        version = existing.agg(F.max("version")).first()[0]
-    except Exception as e:  # a registry folder that does not exist yet
-        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
-            raise
-        existing, version = None, None
-    current = None if version is None else existing.filter(F.col("version") == version).drop("version")
-    merged = merge_registry(current, new)
-    next_version = 1 if version is None else version + 1
-    merged.withColumn("version", F.lit(next_version)).write.mode("append").partitionBy("version").parquet(registry_dir)
-    return spark.read.parquet(registry_dir).filter(F.col("version") == next_version).drop("version")
+    current, version = current_version(spark, registry_dir)
+    return write_next_version(registry_dir, merge_registry(current, new), version)
 
 
 def model_registry_upsert(spark: SparkSession, base_dir: str, registry_dir: str | None = None) -> DataFrame:

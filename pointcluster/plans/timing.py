@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pointcluster.session import work_dir
 from pointcluster.sources.tables import Tables
+from pointcluster.sources.versioned import current_version, write_next_version
 
 CELL = ["numberOfPoints", "numberOfDimensions", "numberOfClusters", "repetition"]
 CONFIG = ["numberOfPoints", "numberOfDimensions", "numberOfClusters"]
@@ -41,9 +43,26 @@ def clean_timing(records: DataFrame) -> DataFrame:
     )
 
 
-def load_timing_results(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The clean timing table: one record per session and grid cell."""
-    return clean_timing(Tables(spark, base_dir).timing_records)
+def merge_timing(current: DataFrame | None, new: DataFrame) -> DataFrame:
+    """Merge clean records by (session, cell): a final file's record replaces a partial one."""
+    both = new if current is None else current.unionByName(new)
+    pick = Window.partitionBy("session_id", *CELL).orderBy(
+        F.desc(_is_final()), F.desc("complete"), F.desc("source_file"), F.desc("executionTime")
+    )
+    return both.withColumn("_r", F.row_number().over(pick)).filter(F.col("_r") == 1).drop("_r")
+
+
+def load_timing_results(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Load the result files into the clean timing table (one record per session and grid cell).
+
+    The records are merged into the versioned table at ``table_dir`` (a fresh
+    folder under the work folder by default); merging the same files again
+    changes nothing.
+    """
+    table_dir = table_dir or work_dir(spark, "timing-table")
+    current, version = current_version(spark, table_dir)
+    merged = merge_timing(current, clean_timing(Tables(spark, base_dir).timing_records))
+    return write_next_version(table_dir, merged, version)
 
 
 def timing_summary(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -237,3 +237,12 @@ def test_hadoop_requests_save_four_folders(spark, sf01, scratch):
     assert [c["centroid"] for c in final] == [c for _, c in mine]
     objective = spark.read.text(os.path.join(path, "convergence")).first()[0]
     assert float(objective) == [r["sse"] for r in rows if r["request_id"] == rid][0]
+
+
+def test_timing_table_merge_is_idempotent(spark, sf01, scratch):
+    table = os.path.join(scratch, "timing")
+    first = timing.load_timing_results(spark, sf01, table).collect()
+    second = timing.load_timing_results(spark, sf01, table).collect()
+    assert sorted(map(tuple, first)) == sorted(map(tuple, second))
+    keys = [(r["session_id"], r["numberOfPoints"], r["numberOfDimensions"], r["numberOfClusters"], r["repetition"]) for r in first]
+    assert len(keys) == len(set(keys))
