@@ -27,7 +27,7 @@ REQUEST_RESULT_SCHEMA = (
 )
 
 
-def judge_requests(fit_requests: DataFrame, point_sets: DataFrame) -> DataFrame:
+def check_requests(fit_requests: DataFrame, point_sets: DataFrame) -> DataFrame:
     """Every request with ``engine_norm``, ``valid``, ``reasons`` and the catalog ``catalog_dim``."""
     cat = F.broadcast(point_sets.select("dataset_id", F.col("dim").alias("catalog_dim")))
     r = fit_requests.join(cat, "dataset_id", "left")
@@ -57,15 +57,15 @@ def judge_requests(fit_requests: DataFrame, point_sets: DataFrame) -> DataFrame:
 def validate_fit_requests(spark: SparkSession, base_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Per request: normalised engine, whether it can run and why not; invalid ones are quarantined."""
     t = Tables(spark, base_dir)
-    judged = judge_requests(t.fit_requests, t.point_sets)
+    checked = check_requests(t.fit_requests, t.point_sets)
     quarantine_dir = quarantine_dir or work_dir(spark, "request-quarantine")
-    judged.filter(~F.col("valid")).drop("catalog_dim").write.mode("overwrite").parquet(quarantine_dir)
-    return judged.select("request_id", "engine_norm", "valid", "reasons")
+    checked.filter(~F.col("valid")).drop("catalog_dim").write.mode("overwrite").parquet(quarantine_dir)
+    return checked.select("request_id", "engine_norm", "valid", "reasons")
 
 
 def valid_requests(t: Tables, engine: str | None = None) -> DataFrame:
     """Valid requests (optionally of one engine) with their catalog dim."""
-    j = judge_requests(t.fit_requests, t.point_sets).filter(F.col("valid"))
+    j = check_requests(t.fit_requests, t.point_sets).filter(F.col("valid"))
     if engine:
         j = j.filter(F.col("engine_norm") == engine)
     return j

@@ -51,10 +51,10 @@ def classify_point_lines(point_lines: DataFrame, point_sets: DataFrame) -> DataF
         .when(F.size("_values") != F.col("_catalog_dim"), F.lit("wrong_dim"))
     )
     features = F.when(reason.isNull(), F.col("_values"))
-    # The verdict comes out of a one-element generator: a later filter on
+    # The outcome comes out of a one-element generator: a later filter on
     # ``reason`` cannot be inlined below it, so each line is parsed once.
-    verdict = F.inline(F.array(F.struct(reason.alias("reason"), features.alias("features"))))
-    return df.select(*point_lines.columns, verdict)
+    outcome = F.inline(F.array(F.struct(reason.alias("reason"), features.alias("features"))))
+    return df.select(*point_lines.columns, outcome)
 
 
 def read_points(point_lines: DataFrame, point_sets: DataFrame) -> DataFrame:
