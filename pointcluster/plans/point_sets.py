@@ -246,7 +246,7 @@ def generate_disc_point_sets(spark: SparkSession, base_dir: str, out_dir: str |
     return out
 
 
-# Reference SQL (DuckDB): per catalog data set, line counts by verdict, files and re-delivered lines.
+# Reference SQL (DuckDB): per catalog data set, line counts by outcome, files and re-delivered lines.
 QUALITY_REPORT_SQL = f"""
 WITH c AS ({CLASSIFIED_LINES_SQL}),
 keyed AS (

@@ -205,7 +205,7 @@ def cluster_profile(spark: SparkSession, base_dir: str, request_id: int | None =
     ).orderBy("cluster_id")
 
 
-# Reference SQL (DuckDB): each request's verdict and reasons, in rule order.
+# Reference SQL (DuckDB): each request's validity and reasons, in rule order.
 REQUEST_CHECKS_SQL = r"""
 WITH r AS (
     SELECT fr.*, ps.dim AS catalog_dim,
