@@ -26,6 +26,8 @@ REASONS = ("blank", "unknown_dataset", "bad_number", "non_finite", "wrong_dim")
 
 def spread(df: DataFrame) -> DataFrame:
     """``df`` over at least the default parallelism; a no-op on inputs with many splits."""
+    if df.isStreaming:
+        return df
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
         return df.repartition(parallelism)
