@@ -246,3 +246,11 @@ def test_timing_table_merge_is_idempotent(spark, sf01, scratch):
     assert sorted(map(tuple, first)) == sorted(map(tuple, second))
     keys = [(r["session_id"], r["numberOfPoints"], r["numberOfDimensions"], r["numberOfClusters"], r["repetition"]) for r in first]
     assert len(keys) == len(set(keys))
+
+
+def test_disc_recovery_purity_bounds(spark, sf01):
+    rows = fits.disc_recovery(spark, sf01).collect()
+    assert rows
+    for r in rows:
+        assert 1 / 3 - 1e-12 <= r["purity"] <= 1.0
+        assert r["clusters"] <= 3 and r["points"] > 0
