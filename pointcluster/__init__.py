@@ -1,4 +1,4 @@
-"""pointcluster: centroid-based clustering (Lloyd's k-means) of large point tables on Spark.
+"""pointcluster: centroid-based clustering (Lloyd's algorithm) of large point tables on Spark.
 
 The package reads raw point lines and saved model files, draws reproducible
 starting centroids, runs the Lloyd loop for one or many fits in shared

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -31,18 +30,19 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A fresh folder under the cluster's shared checkpoint folder.
 
-    The folder comes from ``spark.checkpoint.dir``. Only when that setting is
-    missing (a local session) is one created and recorded in the session, so
-    that checkpoints, streaming state and job outputs never land on a
-    machine-local path on a cluster.
+    The folder comes from ``spark.checkpoint.dir``, or from the checkpoint
+    folder the application gave its ``SparkContext``. A local session that has
+    neither gets a temporary one; on a cluster that would be a folder no other
+    machine sees, so there a missing setting is an error.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not base:
-        base = tempfile.mkdtemp(prefix="pointcluster-")
-        spark.conf.set("spark.checkpoint.dir", base)
-        spark.sparkContext.setCheckpointDir(base)
-    path = os.path.join(base, *parts, uuid.uuid4().hex[:12]) if parts else os.path.join(base, uuid.uuid4().hex[:12])
-    return path
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="pointcluster-"))
+        base = context.getCheckpointDir()
+    return "/".join([base.rstrip("/"), *parts, uuid.uuid4().hex[:12]])
 
 
 def local_frame(spark: SparkSession, rows: list, schema) -> DataFrame:

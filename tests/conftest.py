@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -10,10 +9,6 @@ from pointcluster.session import build_session
 def spark():
     s = build_session("local[4]", shuffle_partitions=4, app="pointcluster-tests")
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="pointcluster-tests-")
-        s.conf.set("spark.checkpoint.dir", folder)
-        s.sparkContext.setCheckpointDir(folder)
     yield s
 
 
