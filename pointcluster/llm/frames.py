@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from pointcluster.session import work_dir
@@ -22,3 +27,13 @@ def without(df: DataFrame, *names: str) -> DataFrame:
     """``df`` less the columns an operator is about to add; its own results replace columns of the same name."""
     taken = {n.lower() for n in names}
     return df.select(*[df[c] for c in df.columns if c.lower() not in taken])
+
+
+def parts_of(batch: pa.RecordBatch, column: int, most: int) -> Iterator[pa.RecordBatch]:
+    """Slices of ``batch`` whose texts come to about ``most`` bytes each; one longer text is a slice of its own."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(sizes, dtype=np.int64) // most
+    cuts = np.flatnonzero(np.diff(part)) + 1
+    for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(batch)]):
+        if b > a:
+            yield batch.slice(a, b - a)
