@@ -237,3 +237,8 @@ def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     return coded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("token_ids", 256).alias("ids_sha256"),
                         F.sha2(F.encode("decoded_text", "UTF-8"), 256).alias("decoded_sha256"))
+
+
+def add_tokens(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """The documents with their token ids and the text that these decode to."""
+    return encode_and_decode(docs, read_tokenizer())
