@@ -121,7 +121,8 @@ def train(counts: np.ndarray, labels: np.ndarray, languages: list[str], dims: in
             embeddings -= step * bags.T @ back
     model = LanguageModel(languages, SCALE * embeddings @ layer, bias)
     calibrate = np.repeat(calibrate, 5)
-    logits, held = model.logits(shortened(counts[calibrate], rng)), labels[calibrate]
+    logits = np.concatenate([model.logits(shortened(counts[part], rng)) for part in np.array_split(calibrate, 50)])
+    held = labels[calibrate]
     at = np.arange(len(held))
     grid = np.geomspace(0.02, 20, 80)
     losses = [-np.log(softmax(logits / t)[at, held] + 1e-12).mean() for t in grid]
