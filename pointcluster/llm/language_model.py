@@ -1,8 +1,8 @@
 """Score texts with a language model learned from the corpus: online logistic context mixing.
 
 A byte is spelt as binary decisions down a Huffman tree. For each decision three
-predictors, which see the last two, three and five bytes, look up how it went
-before in that context; contexts share hashed tables of fixed size. A logistic
+predictors, which see the last two bytes, the last four, and the word so far
+with the byte before it, look up how it went before in that context; contexts share hashed tables of fixed size. A logistic
 mixer adds their votes with weights chosen by the decision at hand, and a last
 table refines the mixed probability by how such forecasts turned out.
 
@@ -31,8 +31,10 @@ from pointcluster.llm.frames import stored
 from pointcluster.llm.language import held_out
 from pointcluster.sources.tables import load_table
 
-#: Bytes that each predictor looks back, and how many contexts its table tells apart.
-ORDERS = (2, 3, 5)
+#: Bytes that the first predictors look back; the last one sees the word so far.
+ORDERS = (2, 4)
+PREDICTORS = 3
+#: How many contexts each predictor's table tells apart.
 CONTEXTS = 1 << 16
 #: Ends a text and stands before one; it is no byte of UTF-8.
 END = 255
@@ -86,9 +88,21 @@ class Texts:
             while back < order:
                 back += 1
                 mixed[back:] = mixed[back:] * np.uint32(0x2C1B3C6D) + self.flat[:-back] + np.uint32(1)
-            row = (mixed ^ mixed >> np.uint32(15)) * np.uint32(0x297A2D39)
-            out.append((row >> np.uint32(16))[at].astype(np.int32) << 8)
-        return out
+            out.append((mixed ^ mixed >> np.uint32(15)) * np.uint32(0x297A2D39))
+        sums, inverse = self.sums()
+        gap = (self.flat <= 32) | (self.flat == END)
+        places = np.arange(len(gap))
+        first = np.maximum.accumulate(np.where(gap, places, 0))
+        word = (sums[:-1] - sums[first]) * inverse[first]
+        word[1:][gap[:-1]] = LETTERS[self.flat[:-1][gap[:-1]]]
+        out.append(((word ^ word >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(32)).astype(np.uint32))
+        return [(row >> np.uint32(16))[at].astype(np.int32) << 8 for row in out]
+
+    def sums(self) -> tuple[np.ndarray, np.ndarray]:
+        """Running sums of the letters' numbers times growing powers, and the inverse powers: any stretch's hash in two steps."""
+        powers = np.cumprod(np.full(len(self.flat), FACTOR, np.uint64))
+        inverse = np.cumprod(np.full(len(self.flat), pow(FACTOR, -1, 1 << 64), np.uint64))
+        return np.r_[np.uint64(0), np.cumsum(LETTERS[self.flat] * powers)], inverse
 
     def words(self) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all lower-cased words and of one end per text, and whose they are."""
@@ -163,7 +177,7 @@ class Mixer:
 
     def __init__(self, tree: Tree, tables: np.ndarray):
         self.tree, self.tables = tree, tables
-        self.weights = np.full((256, len(ORDERS)), 0.4, np.float32)
+        self.weights = np.full((256, PREDICTORS), 0.4, np.float32)
         self.refined = np.repeat(_log_chances()[None], 256, 0)
 
     def learn(self, texts: Texts, tables: np.ndarray, rate: float = 0.02, block: int = 1 << 13) -> None:
@@ -172,17 +186,17 @@ class Mixer:
         levels = list(self.tree.decisions(texts.flat[at], texts.contexts(at), begins))
         node = np.concatenate([n for n, *_ in levels])
         bit = np.concatenate([b for _, b, *_ in levels]).astype(np.float32)
-        seen = np.stack([np.concatenate([places[i] for *_, places, _ in levels]) for i in range(len(ORDERS))])
+        seen = np.stack([np.concatenate([places[i] for *_, places, _ in levels]) for i in range(PREDICTORS)])
         order = np.random.default_rng(1).permutation(len(node))
         ones = np.exp(_log_chances()[:, 1])[None].repeat(256, 0) * 20
         tries = np.full(ones.shape, 20.0)
         for start in range(0, len(order), block):
             some = order[start:start + block]
             n, b = node[some], bit[some]
-            vote = np.stack([tables[i][seen[i, some]] for i in range(len(ORDERS))], 1).astype(np.float32) / STEP
+            vote = np.stack([tables[i][seen[i, some]] for i in range(PREDICTORS)], 1).astype(np.float32) / STEP
             mixed = (vote * self.weights[n]).sum(1)
             error = b - 1 / (1 + np.exp(-np.clip(mixed, -30, 30)))
-            for i in range(len(ORDERS)):
+            for i in range(PREDICTORS):
                 self.weights[:, i] += rate * np.bincount(n, error * vote[:, i], 256).astype(np.float32) \
                     / np.sqrt(1 + np.bincount(n, minlength=256))
             step = np.clip(np.rint(mixed * STEP), -REACH, REACH).astype(np.int64) + REACH
@@ -243,7 +257,7 @@ def _gather(batches):
     def emptied(kind: int) -> pd.DataFrame:
         keys, counts = total_by_key(*map(np.concatenate, zip(*held[kind])))
         held[kind] = []
-        part = keys % np.uint64(PARTS) if kind == WORDS else keys // np.uint32(len(ORDERS) * CONTEXTS * 256 // PARTS)
+        part = keys % np.uint64(PARTS) if kind == WORDS else keys // np.uint32(PREDICTORS * CONTEXTS * 256 // PARTS)
         return _packed(kind, keys, counts, part.astype(np.int64))
 
     for docs in batches:
@@ -272,7 +286,7 @@ def _sum_words(rows: pd.DataFrame) -> pd.DataFrame:
 
 def _vote_tables(tree: Tree):
     """One part of the predictors' tables, without and with the tuning documents."""
-    size = len(ORDERS) * CONTEXTS * 256 // PARTS
+    size = PREDICTORS * CONTEXTS * 256 // PARTS
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         counts, out, part = np.zeros(size, np.float32), {}, int(rows["part"].iloc[0])
@@ -374,7 +388,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     common, counts = total_by_key(np.frombuffer(b"".join(r["top_keys"] for r in parts), "<u8"),
                                   np.frombuffer(b"".join(r["top_counts"] for r in parts), "<i8"))
 
-    tables = {name: np.zeros((len(ORDERS), CONTEXTS * 256), np.int8) for name in ("untuned", "table")}
+    tables = {name: np.zeros((PREDICTORS, CONTEXTS * 256), np.int8) for name in ("untuned", "table")}
     for r in gathered.filter(F.col("kind") != WORDS).groupBy("part").applyInPandas(
             _vote_tables(tree), "part long, untuned binary, table binary").toLocalIterator():
         for name, table in tables.items():
