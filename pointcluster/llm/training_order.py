@@ -150,7 +150,8 @@ def write_training_shards(docs: DataFrame, folder: str, ranks: bytes, length: in
     def slot(numbers: pd.Series) -> pd.Series:
         return pd.Series(permute(numbers.to_numpy(), total, key))
 
-    placed = packed.join(parts, "part").withColumn("slot", slot(F.col("before") + F.col("number"))) \
+    # One row per task that packed, so this side stays small whatever the corpus.
+    placed = packed.join(F.broadcast(parts), "part").withColumn("slot", slot(F.col("before") + F.col("number"))) \
         .withColumn("shard", F.floor(F.col("slot") / shard_rows).cast("int"))
 
     @F.pandas_udf("binary")
