@@ -11,8 +11,9 @@ string inside it with the least hash. Equal passages have equal anchors, so
    intervals of suffixes that share 50 bytes tell which passages are equal;
 4. each document removes the passages whose interval holds an earlier document.
 
-Anchors travel in a few large rows, dealt by a hash of the anchor, so a text
-copied a million times spreads over all tasks. Nothing is cut short or sampled.
+Whole copies of an earlier document go as they are and take no part in steps 2
+and 3. Anchors travel in a few large rows, dealt by a hash of the anchor, so a
+passage-rich text spreads over all tasks. Nothing is cut short or sampled.
 """
 
 from __future__ import annotations
@@ -30,18 +31,21 @@ from pointcluster.sources.tables import load_table
 PASSAGE = 50
 ANCHOR = 20
 WINDOW = PASSAGE - ANCHOR + 1
+#: Bytes of the longest cutting: as many passage starts as can share an anchor.
+WIDTH = PASSAGE + WINDOW - 1
 #: Bits of a key that say where in its block an anchor stands; the rest is its hash.
 PLACE_BITS = 24
 BLOCK = 1 << 22
 #: Bytes of text whose anchors, cuttings or documents are dealt to one group.
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 32 << 20
 #: Bytes of cuttings merged at once, unless a single anchor has more.
 MERGE_BYTES = 4 << 20
 
 LAST = np.iinfo(np.int64).max
 
-#: One row's worth of arrays: (name, dtype) of the columns packed as binary.
-ANCHORS = {"anchor": "<u8", "doc": "<i8", "row": "<i8", "start": "<i8", "size": "<i8"}
+#: What travels of each run of passage starts, packed as binary columns. ``text`` is a short hash of
+#: the whole text; with the id in ``doc`` it names the row.
+ANCHORS = {"anchor": "<u4", "doc": "<i8", "text": "<u4", "start": "<u4", "size": "u1"}
 
 
 def anchors(octets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -76,6 +80,21 @@ def _unpacked(rows: pd.DataFrame, columns: dict[str, str]) -> dict[str, np.ndarr
     return {c: np.frombuffer(b"".join(rows[c]), kind) for c, kind in columns.items()}
 
 
+def _packed_as(arrays: dict[str, np.ndarray], columns: dict[str, str]) -> dict[str, np.ndarray]:
+    return {c: arrays[c].astype(kind) for c, kind in columns.items()}
+
+
+def _row(doc: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """One number for a row's id and text."""
+    return (np.asarray(doc).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) ^ (
+        np.asarray(text).astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))
+
+
+def _home(arrays: dict[str, np.ndarray], groups: int) -> np.ndarray:
+    """The group in which a row's text is found."""
+    return (arrays["doc"] % groups + arrays["text"].astype(np.int64) % groups) % groups
+
+
 def _dealt(arrays: dict[str, np.ndarray], group: np.ndarray) -> pd.DataFrame:
     """One row per group with each array's values packed."""
     order = np.argsort(group, kind="stable")
@@ -96,38 +115,40 @@ def _octets(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
 
 
-def _group(values: np.ndarray, groups: int) -> np.ndarray:
-    return values.astype(np.uint64) % np.uint64(groups)
-
-
 def _list_anchors(groups: int):
     def run(batches):
         for docs in batches:
             found, size = [], 0
-            for last, (doc, row, text) in enumerate(zip(docs["doc"], docs["row"], docs["text"]), 1 - len(docs)):
+            for left, (doc, row, text) in enumerate(zip(docs["doc"], docs["hash"], docs["text"]), 1 - len(docs)):
                 key, start, count = anchors(_octets(text))
                 found.append((key, np.full(len(key), doc), np.full(len(key), row), start, count))
                 size += len(key)
-                if size and (size > 1 << 20 or last == 0):
+                if size and (size > 1 << 20 or left == 0):
                     arrays = dict(zip(ANCHORS, map(np.concatenate, zip(*found))))
-                    yield _dealt(arrays, _group(arrays["anchor"], groups))
+                    group = arrays["anchor"] % np.uint64(groups)
+                    arrays["anchor"] = arrays["anchor"] // np.uint64(groups)
+                    yield _dealt(_packed_as(arrays, ANCHORS), group)
                     found, size = [], 0
 
     return run
 
 
 def _shared_anchors(groups: int):
-    """Of one group's anchors, those in more than one document, dealt by document."""
+    """Of one group's anchors, those in more than one document, whole copies aside, dealt by document."""
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         arrays = _unpacked(rows, ANCHORS)
-        order = np.argsort(arrays["anchor"], kind="stable")
-        anchor, doc = arrays["anchor"][order], arrays["doc"][order]
+        order = np.lexsort((arrays["doc"], arrays["start"], arrays["text"], arrays["anchor"]))
+        arrays = {name: values[order] for name, values in arrays.items()}
+        new = np.ones(len(order), bool)
+        new[1:] = np.logical_or.reduce([arrays[c][1:] != arrays[c][:-1] for c in ("anchor", "text", "start")])
+        arrays = {name: values[new] for name, values in arrays.items()}
+        anchor, doc = arrays["anchor"], arrays["doc"]
         first = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]])
         several = np.minimum.reduceat(doc, first) < np.maximum.reduceat(doc, first)
-        kept = order[np.repeat(several, np.diff(np.r_[first, len(anchor)]))]
+        kept = np.repeat(several, np.diff(np.r_[first, len(anchor)]))
         arrays = {name: values[kept] for name, values in arrays.items()}
-        return _dealt(arrays, _group(arrays["row"], groups))
+        return _dealt(arrays, _home(arrays, groups))
 
     return run
 
@@ -142,37 +163,38 @@ def _cut(groups: int):
         if rows.empty or docs.empty:
             return pd.DataFrame(columns=["part", *CUTTINGS])
         arrays = _unpacked(rows, ANCHORS)
-        order = np.argsort(arrays["row"], kind="stable")
-        arrays = {name: values[order] for name, values in arrays.items()}
-        docs = docs.drop_duplicates("row").sort_values("row")
+        docs = docs.assign(row=_row(docs["doc"], docs["hash"])).drop_duplicates("row").sort_values("row")
         texts = [_octets(t) for t in docs["text"]]
         begins = np.r_[0, np.cumsum([len(t) for t in texts])][:-1]
-        at = begins[np.searchsorted(docs["row"].to_numpy(), arrays["row"])] + arrays["start"]
+        at = begins[np.searchsorted(docs["row"].to_numpy(), _row(arrays["doc"], arrays["text"]))] + arrays["start"]
         flat = np.concatenate([*texts, np.zeros(PASSAGE + WINDOW, np.uint8)])
-        wide = np.lib.stride_tricks.sliding_window_view(flat, PASSAGE + WINDOW - 1)
-        group = _group(arrays["anchor"], groups)
+        wide = np.lib.stride_tricks.sliding_window_view(flat, WIDTH)
+        group = arrays["anchor"] % groups
         parts = []
         for part in np.unique(group):
-            here = group == part
+            here = np.flatnonzero(group == part)
+            here = here[np.argsort(arrays["anchor"][here], kind="stable")]
+            used = np.arange(WIDTH) < arrays["size"][here, None] + PASSAGE - 1
             parts.append(_dealt({name: values[here] for name, values in arrays.items()}, group[here])
-                         .assign(octets=[wide[at[here]].tobytes()]))
+                         .assign(octets=[wide[at[here]][used].tobytes()]))
         return pd.concat(parts)
 
     return run
 
 
-REMOVED = {"row": "<i8", "start": "<i8", "mask": "<u4"}
+#: The mask of a whole text that an earlier document also has.
+WHOLE = 0
+REMOVED = {"doc": "<i8", "text": "<u4", "start": "<u4", "mask": "<u4"}
 
 
 def earlier_passages(arrays: dict[str, np.ndarray], octets: np.ndarray) -> np.ndarray:
     """For each cutting, a bit per passage start: whether a smaller document has the same passage.
 
-    ``octets`` has a row per cutting, of which the first ``size + 49`` bytes count.
+    ``octets`` holds the cuttings one after the other, ``size + 49`` bytes each.
     """
-    width = octets.shape[1]
-    octets = np.where(np.arange(width) < arrays["size"][:, None] + PASSAGE - 1, octets, 0)
-    padded = np.zeros((len(octets), -(-width // 8) * 8), np.uint8)
-    padded[:, :width] = octets
+    arrays = arrays | {"size": arrays["size"].astype(np.int64)}
+    padded = np.zeros((len(arrays["size"]), -(-WIDTH // 8) * 8), np.uint8)
+    padded[np.arange(padded.shape[1]) < arrays["size"][:, None] + PASSAGE - 1] = octets
     mixed = arrays["size"].astype(np.uint64)
     for word in padded.view("<u8").T:
         mixed = (mixed ^ word) * np.uint64(0x9E3779B97F4A7C15)
@@ -189,7 +211,7 @@ def earlier_passages(arrays: dict[str, np.ndarray], octets: np.ndarray) -> np.nd
     bounds = np.r_[np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]]), len(anchor)]
     counts = np.diff(bounds)
     differing = np.flatnonzero(np.repeat(counts > 1, counts))
-    limit = max(1, MERGE_BYTES // width)
+    limit = max(1, MERGE_BYTES // WIDTH)
     while len(differing):
         # Whole anchors only, as their strings must meet.
         end = int(np.searchsorted(anchor[differing], anchor[differing[min(limit, len(differing)) - 1]], "right"))
@@ -216,11 +238,9 @@ def earlier_passages(arrays: dict[str, np.ndarray], octets: np.ndarray) -> np.nd
 def _compare(groups: int):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         arrays = _unpacked(rows, CUTTINGS)
-        octets = arrays.pop("octets").reshape(-1, PASSAGE + WINDOW - 1)
-        masks = earlier_passages(arrays, octets)
-        hit = masks > 0
-        removed = {"row": arrays["row"][hit], "start": arrays["start"][hit], "mask": masks[hit]}
-        return _dealt(removed, _group(removed["row"], groups))
+        arrays["mask"] = earlier_passages(arrays, arrays.pop("octets"))
+        removed = {name: arrays[name][arrays["mask"] > 0] for name in REMOVED}
+        return _dealt(removed, _home(removed, groups))
 
     return run
 
@@ -235,15 +255,28 @@ def covered(length: int, start: np.ndarray, mask: np.ndarray) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
+def _copies(groups: int):
+    def run(batches):
+        for rows in batches:
+            none = np.zeros(len(rows), np.int64)
+            arrays = {"doc": rows["doc"].to_numpy(), "text": rows["hash"].to_numpy(), "start": none, "mask": none + WHOLE}
+            arrays = _packed_as(arrays, REMOVED)
+            yield _dealt(arrays, _home(arrays, groups))
+
+    return run
+
+
 def _rest(docs: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
     arrays = _unpacked(rows, REMOVED)
-    order = np.argsort(arrays["row"], kind="stable")
-    arrays = {name: values[order] for name, values in arrays.items()}
-    bounds = [np.searchsorted(arrays["row"], docs["row"], side) for side in ("left", "right")]
+    row = _row(arrays["doc"], arrays["text"])
+    order = np.argsort(row, kind="stable")
+    start, mask = arrays["start"][order].astype(np.int64), arrays["mask"][order]
+    bounds = [np.searchsorted(row[order], _row(docs["doc"], docs["hash"]), side) for side in ("left", "right")]
     out = []
     for doc, text, a, b in zip(docs["id"], docs["text"], *bounds):
         octets = _octets(text)
-        gone = covered(len(octets), arrays["start"][a:b], arrays["mask"][a:b])
+        copied = (mask[a:b] == WHOLE).any()
+        gone = np.full(len(octets), len(octets) >= PASSAGE) if copied else covered(len(octets), start[a:b], mask[a:b])
         edges = np.flatnonzero(np.diff(np.r_[False, gone, False]))
         out.append((doc, len(octets), edges.reshape(-1, 2).tolist(), octets[~gone].tobytes()))
     return pd.DataFrame(out, columns=["id", "n_bytes", "removed", "kept"])
@@ -261,17 +294,22 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     groups = max(1, math.ceil(total / GROUP_BYTES))
     doc = F.coalesce(F.col(id_col).cast("long"), F.lit(LAST))
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), doc.alias("doc"),
-                       F.xxhash64(text_col, id_col).alias("row"), F.col(text_col).alias("text"))
-    # As unsigned numbers, the way the packed rows are dealt.
-    half = F.shiftrightunsigned("row", 1) % groups
-    part = (half * 2 + F.col("row").bitwiseAND(F.lit(1))) % groups
-    by_part = rows.select("id", "row", "text", part.cast("long").alias("part")).groupBy("part")
-
-    listed = rows.select("doc", "row", "text").mapInPandas(_list_anchors(groups), _schema(ANCHORS))
+    whole = F.xxhash64(text_col)
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), doc.alias("doc"), F.col(text_col).alias("text"),
+                       F.shiftrightunsigned(whole, 32).alias("hash"))
+    part = (F.pmod("doc", F.lit(groups)) + F.col("hash") % groups) % groups
+    by_part = rows.withColumn("part", part.cast("long")).groupBy("part")
+
+    listed = rows.select("doc", "hash", "text").mapInPandas(_list_anchors(groups), _schema(ANCHORS))
     shared = listed.groupBy("part").applyInPandas(_shared_anchors(groups), _schema(ANCHORS))
     cuttings = by_part.cogroup(shared.groupBy("part")).applyInPandas(_cut(groups), _schema(CUTTINGS))
     removed = cuttings.groupBy("part").applyInPandas(_compare(groups), _schema(REMOVED))
+
+    texts = docs.select(doc.alias("doc"), whole.alias("whole"), F.octet_length(text_col).alias("size"))
+    firsts = texts.groupBy("whole", "size").agg(F.min("doc").alias("first"))
+    copies = texts.join(firsts, ["whole", "size"]).filter("doc > first").select(
+        "doc", F.shiftrightunsigned("whole", 32).alias("hash"))
+    removed = removed.unionByName(copies.mapInPandas(_copies(groups), _schema(REMOVED)))
     return by_part.cogroup(removed.groupBy("part")).applyInPandas(
         _rest, "id long, n_bytes long, removed array<array<long>>, kept binary").withColumnRenamed("id", id_col)
 
