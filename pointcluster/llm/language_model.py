@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import heapq
 import math
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -40,13 +41,15 @@ CONTEXTS = 1 << 16
 END = 255
 #: Bytes of text handled at once, and bytes that the mixer learns from at most.
 BLOCK = 1 << 20
-TUNING_BYTES = 2 << 20
+TUNING_BYTES = 1 << 19
 #: Votes are kept in steps of 1/STEP of a logistic unit.
 STEP = 12
 REACH = 12 * STEP
 #: Words whose counts every task knows.
 COMMON_WORDS = 1 << 17
+#: Parts of the predictors' tables, and bytes of text whose words are counted in one part.
 PARTS = 32
+PART_BYTES = 64 << 20
 #: Stands for the end of a text among the hashes of its words.
 END_WORD = np.uint64(1)
 
@@ -65,6 +68,19 @@ def total_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.n
     return keys[first], np.add.reduceat(counts[order], first)
 
 
+def count_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct key once, ascending, with how often it occurs."""
+    keys = np.sort(keys)
+    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, np.int64)
+    return keys[first], np.diff(np.r_[first, len(keys)])
+
+
+@lru_cache(maxsize=2)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Growing powers of an odd number, and their inverses."""
+    return (np.cumprod(np.full(size, FACTOR, np.uint64)), np.cumprod(np.full(size, pow(FACTOR, -1, 1 << 64), np.uint64)))
+
+
 class Texts:
     """Texts as one array of bytes, each between ends, with the positions that are to be predicted."""
 
@@ -100,9 +116,8 @@ class Texts:
 
     def sums(self) -> tuple[np.ndarray, np.ndarray]:
         """Running sums of the letters' numbers times growing powers, and the inverse powers: any stretch's hash in two steps."""
-        powers = np.cumprod(np.full(len(self.flat), FACTOR, np.uint64))
-        inverse = np.cumprod(np.full(len(self.flat), pow(FACTOR, -1, 1 << 64), np.uint64))
-        return np.r_[np.uint64(0), np.cumsum(LETTERS[self.flat] * powers)], inverse
+        powers, inverse = _powers(1 << len(self.flat).bit_length())
+        return np.r_[np.uint64(0), np.cumsum(LETTERS[self.flat] * powers[:len(self.flat)])], inverse[:len(self.flat)]
 
     def words(self) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all lower-cased words and of one end per text, and whose they are."""
@@ -110,9 +125,8 @@ class Texts:
         inside = ~((small == 32) | ((small >= 9) & (small <= 13)) | (small == END))
         edges = np.diff(inside.astype(np.int8))
         first, after = np.flatnonzero(edges == 1) + 1, np.flatnonzero(edges == -1) + 1
-        powers = np.cumprod(np.full(len(small), FACTOR, np.uint64))
-        inverse = np.cumprod(np.full(len(small), pow(FACTOR, -1, 1 << 64), np.uint64))
-        sums = np.r_[np.uint64(0), np.cumsum(LETTERS[small] * powers)]
+        powers, inverse = _powers(1 << len(small).bit_length())
+        sums = np.r_[np.uint64(0), np.cumsum(LETTERS[small] * powers[:len(small)])]
         hashes = (sums[after] - sums[first]) * inverse[first]
         hashes = (hashes ^ hashes >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
         hashes = np.maximum(hashes ^ hashes >> np.uint64(32), END_WORD + np.uint64(1))
@@ -236,52 +250,62 @@ def _log_chances() -> np.ndarray:
     return np.stack([-np.logaddexp(0, mixed), -np.logaddexp(0, -mixed)], 1)
 
 
-def _packed(kind: int, keys: np.ndarray, counts: np.ndarray, part: np.ndarray) -> pd.DataFrame:
-    bounds = np.searchsorted(part[order := np.argsort(part, kind="stable")], np.arange(PARTS + 1))
+def _packed(kind: int, keys: np.ndarray, counts: np.ndarray, part: np.ndarray, parts: int) -> pd.DataFrame:
+    bounds = np.searchsorted(part[order := np.argsort(part, kind="stable")], np.arange(parts + 1))
     keys, counts = keys[order], counts[order]
     rows = [(kind, p, keys[a:b].tobytes(), counts[a:b].astype("<i8").tobytes())
             for p, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if b > a]
     return pd.DataFrame(rows, columns=["kind", "part", "keys", "counts"])
 
 
-def _gather(batches):
+def _gather(parts: int):
     """Counts of the words and of the bytes after each context, summed up within the task."""
-    held = {WORDS: [], GRAMS: [], TUNING_GRAMS: []}
-
-    def pushed(kind: int, keys: np.ndarray) -> bool:
-        held[kind].append(total_by_key(keys, np.ones(len(keys), np.int64)))
-        if sum(len(k) for k, _ in held[kind]) > 3 << 20:
-            held[kind] = [total_by_key(*map(np.concatenate, zip(*held[kind])))]
-        return len(held[kind][0][0]) > 2 << 20
-
-    def emptied(kind: int) -> pd.DataFrame:
-        keys, counts = total_by_key(*map(np.concatenate, zip(*held[kind])))
-        held[kind] = []
-        part = keys % np.uint64(PARTS) if kind == WORDS else keys // np.uint32(PREDICTORS * CONTEXTS * 256 // PARTS)
-        return _packed(kind, keys, counts, part.astype(np.int64))
-
-    for docs in batches:
-        for tuning, some in docs.groupby("tuning"):
-            for _, texts in blocks(some["text"].tolist()):
-                texts = Texts(texts)
-                at, _ = texts.targets()
-                symbols = texts.flat[at]
-                grams = np.concatenate([(c + symbols).astype(np.uint32) + np.uint32(i * CONTEXTS * 256)
-                                        for i, c in enumerate(texts.contexts(at))])
-                for kind, keys in ((WORDS, texts.words()[0]), (TUNING_GRAMS if tuning else GRAMS, grams)):
-                    if pushed(kind, keys):
-                        yield emptied(kind)
-    for kind in held:
-        if held[kind]:
-            yield emptied(kind)
-
-
-def _sum_words(rows: pd.DataFrame) -> pd.DataFrame:
-    keys, counts = total_by_key(np.frombuffer(b"".join(rows["keys"]), "<u8"), np.frombuffer(b"".join(rows["counts"]), "<i8"))
-    top = np.argsort(-counts, kind="stable")[:COMMON_WORDS // PARTS]
-    return pd.DataFrame({"part": [int(rows["part"].iloc[0])], "keys": [keys.tobytes()], "counts": [counts.tobytes()],
-                         "n": [int(counts.sum())], "v": [len(keys)],
-                         "top_keys": [keys[top].tobytes()], "top_counts": [counts[top].tobytes()]})
+
+    def run(batches):
+        held = {WORDS: [], GRAMS: [], TUNING_GRAMS: []}
+
+        def pushed(kind: int, keys: np.ndarray) -> bool:
+            held[kind].append(count_keys(keys))
+            if sum(len(k) for k, _ in held[kind]) > 3 << 20:
+                held[kind] = [total_by_key(*map(np.concatenate, zip(*held[kind])))]
+            return len(held[kind][0][0]) > 2 << 20
+
+        def emptied(kind: int) -> pd.DataFrame:
+            keys, counts = total_by_key(*map(np.concatenate, zip(*held[kind])))
+            held[kind] = []
+            if kind == WORDS:
+                return _packed(kind, keys, counts, (keys % np.uint64(parts)).astype(np.int16 if parts < 1 << 15 else np.int64), parts)
+            return _packed(kind, keys, counts, (keys // np.uint32(PREDICTORS * CONTEXTS * 256 // PARTS)).astype(np.int16), PARTS)
+
+        for docs in batches:
+            for tuning, some in docs.groupby("tuning"):
+                for _, texts in blocks(some["text"].tolist()):
+                    texts = Texts(texts)
+                    at, _ = texts.targets()
+                    symbols = texts.flat[at]
+                    grams = np.concatenate([(c + symbols).astype(np.uint32) + np.uint32(i * CONTEXTS * 256)
+                                            for i, c in enumerate(texts.contexts(at))])
+                    for kind, keys in ((WORDS, texts.words()[0]), (TUNING_GRAMS if tuning else GRAMS, grams)):
+                        if pushed(kind, keys):
+                            yield emptied(kind)
+        for kind in held:
+            if held[kind]:
+                yield emptied(kind)
+
+    return run
+
+
+def _sum_words(parts: int):
+    """One part of the words with their counts, and its commonest ones."""
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        keys, counts = total_by_key(np.frombuffer(b"".join(rows["keys"]), "<u8"), np.frombuffer(b"".join(rows["counts"]), "<i8"))
+        top = np.argsort(-counts, kind="stable")[:max(1, COMMON_WORDS // parts)]
+        return pd.DataFrame({"part": [int(rows["part"].iloc[0])], "keys": [keys.tobytes()], "counts": [counts.tobytes()],
+                             "n": [int(counts.sum())], "v": [len(keys)],
+                             "top_keys": [keys[top].tobytes()], "top_counts": [counts[top].tobytes()]})
+
+    return run
 
 
 def _vote_tables(tree: Tree):
@@ -301,7 +325,7 @@ def _vote_tables(tree: Tree):
     return run
 
 
-def _score(mixer, common):
+def _score(mixer, common, parts: int):
     """Per document, its score and what its common words add; other words go to where their counts are."""
 
     def run(batches):
@@ -321,9 +345,9 @@ def _score(mixer, common):
                     "base": [np.bincount(owner[known], gains[place[known]], len(rows)).tobytes()],
                     "score": [(model.score(texts) / math.log(10)).tobytes()]})
                 words, owner = words[~known], owner[~known]
-                part = (words % np.uint64(PARTS)).astype(np.int64)
+                part = (words % np.uint64(parts)).astype(np.int16 if parts < 1 << 15 else np.int64)
                 order = np.argsort(part, kind="stable")
-                bounds = np.searchsorted(part[order], np.arange(PARTS + 1))
+                bounds = np.searchsorted(part[order], np.arange(parts + 1))
                 yield pd.DataFrame([(p, rows[owner[order[a:b]]].tobytes(), None, words[order[a:b]].tobytes(), None, None, None)
                                     for p, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if b > a],
                                    columns=["part", "row", "id", "tokens", "known", "base", "score"], dtype=object)
@@ -377,12 +401,13 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     chance = F.pmod(F.xxhash64("id", F.lit("tuning")), F.lit(1 << 40)) / (1 << 40)
     learned = learned.withColumn("tuning", (chance < share) & F.coalesce(F.octet_length("text") < BLOCK, F.lit(False)))
     tuning = sorted(r["text"].encode() for r in learned.filter("tuning").select("text").toLocalIterator())
+    word_parts = max(PARTS, math.ceil(total / PART_BYTES))
     tree = Tree(np.bincount(np.frombuffer(b"".join(tuning) + bytes([END]) * (len(tuning) + 1), np.uint8), minlength=256))
 
     gathered = stored(learned.select("text", "tuning").mapInPandas(
-        _gather, "kind int, part long, keys binary, counts binary"), "corpus-counts")
+        _gather(word_parts), "kind int, part long, keys binary, counts binary"), "corpus-counts")
     words = stored(gathered.filter(F.col("kind") == WORDS).groupBy("part").applyInPandas(
-        _sum_words, "part long, keys binary, counts binary, n long, v long, top_keys binary, top_counts binary"), "word-counts")
+        _sum_words(word_parts), "part long, keys binary, counts binary, n long, v long, top_keys binary, top_counts binary"), "word-counts")
     parts = words.select("n", "v", "top_keys", "top_counts").collect()
     train_tokens, distinct = sum(r["n"] for r in parts), sum(r["v"] for r in parts)
     common, counts = total_by_key(np.frombuffer(b"".join(r["top_keys"] for r in parts), "<u8"),
@@ -401,7 +426,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
 
     context = spark.sparkContext
     scored = stored(rows.select("id", "text").mapInPandas(
-        _score(context.broadcast(mixer), context.broadcast((common, np.log10(counts + 0.1)))),
+        _score(context.broadcast(mixer), context.broadcast((common, np.log10(counts + 0.1))), word_parts),
         "part long, row binary, id array<long>, tokens binary, known binary, base binary, score binary"), "text-scores")
     rare = words.select("part", "keys", "counts").groupBy("part").cogroup(
         scored.filter("part >= 0").select("part", "row", "tokens").groupBy("part")).applyInPandas(
