@@ -16,15 +16,16 @@ from pyspark.sql import functions as F
 # Characters trimmed from both ends of a field: space, tab, CR, LF.
 FIELD_TRIM = " \t\r\n"
 # Characters that make a whole line blank: space, tab, LF, VT, FF, CR.
-BLANK_LINE = r"^[ \t\n\x0b\x0c\r]*$"
+BLANK_LINE = r"\A[ \t\n\x0b\x0c\r]*\z"
 # Optional sign; digits[.digits*] or .digits; optional exponent.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+PLAIN_DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 # A whole line of plain decimals: fields separated by commas, each padded by FIELD_TRIM characters.
+# The repeated group gives nothing back once matched, so lines of any number of fields need no deep recursion.
 _DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _PAD = r"[ \t\r\n]*"
-PLAIN_DECIMAL_LINE = rf"^{_PAD}{_DECIMAL}{_PAD}(?:,{_PAD}{_DECIMAL}{_PAD})*$"
+PLAIN_DECIMAL_LINE = rf"\A{_PAD}{_DECIMAL}{_PAD}(?:,{_PAD}{_DECIMAL}{_PAD})*+\z"
 
 
 def is_plain_line(text: Column) -> Column:

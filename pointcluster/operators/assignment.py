@@ -1,9 +1,9 @@
 """Nearest-centroid joins.
 
 Models are small (k centroids each) and are shipped whole to every task by a
-broadcast hash join on the data-set key; the points are never shuffled. The
-broadcast side is size-checked first: a model table above ``MAX_MODEL_BYTES``
-is refused with an error rather than silently broadcast.
+broadcast hash join on the data-set key; the points are not shuffled. The
+model table is measured first: above ``MAX_MODEL_BYTES`` Spark joins the two
+sides by key instead.
 """
 
 from __future__ import annotations
@@ -17,10 +17,6 @@ from pointcluster.functions.vectors import distances, min_distance, nearest
 MAX_MODEL_BYTES = 256 * 1024 * 1024
 
 
-class ModelTooLarge(ValueError):
-    """The centroids to broadcast exceed ``MAX_MODEL_BYTES``."""
-
-
 def model_bytes(models: DataFrame, model_col: str = "model") -> int:
     """Bytes of centroid values held in ``models`` (a tiny aggregate over the model table)."""
     sizes = F.aggregate(F.transform(model_col, lambda c: F.size(c["centroid"])), F.lit(0).cast("long"), lambda s, x: s + x)
@@ -28,13 +24,9 @@ def model_bytes(models: DataFrame, model_col: str = "model") -> int:
     return int(total or 0) * 8
 
 
-def with_models(points: DataFrame, models: DataFrame, on: str, checked: bool = True) -> DataFrame:
-    """``points`` joined to every model of their key, the model table broadcast after a size check."""
-    if checked:
-        size = model_bytes(models)
-        if size > MAX_MODEL_BYTES:
-            raise ModelTooLarge(f"models hold {size} bytes of centroids, above the broadcast bound {MAX_MODEL_BYTES}")
-    return points.join(F.broadcast(models), on)
+def with_models(points: DataFrame, models: DataFrame, on: str) -> DataFrame:
+    """``points`` joined to every model of their key, the model table broadcast if it is small enough."""
+    return points.join(F.broadcast(models) if model_bytes(models) <= MAX_MODEL_BYTES else models.hint("merge"), on)
 
 
 def assign_clusters(points: DataFrame, models: DataFrame, on: str, features: str = "features") -> DataFrame:

@@ -11,9 +11,9 @@ or a percent gain ``100 * (J(t-1) - Jt) / J(t-1) <= threshold_pct``
 One pass against ``Ct`` yields both ``Jt`` and the sums that make ``C(t+1)``,
 so a fit ending at ``T`` costs ``T + 1`` scans of the cached points, not
 ``2T``. Every pass serves all unfinished fits at once: the models of all
-fits (k centroids each) are broadcast and joined to the points by data set,
-each point is labelled once per fit of its set, and one partial/final
-aggregate by ``(fit, cluster)`` returns the new sums. Only those sums (k rows
+fits (k centroids each) are broadcast, each task labels its points once per fit
+of their set and adds them up, and one aggregate by ``(fit, cluster)`` returns
+the new sums. Only those sums (k rows
 per fit) come back to the driver, and each pass starts again from the cached
 points with a fresh local model table, so lineage never grows.
 """
@@ -23,25 +23,16 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
-import pyarrow as pa
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from pointcluster.functions.vectors import MODEL_TYPE, is_finite_vector, nearest
-from pointcluster.operators.aggregation import cluster_sums
+from pointcluster.functions.vectors import is_finite_vector
 from pointcluster.operators.assignment import MAX_MODEL_BYTES
+from pointcluster.operators.passes import Models, sum_clusters
 from pointcluster.operators.sampling import draw_seeds
 
-_MODEL_SCHEMA = T.StructType(
-    [
-        T.StructField("_fit", T.LongType(), False),
-        T.StructField("_set", T.LongType(), False),
-        T.StructField("model", MODEL_TYPE, False),
-    ]
-)
-
 
 @dataclass
 class FitSpec:
@@ -71,7 +62,11 @@ class FitSpec:
 
 @dataclass
 class FitResult:
-    """Outcome of one fit; ``objectives`` holds ``J0 .. JT`` (``J0`` scores the seeds)."""
+    """Outcome of one fit; ``objectives`` holds ``J0 .. JT`` (``J0`` scores the seeds).
+
+    ``sizes`` counts the groups whose means the final centroids are; ``final_stats`` has the number and
+    squared error of the points nearest to each final centroid (none listed: no point).
+    """
 
     fit_id: int
     set_id: int
@@ -81,6 +76,7 @@ class FitResult:
     previous: dict[int, list[float]] = field(default_factory=dict)
     final: dict[int, list[float]] = field(default_factory=dict)
     sizes: dict[int, int] = field(default_factory=dict)
+    final_stats: dict[int, tuple[int, float]] = field(default_factory=dict)
     iterations: int = 0
     converged: bool = False
     sse: float = 0.0
@@ -111,11 +107,12 @@ class _State:
     done: bool = False
 
 
-def prepare_points(points: DataFrame, set_col: str, id_col: str, features: str) -> DataFrame:
+def prepare_points(points: DataFrame, set_col: str, id_col: str | None, features: str) -> DataFrame:
     """Points as ``(_set, _id, _f)``, spread over at least the default parallelism."""
+    point_id = F.col(id_col).cast("long") if id_col else F.monotonically_increasing_id()
     p = points.select(
         F.col(set_col).cast("long").alias("_set"),
-        F.col(id_col).cast("long").alias("_id"),
+        point_id.alias("_id"),
         F.col(features).cast("array<double>").alias("_f"),
     )
     parallelism = p.sparkSession.sparkContext.defaultParallelism
@@ -165,35 +162,16 @@ def _model_batches(states: list[_State]) -> list[list[_State]]:
     return batches
 
 
-def model_table(spark, models: list[tuple[int, int, dict[int, list[float]]]]) -> DataFrame:
-    """``(_fit, _set, model)`` from driver-side models, built as a local Arrow table (no Python tasks)."""
-    table = pa.table(
-        {
-            "_fit": pa.array([m[0] for m in models], pa.int64()),
-            "_set": pa.array([m[1] for m in models], pa.int64()),
-            "model": [[{"cluster_id": int(cid), "centroid": [float(v) for v in c[cid]]} for cid in sorted(c)] for _, _, c in models],
-        }
-    )
-    return spark.createDataFrame(table, schema=_MODEL_SCHEMA)
-
-
 def _one_pass(points: DataFrame, states: list[_State]) -> dict[int, dict[int, tuple[list[float], int, float]]]:
     """Assign against each fit's current model; ``fit -> cluster -> (sum, n, sse)``."""
-    spark = points.sparkSession
     out: dict[int, dict[int, tuple[list[float], int, float]]] = {}
     for batch in _model_batches(states):
-        dim = max(s.result.dim for s in batch)
-        models = model_table(spark, [(s.spec.fit_id, s.spec.set_id, s.model) for s in batch])
-        joined = points.join(F.broadcast(models), "_set")
-        assigned = joined.withColumn("_best", nearest(F.col("_f"), F.col("model"))).select(
-            "_fit",
-            F.col("_best.cluster_id").alias("cluster_id"),
-            F.col("_best.sq_dist").alias("sq_dist"),
-            "_f",
-        )
-        sums = cluster_sums(assigned, ["_fit", "cluster_id"], dim, features="_f")
-        for r in sums.collect():
-            out.setdefault(r["_fit"], {})[r["cluster_id"]] = (list(r["sum"]), r["n"], r["sse"])
+        models: Models = {}
+        for s in batch:
+            ids = np.array(sorted(s.model))
+            models.setdefault(s.spec.set_id, []).append((s.spec.fit_id, ids, np.array([s.model[i] for i in ids.tolist()])))
+        for r in sum_clusters(points, models).collect():
+            out.setdefault(r["fit"], {})[r["cluster_id"]] = (list(r["sum"]), r["n"], r["sse"])
     return out
 
 
@@ -201,7 +179,7 @@ def fit_many(
     points: DataFrame,
     specs: list[FitSpec],
     set_col: str = "dataset_id",
-    id_col: str = "point_id",
+    id_col: str | None = "point_id",
     features: str = "features",
     expected_dims: dict[int, int] | None = None,
     input_cached: bool = False,
@@ -273,6 +251,7 @@ def fit_many(
                         r = s.result
                         r.iterations, r.converged, r.sse = t, stop, j
                         r.final, r.previous, r.sizes = dict(s.model), dict(s.prev_model), dict(s.sizes)
+                        r.final_stats = {cid: (g[1], g[2]) for cid, g in groups.items()}
                         s.done = True
                         continue
                 s.prev_model, s.model, s.sizes = s.model, next_model, next_sizes
@@ -283,8 +262,8 @@ def fit_many(
 
 
 def fit(points: DataFrame, k: int, seed: int = 1, threshold_pct: float = 1.0, max_iter: int = 100,
-        id_col: str = "point_id", features: str = "features", init=None) -> FitResult:
-    """One fit over all rows of ``points``."""
+        id_col: str | None = "point_id", features: str = "features", init=None) -> FitResult:
+    """One fit over all rows of ``points``; without an id column, rows are told apart by their place in the input."""
     p = points.withColumn("_one_set", F.lit(0))
     spec = FitSpec(0, 0, k, seed, threshold_pct, max_iter, init)
     return fit_many(p, [spec], set_col="_one_set", id_col=id_col, features=features)[0]

@@ -1,13 +1,11 @@
-"""Shared pieces of the jobs: model tables built from fit results, final labelling."""
+"""Shared pieces of the jobs: tables built from fit results."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pointcluster.functions.vectors import MODEL_TYPE
-from pointcluster.operators.assignment import assign_clusters
 from pointcluster.operators.training import FitResult
 from pointcluster.session import local_frame
 
@@ -26,28 +24,13 @@ def final_models(spark: SparkSession, results: dict[int, FitResult]) -> DataFram
     return local_frame(spark, rows, _MODELS_SCHEMA)
 
 
-def final_cluster_stats(points: DataFrame, results: dict[int, FitResult], set_col: str) -> DataFrame:
-    """Per fit and final cluster: ``n`` and ``sse`` of the points nearest to it under the final centroids."""
-    spark = points.sparkSession
-    models = final_models(spark, results)
-    p = points.select(F.col(set_col).cast("long").alias("set_id"), F.col("features").cast("array<double>").alias("features"))
-    labelled = assign_clusters(p, models, on="set_id")
-    return labelled.groupBy("fit_id", "cluster_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("sq_dist").alias("sse")
-    )
-
-
-def fit_rows_with_final_stats(spark: SparkSession, results: dict[int, FitResult], stats: DataFrame) -> DataFrame:
-    """Final centroids of every fit joined with their stats under the final labelling (0 when empty)."""
+def final_cluster_rows(spark: SparkSession, results: dict[int, FitResult]) -> DataFrame:
+    """Final centroids of every fit with the number and squared error of the points nearest to them."""
     rows = [
-        (r.fit_id, cid, r.final[cid], r.iterations, r.converged, r.sse)
+        (r.fit_id, cid, r.final[cid], r.iterations, r.converged, *r.final_stats.get(cid, (0, 0.0)))
         for r in results.values()
         for cid in sorted(r.final)
     ]
-    base = local_frame(spark, 
-        rows, "fit_id BIGINT, cluster_id INT, centroid ARRAY<DOUBLE>, iterations INT, converged BOOLEAN, fit_sse DOUBLE"
-    )
-    j = base.join(stats, ["fit_id", "cluster_id"], "left")
-    return j.withColumn("n", F.coalesce("n", F.lit(0).cast("long"))).withColumn(
-        "sse", F.coalesce("sse", F.lit(0.0))
+    return local_frame(
+        spark, rows, "fit_id BIGINT, cluster_id INT, centroid ARRAY<DOUBLE>, iterations INT, converged BOOLEAN, n BIGINT, sse DOUBLE"
     )

@@ -189,7 +189,8 @@ def resume_interrupted_fit(spark: SparkSession, base_dir: str, output_root: str
     results = fit_many(dataset_points(t, sorted({s.set_id for s in specs})), specs)
     rows = []
     for rid, r in sorted(results.items()):
-        write_run(spark, r, output_location(output_root, info[rid]["output_path"]))
+        # Two stopped runs may have served one request, so each run gets a folder.
+        write_run(spark, r, f"{output_location(output_root, info[rid]['output_path'])}/run={rid}")
         rows.extend((rid, *row) for row in result_rows(r))
     return local_frame(spark, rows, RUN_RESULT_SCHEMA)
 

@@ -8,7 +8,7 @@ the time, costs one row per task in the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pointcluster.functions.decimals import format_vector
@@ -24,16 +24,22 @@ from pointcluster.sources.point_lines import read_points as _read
 from pointcluster.sources.tables import Tables
 
 
-def read_points(spark: SparkSession, base_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+def read_points(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Valid point lines as ``(point_id, dataset_id, features)``.
 
-    Invalid lines are set aside first: they are written with their reason to
-    ``quarantine_dir`` (a fresh folder under the work folder by default).
+    All lines are parsed once into a table at ``out_dir`` (a fresh folder under
+    the work folder by default): its part ``valid=true`` has the points, its
+    part ``valid=false`` the other lines unchanged, with the rule they break.
     """
     t = Tables(spark, base_dir)
-    quarantine_dir = quarantine_dir or work_dir(spark, "quarantine")
-    _rejects(t.point_lines, t.point_sets).write.mode("overwrite").parquet(quarantine_dir)
-    return _read(t.point_lines, t.point_sets)
+    out_dir = out_dir or work_dir(spark, "parsed-lines")
+    valid = F.col("reason").isNull()
+    parsed = classify_point_lines(t.point_lines, t.point_sets).select(
+        "point_id", "dataset_id", "file_name", "line_no", F.when(~valid, F.col("line")).alias("line"), "reason", "features",
+        valid.alias("valid"))
+    parsed.write.mode("overwrite").partitionBy("valid").parquet(out_dir)
+    points = spark.read.schema(parsed.schema).parquet(out_dir).filter("valid")
+    return points.select("point_id", "dataset_id", "features")
 
 
 def point_line_rejects(spark: SparkSession, base_dir: str, quarantine_dir: str | None = None) -> DataFrame:
@@ -47,31 +53,25 @@ def point_line_rejects(spark: SparkSession, base_dir: str, quarantine_dir: str |
 def point_set_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per catalog data set: lines, valid points, each kind of bad line, files, re-delivered lines, load span."""
     t = Tables(spark, base_dir)
-    c = classify_point_lines(
-        t.point_lines.select("dataset_id", "file_name", "line_no", "line", "loaded_at"), t.point_sets
-    )
+    c = classify_point_lines(t.point_lines.select("dataset_id", "line", "loaded_at"), t.point_sets)
     kinds = ["blank", "bad_number", "non_finite", "wrong_dim"]
-    per_line = c.groupBy("dataset_id", "file_name", "line_no").agg(
+    counts = ["lines", "valid", *kinds]
+    outcomes = c.groupBy("dataset_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("reason").isNull()).alias("valid"),
         *[F.count_if(F.col("reason") == k).alias(k) for k in kinds],
         F.min("loaded_at").alias("first_loaded"),
         F.max("loaded_at").alias("last_loaded"),
     )
-    counts = ["lines", "valid", *kinds]
-    per_file = per_line.groupBy("dataset_id", "file_name").agg(
-        *[F.sum(x).alias(x) for x in counts],
-        F.sum(F.when(F.col("lines") > 1, F.col("lines")).otherwise(0)).alias("redelivered_lines"),
-        F.min("first_loaded").alias("first_loaded"),
-        F.max("last_loaded").alias("last_loaded"),
-    )
-    per_set = per_file.groupBy("dataset_id").agg(
-        *[F.sum(x).alias(x) for x in counts],
-        F.count(F.lit(1)).alias("files"),
-        F.sum("redelivered_lines").alias("redelivered_lines"),
-        F.min("first_loaded").alias("first_loaded"),
-        F.max("last_loaded").alias("last_loaded"),
+    # Deliveries are told by place alone, so a second scan leaves the wide lines out.
+    places = t.point_lines.groupBy("file_name", "line_no", "dataset_id").agg(F.count(F.lit(1)).alias("n"))
+    place = Window.partitionBy("file_name", "line_no")
+    places = places.withColumn("copies", F.sum("n").over(place))
+    deliveries = places.groupBy("dataset_id").agg(
+        F.count_distinct("file_name").alias("files"),
+        F.sum(F.when(F.col("copies") > 1, F.col("n")).otherwise(0)).alias("redelivered_lines"),
     )
+    per_set = outcomes.join(deliveries, "dataset_id")
     out = t.point_sets.select("dataset_id", "name").join(per_set, "dataset_id", "left")
     zero = F.lit(0).cast("long")
     return out.select(
@@ -120,7 +120,9 @@ def duplicate_point_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per data set: points, distinct vectors, points whose vector repeats, and the most copies of one vector."""
     t = Tables(spark, base_dir)
     pts = _read(t.point_lines, t.point_sets)
-    per_vector = pts.groupBy("dataset_id", _normalised().alias("v")).agg(F.count(F.lit(1)).alias("copies"))
+    # A digest of the printed vector stands for it, so wide vectors are not shuffled.
+    vector = F.unhex(F.sha2(format_vector(_normalised()), 256))
+    per_vector = pts.groupBy("dataset_id", vector.alias("v")).agg(F.count(F.lit(1)).alias("copies"))
     return per_vector.groupBy("dataset_id").agg(
         F.sum("copies").cast("long").alias("points"),
         F.count(F.lit(1)).alias("distinct_vectors"),
@@ -148,47 +150,33 @@ def approx_distinct_points(spark: SparkSession, base_dir: str, rsd: float = 0.00
     )
 
 
-def _file_counts(spark: SparkSession, out_dir: str, key: str, values: list) -> DataFrame:
-    """Per written partition: lines and files, read back from what was written."""
-    back = spark.read.text(out_dir).filter(F.col(key).isin(values))
-    return back.groupBy(key).agg(
-        F.count(F.lit(1)).alias("points"),
-        F.count_distinct(F.col("_metadata.file_path")).alias("files"),
-    )
+def _write_sets(lines: DataFrame, out_dir: str) -> None:
+    """Write ``(dataset_id, value)`` as text, one folder per data set; folders of other sets stay."""
+    lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dataset_id").text(out_dir)
 
 
 def write_points_text(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each data set's valid points as lossless text under ``dataset_id=<id>``; returns lines and files.
 
-    Only the data sets written are replaced (dynamic partition overwrite);
-    other folders under ``out_dir`` stay.
+    Only the data sets written are replaced; other folders under ``out_dir`` stay.
     """
     t = Tables(spark, base_dir)
     out_dir = out_dir or work_dir(spark, "points-text")
-    pts = _read(t.point_lines, t.point_sets)
-    lines = pts.select("dataset_id", format_vector(F.col("features")).alias("value"))
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    lines = _read(t.point_lines, t.point_sets).select("dataset_id", format_vector(F.col("features")).alias("value")).persist()
     try:
-        lines.write.mode("overwrite").partitionBy("dataset_id").text(out_dir)
+        _write_sets(lines, out_dir)
+        points = lines.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("points")).collect()
     finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
-    written = [r["dataset_id"] for r in pts.select("dataset_id").distinct().collect()]
-    return _file_counts(spark, out_dir, "dataset_id", written).select(
-        F.col("dataset_id").cast("long"), "points", F.col("files").cast("long")
-    )
+        lines.unpersist()
+    points = local_frame(spark, points, "dataset_id BIGINT, points BIGINT")
+    # Only the names of the files are listed, not what is in them.
+    files = spark.read.format("binaryFile").load(f"{out_dir}/dataset_id=*/*").select(
+        F.regexp_extract("path", "/dataset_id=([^/]+)/", 1).cast("long").alias("dataset_id"), "path")
+    return points.join(files, "dataset_id").groupBy("dataset_id", "points").agg(F.count("path").alias("files"))
 
 
 def _write_generated(df: DataFrame, out_dir: str) -> None:
-    spark = df.sparkSession
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.select("dataset_id", format_vector(F.col("features")).alias("value")).write.mode("overwrite").partitionBy(
-            "dataset_id"
-        ).text(out_dir)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    _write_sets(df.select("dataset_id", format_vector(F.col("features")).alias("value")), out_dir)
 
 
 def generate_uniform_point_sets(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -250,7 +238,7 @@ def generate_disc_point_sets(spark: SparkSession, base_dir: str, out_dir: str |
 QUALITY_REPORT_SQL = f"""
 WITH c AS ({CLASSIFIED_LINES_SQL}),
 keyed AS (
-    SELECT *, count(*) OVER (PARTITION BY dataset_id, file_name, line_no) AS copies FROM c
+    SELECT *, count(*) OVER (PARTITION BY file_name, line_no) AS copies FROM c
 ),
 agg AS (
     SELECT dataset_id, count(*) AS lines,

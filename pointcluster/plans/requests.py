@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pointcluster.operators.sampling import draw_seeds
 from pointcluster.operators.training import FitResult, FitSpec, fit_many, prepare_points
+from pointcluster.plans.common import final_cluster_rows
 from pointcluster.session import local_frame, work_dir
 from pointcluster.sources.point_lines import VALID_POINTS_SQL, clean_dataset_ids, clean_set_points, read_points
 from pointcluster.sources.tables import Tables
@@ -123,7 +124,9 @@ def _model_frame(spark: SparkSession, model: dict[int, list[float]]) -> DataFram
 
 def output_location(output_root: str, output_path: str) -> str:
     """Where a request's ``output_path`` lands under the job's output root."""
-    rel = output_path.strip().lstrip("/").rstrip("/") or "output"
+    rel = output_path.strip().strip("/") or "output"
+    if ".." in rel.split("/"):
+        raise ValueError(f"output path {output_path!r} leads outside the output folder")
     return os.path.join(output_root, rel)
 
 
@@ -182,22 +185,21 @@ def default_profile_request(t: Tables) -> int:
 
 
 def cluster_profile(spark: SparkSession, base_dir: str, request_id: int | None = None) -> DataFrame:
-    """Fit one request and report, per final cluster, its size and squared error under the final centroids."""
-    from pointcluster.plans.common import final_cluster_stats, fit_rows_with_final_stats
+    """Fit one request and report, per final cluster, its size and squared error under the final centroids.
 
+    Raises ``ValueError`` for an invalid request and for one whose data set has no or an invalid line.
+    """
     t = Tables(spark, base_dir)
     request_id = request_id if request_id is not None else default_profile_request(t)
     reqs = valid_requests(t).filter(F.col("request_id") == request_id).collect()
     if not reqs:
         raise ValueError(f"request {request_id} is not valid")
     r = reqs[0]
-    pts = dataset_points(t, [r["dataset_id"]])
     spec = FitSpec(request_id, r["dataset_id"], r["k"], r["seed"], r["threshold_pct"], r["max_iter"])
-    results = fit_many(pts, [spec])
-    stats = final_cluster_stats(pts, results, "dataset_id")
-    out = fit_rows_with_final_stats(spark, results, stats)
-    out = local_frame(spark, out.collect(), out.schema)
-    return out.select(
+    results = _serve(t, [spec], {request_id: r.asDict()}, check_dim=False)
+    if not results:
+        raise ValueError(f"request {request_id}: data set {r['dataset_id']} has no or an invalid line")
+    return final_cluster_rows(spark, results).select(
         "cluster_id",
         "n",
         "sse",

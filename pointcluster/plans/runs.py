@@ -16,7 +16,7 @@ from pointcluster.functions.vectors import min_distance, nearest, sq_dist
 from pointcluster.operators.assignment import with_models
 from pointcluster.plans.saved_models import run_catalog
 from pointcluster.session import local_frame, work_dir
-from pointcluster.sources.point_lines import clean_dataset_ids, read_points
+from pointcluster.sources.point_lines import dataset_health, read_points
 from pointcluster.sources.saved_output import (
     SAVED_CENTROIDS_SQL,
     WHITE_SPACE,
@@ -142,8 +142,8 @@ def saved_objective_check(spark: SparkSession, base_dir: str) -> DataFrame:
     rc = run_catalog(t)
     cand = audit.join(rc, "run_id")
     ids = [r["dataset_id"] for r in cand.select("dataset_id").distinct().collect()]
-    clean = clean_dataset_ids(t.point_lines, t.point_sets, ids).select("dataset_id")
-    cand = cand.join(clean, "dataset_id")
+    dirty = dataset_health(t.point_lines, t.point_sets, ids).filter("invalid > 0").select("dataset_id")
+    cand = cand.join(dirty, "dataset_id", "left_anti")
     cand_rows = cand.select("run_id", "dataset_id", "catalog_dim", "saved_sse").collect()
     schema = "run_id BIGINT, saved_sse DOUBLE, sse DOUBLE, rel_diff DOUBLE, matches BOOLEAN"
     if not cand_rows:

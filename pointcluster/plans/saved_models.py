@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pointcluster.functions.decimals import format_vector
 from pointcluster.functions.vectors import scale
-from pointcluster.operators.aggregation import cluster_sums
+from pointcluster.operators.passes import sum_clusters
 from pointcluster.operators.assignment import assign_clusters, centroid_distances, nearest_distance
 from pointcluster.plans.requests import dataset_points
 from pointcluster.session import local_frame, work_dir
@@ -128,21 +129,23 @@ def point_quantisation_error(spark: SparkSession, base_dir: str, run_id: int | N
     return nearest_distance(_points(t, m), m.model, on="run_id").select("point_id", "min_sq_dist")
 
 
+def _cluster_sums(t: Tables, run_id: int) -> DataFrame:
+    m = saved_model(t, run_id)
+    rows = m.centroids.orderBy("cluster_id").collect()
+    model = (run_id, np.array([r["cluster_id"] for r in rows]), np.array([r["centroid"] for r in rows]))
+    return sum_clusters(_points(t, m).select(F.lit(0).alias("_set"), F.col("features").alias("_f")), {0: [model]})
+
+
 def saved_model_cluster_sums(spark: SparkSession, base_dir: str, run_id: int | None = None) -> DataFrame:
     """Per labelling centroid: position-wise vector sum and count of its points."""
     t, run_id = _resolve(spark, base_dir, run_id)
-    m = saved_model(t, run_id)
-    lab = assign_clusters(_points(t, m), m.model, on="run_id")
-    return cluster_sums(lab, ["cluster_id"], m.dim).select("cluster_id", "sum", "n")
+    return _cluster_sums(t, run_id).select("cluster_id", "sum", "n")
 
 
 def one_lloyd_step(spark: SparkSession, base_dir: str, run_id: int | None = None) -> DataFrame:
     """One update from the saved model: each non-empty group's mean, ids kept."""
     t, run_id = _resolve(spark, base_dir, run_id)
-    m = saved_model(t, run_id)
-    lab = assign_clusters(_points(t, m), m.model, on="run_id")
-    sums = cluster_sums(lab, ["cluster_id"], m.dim)
-    return sums.select("cluster_id", scale(F.col("sum"), F.col("n").cast("double")).alias("centroid"), "n")
+    return _cluster_sums(t, run_id).select("cluster_id", scale(F.col("sum"), F.col("n").cast("double")).alias("centroid"), "n")
 
 
 def saved_model_objective(spark: SparkSession, base_dir: str, run_id: int | None = None) -> DataFrame:
@@ -251,12 +254,13 @@ def labelled_points_export(spark: SparkSession, base_dir: str, run_id: int | Non
     """
     t, run_id = _resolve(spark, base_dir, run_id)
     out_dir = out_dir or work_dir(spark, "labelled-export")
-    lab = labelled_points(t, run_id)
-    lab.select("cluster_id", format_vector(F.col("features")).alias("value")).write.mode("overwrite").partitionBy(
-        "cluster_id"
-    ).text(out_dir)
-    back = spark.read.text(out_dir)
-    return back.groupBy(F.col("cluster_id").cast("int").alias("cluster_id")).agg(F.count(F.lit(1)).alias("points"))
+    lines = labelled_points(t, run_id).select("cluster_id", format_vector(F.col("features")).alias("value")).persist()
+    try:
+        lines.write.mode("overwrite").partitionBy("cluster_id").text(out_dir)
+        counts = lines.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("points")).collect()
+    finally:
+        lines.unpersist()
+    return local_frame(spark, counts, "cluster_id INT, points BIGINT")
 
 
 

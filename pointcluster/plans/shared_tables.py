@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointcluster.operators.training import RESULT_SCHEMA, TRACE_SCHEMA, FitSpec, fit_many, result_rows
-from pointcluster.plans.common import final_cluster_stats, fit_rows_with_final_stats
+from pointcluster.plans.common import final_cluster_rows
 from pointcluster.sources.tables import Tables
 from pointcluster.session import local_frame
 
@@ -36,14 +36,7 @@ def column_points(df: DataFrame, cols: list[str], id_col: str | None) -> DataFra
 
 
 def _fit_and_summarise(spark: SparkSession, points: DataFrame, spec: FitSpec) -> DataFrame:
-    results = fit_many(points, [spec], set_col="set_id")
-    stats = final_cluster_stats(points, results, "set_id")
-    return _materialise(fit_rows_with_final_stats(spark, results, stats))
-
-
-def _materialise(df: DataFrame) -> DataFrame:
-    """Collect a small result (one row per cluster) so it outlives the cached inputs."""
-    return local_frame(df.sparkSession, df.collect(), df.schema)
+    return final_cluster_rows(spark, fit_many(points, [spec], set_col="set_id"))
 
 
 def embeddings_cluster_summary(spark: SparkSession, base_dir: str, k: int = 7, seed: int = 1) -> DataFrame:

@@ -19,8 +19,14 @@ from pointcluster.streaming.point_streams import (
 )
 
 
+# Files of one micro-batch; a backlog of any size is worked off in batches.
+MAX_FILES_PER_TRIGGER = 1000
+
+
 def _source(t: Tables) -> DataFrame:
-    return point_lines_stream(t.spark, t.base_dir, t.point_lines.schema, file_pattern="point_lines*.parquet")
+    """The point lines table as a stream, be it one file or a folder of part files."""
+    path = f"{t.base_dir.rstrip('/')}/point_lines*.parquet"
+    return point_lines_stream(t.spark, path, t.point_lines.schema, MAX_FILES_PER_TRIGGER)
 
 
 def stream_ingest_point_lines(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -39,15 +39,15 @@ def clean_timing(records: DataFrame) -> DataFrame:
     return (
         r.withColumn("_r", F.row_number().over(pick))
         .filter(F.col("_r") == 1)
-        .select("session_id", *CELL, "engine", "executionTime", "complete", "source_file")
+        .select("session_id", *CELL, "engine", "executionTime", "complete", "source_file", "file_modified_at")
     )
 
 
 def merge_timing(current: DataFrame | None, new: DataFrame) -> DataFrame:
-    """Merge clean records by (session, cell): a final file's record replaces a partial one."""
+    """Merge clean records by (session, cell): a final file's record comes first, then the latest file's."""
     both = new if current is None else current.unionByName(new)
     pick = Window.partitionBy("session_id", *CELL).orderBy(
-        F.desc(_is_final()), F.desc("complete"), F.desc("source_file"), F.desc("executionTime")
+        F.desc(_is_final()), F.desc("file_modified_at"), F.desc("complete"), F.desc("source_file"), F.desc("executionTime")
     )
     return both.withColumn("_r", F.row_number().over(pick)).filter(F.col("_r") == 1).drop("_r")
 
@@ -62,7 +62,7 @@ def load_timing_results(spark: SparkSession, base_dir: str, table_dir: str | Non
     table_dir = table_dir or work_dir(spark, "timing-table")
     current, version = current_version(spark, table_dir)
     merged = merge_timing(current, clean_timing(Tables(spark, base_dir).timing_records))
-    return write_next_version(table_dir, merged, version)
+    return write_next_version(table_dir, merged, version).drop("file_modified_at")
 
 
 def timing_summary(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,34 +1,43 @@
-"""Append-only versioned tables: each write adds the next ``version`` partition.
+"""Versioned tables: each merge writes the whole table anew, then announces it.
 
-Readers take the highest version. A writer that dies mid-write leaves the
-previous version current, and nothing is ever deleted, so a merge can be
-retried safely on a cluster that loses executors. This stands in for a table
+The rows of a version lie in a folder of their own under ``rows``. Only when
+they are complete does a line under ``versions`` name that folder, and readers
+take the folder of the highest version announced there. A writer that dies
+leaves the version before current, and nothing is ever deleted, so a merge can
+be retried safely on a cluster that loses executors. This stands in for a table
 format with MERGE, which the plain Parquet writer lacks.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+VERSION_SCHEMA = "version INT, folder STRING"
+
 
 def current_version(spark: SparkSession, table_dir: str) -> tuple[DataFrame | None, int | None]:
     """The rows of the highest version and its number, or ``(None, None)`` for a table not yet written."""
     try:
-        existing = spark.read.parquet(table_dir)
-    except Exception as e:
-        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
+        announced = spark.read.schema(VERSION_SCHEMA).json(f"{table_dir}/versions")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
             raise
         return None, None
-    version = existing.agg(F.max("version")).first()[0]
-    if version is None:
+    last = announced.orderBy(F.desc("version"), "folder").first()
+    if last is None:
         return None, None
-    return existing.filter(F.col("version") == version).drop("version"), version
+    return spark.read.parquet(f"{table_dir}/rows/{last['folder']}"), last["version"]
 
 
 def write_next_version(table_dir: str, rows: DataFrame, version: int | None) -> DataFrame:
-    """Append ``rows`` as the version after ``version`` and return them as read back."""
-    spark = rows.sparkSession
-    nxt = 1 if version is None else version + 1
-    rows.withColumn("version", F.lit(nxt)).write.mode("append").partitionBy("version").parquet(table_dir)
-    return spark.read.parquet(table_dir).filter(F.col("version") == nxt).drop("version")
+    """Write ``rows`` as the version after ``version`` and return them as read back."""
+    spark, folder = rows.sparkSession, uuid.uuid4().hex
+    path = f"{table_dir}/rows/{folder}"
+    rows.write.parquet(path)
+    announced = spark.range(1).select(F.lit((version or 0) + 1).alias("version"), F.lit(folder).alias("folder"))
+    announced.write.mode("append").json(f"{table_dir}/versions")
+    return spark.read.schema(rows.schema).parquet(path)

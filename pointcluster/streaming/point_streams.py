@@ -20,12 +20,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pointcluster.sources.point_lines import classify_point_lines
 
 
-def point_lines_stream(spark: SparkSession, folder: str, schema, file_pattern: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Point lines arriving as Parquet files in ``folder`` (only names matching ``file_pattern``, if given)."""
+def point_lines_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Point lines arriving as Parquet files in ``folder``, which may hold wildcards."""
     reader = spark.readStream.schema(schema)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
@@ -74,10 +71,8 @@ def _labelled(lines: DataFrame, point_sets: DataFrame, dataset_id: int, model: D
     mine = lines.filter(F.col("dataset_id") == dataset_id)
     valid = classify_point_lines(mine, point_sets).filter(F.col("reason").isNull())
     joined = valid.withColumn("run_id", F.lit(run_id).cast("long")).join(F.broadcast(model), "run_id")
-    best = nearest(F.col("features"), F.col("model"))
-    return joined.select(
-        "point_id", "loaded_at", best["cluster_id"].alias("cluster_id"), best["sq_dist"].alias("sq_dist")
-    )
+    best = F.inline(F.array(nearest(F.col("features"), F.col("model"))))
+    return joined.select("point_id", "loaded_at", best).select("point_id", "loaded_at", "cluster_id", "sq_dist")
 
 
 def _trigger(w, available_now: bool):

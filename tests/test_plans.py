@@ -2,11 +2,10 @@
 
 import os
 
-from pyspark.sql import functions as F
+import numpy as np
 
-from pointcluster.functions.vectors import nearest
-from pointcluster.operators.aggregation import cluster_sums
-from pointcluster.operators.training import model_table, prepare_points
+from pointcluster.operators.passes import _sums, sum_clusters
+from pointcluster.operators.training import prepare_points
 from pointcluster.plans.requests import dataset_points
 from pointcluster.sources.tables import Tables
 
@@ -15,16 +14,16 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_loop_pass_broadcasts_the_model_and_only_shuffles_partial_sums(spark, data_dir):
+def test_loop_pass_shuffles_only_sums(spark, data_dir):
     t = Tables(spark, os.path.join(data_dir, "sf0.01"))
-    pts = prepare_points(dataset_points(t, [1042]), "dataset_id", "point_id", "features")
-    models = model_table(spark, [(0, 1042, {0: [0.0] * 7, 1: [1.0] * 7})])
-    joined = pts.join(F.broadcast(models), "_set").withColumn("_b", nearest(F.col("_f"), F.col("model")))
-    assigned = joined.select("_fit", F.col("_b.cluster_id").alias("cluster_id"), F.col("_b.sq_dist").alias("sq_dist"), "_f")
-    plan = cluster_sums(assigned, ["_fit", "cluster_id"], 7, features="_f")._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
-    assert "partial_sum" in plan
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    pts = prepare_points(dataset_points(t, [1042]), "dataset_id", "point_id", "features").persist()
+    partitions, points = pts.rdd.getNumPartitions(), pts.count()
+    model = (0, np.arange(2), np.array([[0.0] * 7, [1.0] * 7]))
+    sums = sum_clusters(pts, {1042: [model]})
+    assert sum(r["n"] for r in sums.collect()) == points
+    plan = _plan(sums)
+    assert plan.index("Exchange") < plan.index("MapInArrow"), "points must reach the tasks' sums without a shuffle"
+    assert pts.select("_set", "_f").mapInArrow(_sums({1042: [model]}), sums.schema).count() <= 2 * partitions
 
 
 def test_point_scan_reads_only_needed_columns_and_pushes_the_set_filter(spark, data_dir):
