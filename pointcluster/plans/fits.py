@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointcluster.operators.training import RESULT_SCHEMA, TRACE_SCHEMA, FitSpec, fit_many, result_rows
+from pointcluster.operators.silhouette import cluster_spread, silhouettes
+from pointcluster.operators.training import RESULT_SCHEMA, TRACE_SCHEMA, FitSpec, fit, fit_many, result_rows
 from pointcluster.plans.common import final_models
 from pointcluster.plans.requests import dataset_points, output_location, valid_requests, write_run
 from pointcluster.operators.assignment import assign_clusters
@@ -19,6 +20,7 @@ from pointcluster.plans.shared_tables import unrolled_fit_sql
 from pointcluster.sources.point_lines import CLASSIFIED_LINES_SQL, clean_dataset_ids, clean_set_points
 from pointcluster.sources.saved_output import read_saved_centroids, usable_models
 from pointcluster.sources.tables import Tables
+from pointcluster.sources.text_files import read_points_text, write_vectors
 
 SWEEP_SCHEMA = "n_points BIGINT, n_dims INT, k INT, seed BIGINT, clusters INT, iterations INT, converged BOOLEAN, sse DOUBLE"
 RUN_RESULT_SCHEMA = (
@@ -144,6 +146,46 @@ def disc_recovery(spark: SparkSession, base_dir: str, seed: int = 1) -> DataFram
     )
 
 
+def fit_text_files(spark: SparkSession, base_dir: str, dataset_id: int | None = None, k: int = 7, seed: int = 1,
+                   threshold_pct: float = 1.0, max_iter: int = 100, out_dir: str | None = None) -> DataFrame:
+    """Write a data set's valid points as text, cluster those files and save the run beside them.
+
+    From the text on, points are lines without an id. One row per seed: where it started, where it
+    ended (null if its group vanished) and how many lines it has. A line that is no finite plain
+    vector, or is longer or shorter than the first, fails the job; so does an empty folder.
+    """
+    t = Tables(spark, base_dir)
+    dataset_id = default_dataset(t) if dataset_id is None else dataset_id
+    out_dir = out_dir or work_dir(spark, "text-fit")
+    write_vectors(dataset_points(t, [dataset_id]), f"{out_dir}/points")
+    r = fit(read_points_text(spark, f"{out_dir}/points"), k, seed, threshold_pct, max_iter, id_col=None)
+    write_run(spark, r, f"{out_dir}/run")
+    rows = [(cid, start, r.final.get(cid), r.sizes.get(cid, 0), r.iterations, r.converged, r.sse) for cid, _, start in r.seeds]
+    return local_frame(
+        spark, rows, "cluster_id INT, seed_centroid ARRAY<DOUBLE>, centroid ARRAY<DOUBLE>, n BIGINT, iterations INT, "
+        "converged BOOLEAN, sse DOUBLE")
+
+
+def choose_cluster_count(spark: SparkSession, base_dir: str, kmin: int = 2, kmax: int = 13) -> DataFrame:
+    """For every clean data set and cluster count, the fit's error and mean silhouette; ``best`` marks the count to ask for.
+
+    With squared distances, a point's mean distance to a cluster is its distance to the cluster's mean
+    plus the cluster's own mean squared spread, so every point is compared with clusters, not points.
+    """
+    t = Tables(spark, base_dir)
+    with clean_set_points(t.point_lines, t.point_sets) as (clean, pts):
+        pairs = [(d, k) for d in sorted(clean) for k in range(kmin, kmax + 1)]
+        results = fit_many(pts, [FitSpec(i, d, k) for i, (d, k) in enumerate(pairs)], input_cached=True)
+        labelled = pts.select(F.col("dataset_id").alias("_set"), F.col("features").alias("_f"))
+        groups = cluster_spread(labelled, results)
+        scores = {r["fit"]: r["score"] for r in silhouettes(labelled, results, groups).collect()}
+    rows = [(d, k, len(groups[i]), results[i].sse, scores[i] if len(groups[i]) > 1 else None) for i, (d, k) in enumerate(pairs)]
+    top = {d: max((r[4] for r in rows if r[0] == d and r[4] is not None), default=None) for d in clean}
+    best = {d: min((r[1] for r in rows if r[0] == d and r[4] is not None and r[4] >= top[d] - 1e-6), default=None) for d in clean}
+    return local_frame(spark, [(*r, r[1] == best[r[0]]) for r in rows],
+                       "dataset_id BIGINT, k INT, clusters INT, sse DOUBLE, silhouette DOUBLE, best BOOLEAN")
+
+
 def _restart_specs(t: Tables, folder: str, runs: DataFrame) -> tuple[list[FitSpec], dict[int, dict]]:
     """Fits that start from a run's saved ``folder`` centroids (usable, of the catalog dim)."""
     reqs = valid_requests(t).select("request_id", "dataset_id", "catalog_dim", "threshold_pct", "max_iter", "output_path")

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointcluster.operators.training import RESULT_SCHEMA, TRACE_SCHEMA, FitSpec, fit_many, result_rows
-from pointcluster.plans.common import final_cluster_rows
+from pointcluster.operators.assignment import assign_clusters
+from pointcluster.plans.common import final_cluster_rows, final_models
 from pointcluster.sources.tables import Tables
 from pointcluster.session import local_frame
 
@@ -78,6 +79,38 @@ def lineitem_price_clusters(spark: SparkSession, base_dir: str, k: int = 7, seed
     return local_frame(spark, result_rows(r), RESULT_SCHEMA)
 
 
+def customer_segments(spark: SparkSession, base_dir: str, k: int = 7, seed: int = 1) -> DataFrame:
+    """Group customers by recency, number and value of their orders, each measure scaled to mean 0 and deviation 1.
+
+    One row per customer. Orders without a date or a finite price, and those of unknown customers, do not
+    count; customers without an order that counts belong to no cluster.
+    """
+    t = Tables(spark, base_dir)
+    customers = t.table("customer").select("c_custkey")
+    price = F.col("o_totalprice").cast("double")
+    orders = t.table("orders").filter(F.col("o_orderdate").isNotNull() & price.isNotNull() & ~F.isnan(price)
+                                      & (F.abs(price) != float("inf")))
+    totals = orders.join(customers, orders["o_custkey"] == customers["c_custkey"], "left_semi").groupBy(
+        F.col("o_custkey").alias("c_custkey")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum(price).alias("spend"), F.max("o_orderdate").alias("latest")).persist()
+    try:
+        last = totals.agg(F.max("latest")).first()[0]
+        measured = totals.select("c_custkey", F.datediff(F.lit(last), "latest").alias("recency_days"), "orders", "spend")
+        measures = ["recency_days", "orders", "spend"]
+        shape = measured.agg(*[f(m).alias(f"{n}_{m}") for m in measures for n, f in (
+            ("mean", F.avg), ("deviation", F.stddev_pop), ("least", F.min), ("most", F.max))]).first()
+        scaled = F.array(*[F.lit(0.0) if shape[f"least_{m}"] == shape[f"most_{m}"]
+                           else (F.col(m) - shape[f"mean_{m}"]) / shape[f"deviation_{m}"] for m in measures])
+        points = measured.withColumn("features", scaled).withColumn("set_id", F.lit(0).cast("long"))
+        model = final_models(spark, fit_many(points, [FitSpec(0, 0, k, seed)], set_col="set_id", id_col="c_custkey"))
+    finally:
+        totals.unpersist()
+    labelled = assign_clusters(points, model, on="set_id")
+    return customers.join(labelled, "c_custkey", "left").select(
+        "c_custkey", "cluster_id", "recency_days", F.coalesce("orders", F.lit(0)).alias("orders"),
+        F.coalesce("spend", F.lit(0.0)).alias("spend"), "sq_dist")
+
+
 def unrolled_fit_sql(points_sql: str, runs: list[tuple[int, int]], threshold_pct: float, max_iter: int,
                      passes: int, output: str) -> str:
     """DuckDB reference SQL for fits of one point table, the Lloyd loop unrolled ``passes`` times.

@@ -3,9 +3,11 @@
 import datetime as dt
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from pointcluster.sources.point_lines import classify_point_lines
 from pointcluster.sources.saved_output import read_saved_centroids
+from pointcluster.sources.text_files import read_points_text
 
 T0 = dt.datetime(2026, 1, 5)
 
@@ -80,3 +82,23 @@ def test_wrapped_lines_empty_and_bad_centroids(spark):
 def test_saved_value_rules(spark, text, ok):
     got = read_saved_centroids(_saved(spark, [(1, "final-means", "p", 1, f"1,{text}")])).first()
     assert (got["status"] == "ok") == ok
+
+
+@pytest.mark.parametrize("end", ["\u0085", "\u2028", "\u2029"])
+def test_unusual_line_ends_make_a_line_invalid(spark, scratch, end):
+    # Lines made up for the test.
+    lines = spark.createDataFrame([(1, 1, "1,2" + end), (2, 1, end), (3, 1, "1,2")], "point_id long, dataset_id long, line string")
+    sets = spark.createDataFrame([(1, 2)], "dataset_id long, dim int")
+    found = {r["point_id"]: r["reason"] for r in classify_point_lines(lines, sets).collect()}
+    assert found == {1: "bad_number", 2: "bad_number", 3: None}
+    with open(f"{scratch}/points.txt", "w", encoding="utf-8") as file:
+        file.write("1,2" + end)
+    with pytest.raises(SparkRuntimeException, match="bad point line"):
+        read_points_text(spark, f"{scratch}/points.txt").collect()
+
+
+def test_lines_of_many_fields(spark):
+    wide = ",".join(["1.5"] * 5000)
+    lines = spark.createDataFrame([(1, 1, wide), (2, 1, wide + ",")], "point_id long, dataset_id long, line string")
+    found = classify_point_lines(lines, spark.createDataFrame([(1, 5000)], "dataset_id long, dim int")).collect()
+    assert [(r["reason"], r["features"] and len(r["features"])) for r in found] == [(None, 5000), ("bad_number", None)]

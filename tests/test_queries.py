@@ -8,11 +8,12 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from pointcluster.plans import fits, point_sets, requests, runs, saved_models, shared_tables, timing
+from pointcluster.plans import current_points, fits, point_sets, requests, runs, saved_models, shared_tables, timing
 from pointcluster.sources import point_lines, saved_output
 from pointcluster.sources.tables import Tables
 
 WITH_SQL = {
+    "current_points": (current_points.current_points, current_points.CURRENT_POINTS_SQL),
     "read_points": (point_sets.read_points, point_lines.VALID_POINTS_SQL),
     "point_line_rejects": (point_sets.point_line_rejects, point_lines.REJECTED_LINES_SQL),
     "point_set_quality_report": (point_sets.point_set_quality_report, point_sets.QUALITY_REPORT_SQL),

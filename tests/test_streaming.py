@@ -4,6 +4,8 @@ import os
 
 from pyspark.sql import functions as F
 
+from pointcluster.plans import streams
+from pointcluster.plans.saved_models import assign_to_saved_model
 from pointcluster.sources.point_lines import point_line_rejects, read_points
 from pointcluster.sources.tables import load_table
 from pointcluster.streaming.point_streams import (
@@ -86,3 +88,16 @@ def test_labelling_and_counts_equal_batch(spark, data_dir, scratch):
     for k in counts:
         assert counts[k][0] == batch[k][0]
         assert abs(counts[k][1] - batch[k][1]) <= 1e-9 * max(1.0, abs(batch[k][1]))
+
+
+def test_stream_jobs_read_a_table_stored_as_a_folder(spark, data_dir, scratch):
+    sf = os.path.join(data_dir, "sf0.001")
+    for name in ("point_lines", "point_sets", "fit_requests", "runs", "run_output_lines"):
+        load_table(spark, sf, name).repartition(3).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    ingested = streams.stream_ingest_point_lines(spark, scratch)
+    want = read_points(load_table(spark, sf, "point_lines"), load_table(spark, sf, "point_sets"))
+    assert ingested.exceptAll(want).count() == 0 and ingested.count() == want.count() > 0
+    labels = streams.stream_label_points(spark, scratch)
+    batch = assign_to_saved_model(spark, sf)
+    assert labels.exceptAll(batch).count() == 0 and labels.count() == batch.count() > 0
+    assert sum(r["n"] for r in streams.stream_cluster_counts(spark, scratch).collect()) == batch.count()
