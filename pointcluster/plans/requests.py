@@ -2,15 +2,19 @@
 
 A request names a data set, an engine and the loop settings. Valid requests
 are fitted together: all fits share each distributed pass over the points
-of their data sets (see ``operators.training``), and their model files are
+of their data sets (see ``operators.training``), wave by wave, and their model files are
 written under ``<output root>/<output_path>``.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pointcluster.operators.sampling import draw_seeds
@@ -21,6 +25,10 @@ from pointcluster.sources.point_lines import VALID_POINTS_SQL, clean_dataset_ids
 from pointcluster.sources.tables import Tables
 from pointcluster.sources.text_files import write_vectors
 
+# Requests fitted together, and results saved at the same time.
+WAVE = 256
+WRITERS = 8
+
 WHITE_SPACE = " \t\r\n\x0b\x0c"
 
 REQUEST_RESULT_SCHEMA = (
@@ -96,22 +104,45 @@ def sample_initial_centroids(spark: SparkSession, base_dir: str) -> DataFrame:
     return local_frame(spark, rows, schema)
 
 
-def _request_specs(t: Tables, engine: str) -> tuple[list[FitSpec], dict[int, dict]]:
-    """Valid requests of ``engine`` as fit settings, with their request rows."""
-    rows = valid_requests(t, engine).collect()
-    specs = [
-        FitSpec(r["request_id"], r["dataset_id"], r["k"], r["seed"], r["threshold_pct"], r["max_iter"]) for r in rows
-    ]
-    return specs, {r["request_id"]: r.asDict() for r in rows}
+def _waves(requests: DataFrame) -> Iterator[list[Row]]:
+    """Requests in id order, ``WAVE`` at a time, so that the driver never holds all of them."""
+    rows = requests.orderBy("request_id").toLocalIterator()
+    while wave := list(islice(rows, WAVE)):
+        yield wave
+
 
+def _fit_wave(points: DataFrame, wave: list[Row], check_dim: bool) -> dict[int, FitResult]:
+    """Fit the requests of a wave over the points of clean data sets; equal settings are fitted once."""
+    settings = {r["request_id"]: (r["dataset_id"], r["k"], r["seed"], r["threshold_pct"], r["max_iter"]) for r in wave}
+    first = {}
+    for request_id, setting in settings.items():
+        first.setdefault(setting, request_id)
+    dims = {r["dataset_id"]: r["catalog_dim"] for r in wave} if check_dim else None
+    fitted = fit_many(points, [FitSpec(i, *setting) for setting, i in first.items()], expected_dims=dims, input_cached=True)
+    return {i: replace(fitted[first[setting]], fit_id=i) for i, setting in settings.items()}
 
-def _serve(t: Tables, specs: list[FitSpec], info: dict[int, dict], check_dim: bool) -> dict[int, FitResult]:
-    """Fit the requests whose data set is clean; the others fail and give no result."""
-    ids = sorted({s.set_id for s in specs})
-    with clean_set_points(t.point_lines, t.point_sets, ids) as (clean, pts):
-        runnable = [s for s in specs if s.set_id in clean]
-        dims = {s.set_id: info[s.fit_id]["catalog_dim"] for s in runnable} if check_dim else None
-        return fit_many(pts, runnable, expected_dims=dims, input_cached=True)
+
+def _serve(t: Tables, engine: str, check_dim: bool, save: Callable[[FitResult, str], None]) -> DataFrame:
+    """Fit every valid request of ``engine`` whose data set is clean, and ``save`` each result under its output path.
+
+    Requests go in waves that share the parsed points. A wave's results are
+    saved side by side and its rows stored before the next one starts.
+    """
+    requests = valid_requests(t, engine)
+    ids = [r["dataset_id"] for r in requests.select("dataset_id").distinct().collect()]
+    table = work_dir(t.spark, "request-results")
+    local_frame(t.spark, [], REQUEST_RESULT_SCHEMA).write.parquet(table)
+    with clean_set_points(t.point_lines, t.point_sets, ids) as (clean, points), ThreadPoolExecutor(WRITERS) as writers:
+        for wave in _waves(requests.filter(F.col("dataset_id").isin(list(clean)))):
+            results = _fit_wave(points, wave, check_dim)
+            # Requests that share a path are saved one after the other, so the last one stays.
+            places: dict[str, list[Row]] = {}
+            for r in wave:
+                places.setdefault(output_location("", r["output_path"]), []).append(r)
+            list(writers.map(lambda rows: [save(results[r["request_id"]], r["output_path"]) for r in rows], places.values()))
+            rows = [row for i in sorted(results) for row in _run_rows(results[i])]
+            local_frame(t.spark, rows, REQUEST_RESULT_SCHEMA).write.mode("append").parquet(table)
+    return t.spark.read.schema(REQUEST_RESULT_SCHEMA).parquet(table)
 
 
 def _run_rows(r: FitResult) -> list[tuple]:
@@ -146,34 +177,23 @@ def write_run(spark: SparkSession, r: FitResult, path: str) -> None:
 
 def fit_hadoop_requests(spark: SparkSession, base_dir: str, output_root: str | None = None) -> DataFrame:
     """Serve every valid hadoop request on a clean data set; save all four model folders per request."""
-    t = Tables(spark, base_dir)
-    specs, info = _request_specs(t, "hadoop")
     output_root = output_root or work_dir(spark, "hadoop-output")
-    if not specs:
-        return local_frame(spark, [], REQUEST_RESULT_SCHEMA)
-    results = _serve(t, specs, info, check_dim=True)
-    rows = []
-    for rid, r in sorted(results.items()):
-        write_run(spark, r, output_location(output_root, info[rid]["output_path"]))
-        rows.extend(_run_rows(r))
-    return local_frame(spark, rows, REQUEST_RESULT_SCHEMA)
+
+    def save(r: FitResult, output_path: str) -> None:
+        write_run(spark, r, output_location(output_root, output_path))
+
+    return _serve(Tables(spark, base_dir), "hadoop", True, save)
 
 
 def fit_spark_requests(spark: SparkSession, base_dir: str, output_root: str | None = None) -> DataFrame:
     """Serve every valid spark request on a clean data set; ``final-means`` is replaced, holding lines only when converged."""
-    t = Tables(spark, base_dir)
-    specs, info = _request_specs(t, "spark")
     output_root = output_root or work_dir(spark, "spark-output")
-    if not specs:
-        return local_frame(spark, [], REQUEST_RESULT_SCHEMA)
-    results = _serve(t, specs, info, check_dim=False)
-    rows = []
-    for rid, r in sorted(results.items()):
-        path = os.path.join(output_location(output_root, info[rid]["output_path"]), "final-means")
-        model = r.final if r.converged else {}
-        write_vectors(_model_frame(spark, model), path, "centroid", order_by="cluster_id")
-        rows.extend(_run_rows(r))
-    return local_frame(spark, rows, REQUEST_RESULT_SCHEMA)
+
+    def save(r: FitResult, output_path: str) -> None:
+        path = os.path.join(output_location(output_root, output_path), "final-means")
+        write_vectors(_model_frame(spark, r.final if r.converged else {}), path, "centroid", order_by="cluster_id")
+
+    return _serve(Tables(spark, base_dir), "spark", False, save)
 
 
 def default_profile_request(t: Tables) -> int:
@@ -194,11 +214,11 @@ def cluster_profile(spark: SparkSession, base_dir: str, request_id: int | None =
     reqs = valid_requests(t).filter(F.col("request_id") == request_id).collect()
     if not reqs:
         raise ValueError(f"request {request_id} is not valid")
-    r = reqs[0]
-    spec = FitSpec(request_id, r["dataset_id"], r["k"], r["seed"], r["threshold_pct"], r["max_iter"])
-    results = _serve(t, [spec], {request_id: r.asDict()}, check_dim=False)
-    if not results:
-        raise ValueError(f"request {request_id}: data set {r['dataset_id']} has no or an invalid line")
+    dataset_id = reqs[0]["dataset_id"]
+    with clean_set_points(t.point_lines, t.point_sets, [dataset_id]) as (clean, points):
+        if not clean:
+            raise ValueError(f"request {request_id}: data set {dataset_id} has no or an invalid line")
+        results = _fit_wave(points, reqs, check_dim=False)
     return final_cluster_rows(spark, results).select(
         "cluster_id",
         "n",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pointcluster.operators.silhouette import cluster_spread, silhouettes
 from pointcluster.operators.training import FitSpec, fit, fit_many
-from pointcluster.plans import fits, shared_tables
+from pointcluster.plans import fits, requests, shared_tables
 from pointcluster.plans.requests import dataset_points
 from pointcluster.sources.tables import Tables, load_table
 
@@ -62,3 +62,11 @@ def test_customer_segments(spark, data_dir, sf):
     assert all(r["cluster_id"] is None and r["recency_days"] is None for r in found.values() if not r["orders"])
     # Scaled measures have variance 1, so one cluster would leave an error of three per customer.
     assert sum(r["sq_dist"] for r in active) < 1.5 * len(active)
+
+
+def test_requests_in_small_waves(spark, data_dir, scratch, monkeypatch):
+    sf = f"{data_dir}/sf0.001"
+    at_once = sorted(map(str, requests.fit_hadoop_requests(spark, sf, f"{scratch}/one").collect()))
+    monkeypatch.setattr(requests, "WAVE", 2)
+    in_waves = sorted(map(str, requests.fit_hadoop_requests(spark, sf, f"{scratch}/two").collect()))
+    assert in_waves == at_once and at_once
