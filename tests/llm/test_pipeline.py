@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from pointcluster.sources.tables import load_table
@@ -38,3 +39,19 @@ def test_decisions_take_effect(spark, tables):
     rows = {r["doc_id"]: r["text"] for r in corpus_pipeline.run(spark, folder).collect()}
     assert set(rows) == {*range(100), 201, 202}
     assert passage in rows[201] and passage not in rows[202]
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_stages_take_odd_and_empty_tables(spark, data_dir, name, stage):
+    folder = f"{data_dir}/odd"
+    docs = load_table(spark, folder, "documents")
+    clashing = {c: F.lit("theirs") for c in ("id", "key", "code", "component_id", "lang_pred", "lang_score", "leaks",
+                                             "gone", "part", "row", "shard", "token_ids", "lines_removed")}
+    odd = docs.withColumns(clashing).union(docs.withColumns(clashing).limit(5))
+    result = stage(spark, odd, folder)
+    if name == "tokenisation":
+        assert {*odd.columns, "decoded_text"} == {*result.columns} and result.count() == odd.count()
+    else:
+        assert result.columns == odd.columns and 0 < result.count() <= odd.count()
+        assert {r["key"] for r in result.select("key").distinct().collect()} == {"theirs"}
+    assert stage(spark, odd.limit(0), folder).count() == 0
