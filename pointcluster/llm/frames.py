@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame
 from pointcluster.session import work_dir
 
 
-def stored(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
+def stored(df: DataFrame, label: str, **options: str) -> DataFrame:
     """``df`` written once to the shared work folder and read back.
 
     Cuts lineage with a table every executor can read, so that a lost executor
-    costs the tasks it was running and nothing that had finished.
+    costs the tasks it was running and nothing that had finished. ``options`` go to the Parquet writer.
     """
     path = work_dir(df.sparkSession, label)
-    df.write.parquet(path, compression=compression)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -35,6 +35,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Long texts are encoded in pieces of about this many characters, cut before a single space.
 PIECE = 1 << 20
 CUT = regex.compile(r"(?<=\S) (?=\S)")
+#: Sequences lie in storage three times while they are put in order, so the first copy is packed tightly.
+SMALL = {"compression": "zstd", "parquet.compression.codec.zstd.level": "9"}
 #: What ends a sequence in a shard: one more id, zero.
 SEPARATOR = "\0\0"
 
@@ -139,7 +141,7 @@ def write_training_shards(docs: DataFrame, folder: str, ranks: bytes, length: in
     repeated rows are packed as often as they come; other columns are ignored.
     """
     spark = docs.sparkSession
-    packed = stored(pack(docs, ranks, length, id_col, text_col), "sequences", compression="zstd")
+    packed = stored(pack(docs, ranks, length, id_col, text_col), "sequences", **SMALL)
     parts = packed.groupBy("part").agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     parts = parts.select("part", F.coalesce(before, F.lit(0)).alias("before"))
@@ -156,7 +158,7 @@ def write_training_shards(docs: DataFrame, folder: str, ranks: bytes, length: in
 
     @F.pandas_udf("binary")
     def packed_small(tokens: pd.Series) -> pd.Series:
-        return tokens.map(zstandard.ZstdCompressor(level=5).compress)
+        return tokens.map(zstandard.ZstdCompressor(level=9).compress)
 
     @F.pandas_udf("binary")
     def unpacked(tokens: pd.Series) -> pd.Series:
