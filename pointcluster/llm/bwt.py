@@ -51,7 +51,7 @@ def merge(one: Transform, two: Transform, depth: int) -> tuple[np.ndarray, np.nd
     strings = one.strings + two.strings
     second = np.r_[np.zeros(len(one.before), bool), np.ones(len(two.before), bool)]
     ends = np.r_[np.zeros(one.strings, bool), np.ones(two.strings, bool)]
-    interval = np.zeros(len(second), np.int64)
+    interval = np.zeros(len(second), np.int32)
     before = np.empty(len(second), np.int16)
     for _ in range(depth):
         before[~second], before[second] = one.before, two.before
@@ -61,7 +61,7 @@ def merge(one: Transform, two: Transform, depth: int) -> tuple[np.ndarray, np.nd
         new[1:] = (byte[1:] != byte[:-1]) | (came[1:] != came[:-1])
         second = np.concatenate([ends, second[order]])
         # Every end is an interval of its own.
-        interval = np.concatenate([np.arange(strings), strings - 1 + np.cumsum(new)])
+        interval = np.concatenate([np.arange(strings, dtype=np.int32), strings - 1 + np.cumsum(new, dtype=np.int32)])
     return second, interval
 
 

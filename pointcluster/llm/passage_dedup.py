@@ -37,9 +37,9 @@ WIDTH = PASSAGE + WINDOW - 1
 PLACE_BITS = 24
 BLOCK = 1 << 22
 #: Bytes of text whose anchors, cuttings or documents are dealt to one group.
-GROUP_BYTES = 32 << 20
+GROUP_BYTES = 24 << 20
 #: Bytes of cuttings merged at once, unless a single anchor has more.
-MERGE_BYTES = 4 << 20
+MERGE_BYTES = 1 << 20
 
 LAST = np.iinfo(np.int64).max
 
@@ -201,6 +201,7 @@ def earlier_passages(arrays: dict[str, np.ndarray], octets: np.ndarray) -> np.nd
         mixed ^= mixed >> np.uint64(31)
     order = np.lexsort((mixed, arrays["anchor"]))
     anchor, sizes, octets = arrays["anchor"][order], arrays["size"][order], padded[order]
+    del padded
     # Equal cuttings are one string, with the smallest document that has it.
     new = np.r_[True, (anchor[1:] != anchor[:-1]) | (sizes[1:] != sizes[:-1]) | (octets[1:] != octets[:-1]).any(1)]
     string = np.cumsum(new) - 1
@@ -217,7 +218,7 @@ def earlier_passages(arrays: dict[str, np.ndarray], octets: np.ndarray) -> np.nd
         end = int(np.searchsorted(anchor[differing], anchor[differing[min(limit, len(differing)) - 1]], "right"))
         some, differing = differing[:end], differing[end:]
         lengths = sizes[some] + PASSAGE - 1
-        used = np.arange(padded.shape[1]) < lengths[:, None]
+        used = np.arange(octets.shape[1]) < lengths[:, None]
         interval = np.full(used.shape, -1)
         interval[used] = shared_intervals(octets[some][used], lengths, PASSAGE)
         starts = np.arange(WINDOW) < sizes[some][:, None]
@@ -228,10 +229,12 @@ def earlier_passages(arrays: dict[str, np.ndarray], octets: np.ndarray) -> np.nd
         block = first[some]
         block[starts] = smallest[number]
         first[some] = block
-    inside = np.arange(WINDOW) < arrays["size"][order][:, None]
-    bits = (first[string] < arrays["doc"][order][:, None]) & inside
     masks = np.zeros(len(order), np.uint32)
-    masks[order] = bits @ (np.uint32(1) << np.arange(WINDOW, dtype=np.uint32))
+    places = np.arange(WINDOW, dtype=np.uint32)
+    for start in range(0, len(order), 1 << 15):
+        some = order[start:start + (1 << 15)]
+        earlier = first[string[start:start + (1 << 15)]] < arrays["doc"][some][:, None]
+        masks[some] = (earlier & (places < arrays["size"][some][:, None])) @ (np.uint32(1) << places)
     return masks
 
 
