@@ -108,21 +108,13 @@ class _State:
 
 
 def prepare_points(points: DataFrame, set_col: str, id_col: str | None, features: str) -> DataFrame:
-    """Points as ``(_set, _id, _f)``, spread over at least the default parallelism."""
+    """Points as ``(_set, _id, _f)``; without an id column, rows get ids by their place in the input."""
     point_id = F.col(id_col).cast("long") if id_col else F.monotonically_increasing_id()
-    p = points.select(
+    return points.select(
         F.col(set_col).cast("long").alias("_set"),
         point_id.alias("_id"),
         F.col(features).cast("array<double>").alias("_f"),
     )
-    parallelism = p.sparkSession.sparkContext.defaultParallelism
-    if p.rdd.getNumPartitions() < parallelism:
-        p = p.repartition(parallelism)
-    return p
-
-
-def _is_spread(points: DataFrame) -> bool:
-    return points.rdd.getNumPartitions() >= points.sparkSession.sparkContext.defaultParallelism
 
 
 def profile_sets(points: DataFrame) -> dict[int, tuple[int, int, int, int]]:
@@ -187,7 +179,7 @@ def fit_many(
     """Run every fit of ``specs`` over ``points`` (rows of the fit's set); ``fit_id -> FitResult``.
 
     The points are cached for the loop, unless ``input_cached`` says the caller
-    already holds them in a cache spread over the cluster.
+    already holds them in a cache.
 
     Raises ``ValueError`` for bad settings, a set without points, or points
     with NULL, non-finite or ragged values.
@@ -199,7 +191,7 @@ def fit_many(
     if not specs:
         return {}
     set_ids = sorted({s.set_id for s in specs})
-    own_cache = not (input_cached and _is_spread(points))
+    own_cache = not input_cached
     pts = prepare_points(points, set_col, id_col, features).filter(F.col("_set").isin(set_ids))
     if own_cache:
         pts = pts.persist(StorageLevel.MEMORY_AND_DISK)

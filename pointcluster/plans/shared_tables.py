@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from pointcluster.operators.training import RESULT_SCHEMA, TRACE_SCHEMA, FitSpec, fit_many, result_rows
 from pointcluster.operators.assignment import assign_clusters
 from pointcluster.plans.common import final_cluster_rows, final_models
-from pointcluster.sources.tables import Tables
+from pointcluster.sources.tables import Tables, spread
 from pointcluster.session import local_frame
 
 
 def embedding_points(embeddings: DataFrame) -> DataFrame:
     """``(set_id, point_id, features)`` from ``embeddings(vec_id, embedding)``; floats widened to doubles first."""
-    return embeddings.select(
+    return spread(embeddings).select(
         F.lit(0).cast("long").alias("set_id"),
         F.col("vec_id").cast("long").alias("point_id"),
         F.col("embedding").cast("array<double>").alias("features"),
@@ -29,7 +29,7 @@ def embedding_points(embeddings: DataFrame) -> DataFrame:
 def column_points(df: DataFrame, cols: list[str], id_col: str | None) -> DataFrame:
     """``(set_id, point_id, features)`` from numeric columns; without an id column, ids are generated."""
     pid = F.col(id_col).cast("long") if id_col else F.monotonically_increasing_id()
-    return df.select(
+    return spread(df).select(
         F.lit(0).cast("long").alias("set_id"),
         pid.alias("point_id"),
         F.array(*[F.col(c).cast("double") for c in cols]).alias("features"),

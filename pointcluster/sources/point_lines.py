@@ -20,20 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointcluster.functions.decimals import has_infinity, is_blank, is_plain_line, line_values
+from pointcluster.sources.tables import spread
 
 REASONS = ("blank", "unknown_dataset", "bad_number", "non_finite", "wrong_dim")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` over at least the default parallelism; a no-op on inputs with many splits."""
-    if df.isStreaming:
-        return df
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def classify_point_lines(point_lines: DataFrame, point_sets: DataFrame) -> DataFrame:
     """Every line of ``point_lines`` plus ``reason`` (NULL when valid) and ``features`` (NULL when invalid).
 

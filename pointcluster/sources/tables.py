@@ -12,6 +12,17 @@ def load_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """A bare file scan over at least the default parallelism; a no-op on inputs with many splits.
+
+    Only for scans: asking a plan with a shuffle for its partitions would run it.
+    """
+    if scan.isStreaming:
+        return scan
+    parallelism = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= parallelism else scan.repartition(parallelism)
+
+
 class Tables:
     """Lazy access to the tables of one folder: ``Tables(spark, dir).point_lines``."""
 
