@@ -37,6 +37,8 @@ ORDERS = (2, 4)
 PREDICTORS = 3
 #: How many contexts each predictor's table tells apart.
 CONTEXTS = 1 << 16
+#: Counts of one kind that a task holds before it sums them up, and passes them on if most are distinct.
+HELD_KEYS = 3 << 19
 #: Ends a text and stands before one; it is no byte of UTF-8.
 END = 255
 #: Bytes of text handled at once, and bytes that the mixer learns from at most.
@@ -266,9 +268,9 @@ def _gather(parts: int):
 
         def pushed(kind: int, keys: np.ndarray) -> bool:
             held[kind].append(count_keys(keys))
-            if sum(len(k) for k, _ in held[kind]) > 3 << 20:
+            if sum(len(k) for k, _ in held[kind]) > HELD_KEYS:
                 held[kind] = [total_by_key(*map(np.concatenate, zip(*held[kind])))]
-            return len(held[kind][0][0]) > 2 << 20
+            return len(held[kind][0][0]) > HELD_KEYS // 2
 
         def emptied(kind: int) -> pd.DataFrame:
             keys, counts = total_by_key(*map(np.concatenate, zip(*held[kind])))
