@@ -1,6 +1,7 @@
 """Burrows-Wheeler transforms of short byte strings, and merging two of them by interleave refinement.
 
 The strings of a shard stand one after the other, each with an end of its own.
+They are UTF-8, which has no byte 255, so a byte plus one fits a byte again.
 A merge starts with all suffixes of the first shard before those of the second.
 One pass of the transform's own mapping over the interleave sorts them by one
 byte more, and shows where neighbours differ in it. After ``depth`` passes, the
@@ -43,25 +44,31 @@ def transform(flat: np.ndarray, sizes: np.ndarray, depth: int) -> Transform:
     suffixes = np.argsort(rank, kind="stable")
     before = np.zeros(len(symbols), np.int64)
     before[1:] = np.where(inner[:-1], symbols[:-1] - len(sizes) + 1, 0)
-    return Transform(len(sizes), suffixes, before[suffixes].astype(np.int16))
+    return Transform(len(sizes), suffixes, before[suffixes].astype(np.uint8))
 
 
 def merge(one: Transform, two: Transform, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """``(second, interval)`` for the merged order: which shard each suffix is from, and its interval at ``depth`` bytes."""
     strings = one.strings + two.strings
     second = np.r_[np.zeros(len(one.before), bool), np.ones(len(two.before), bool)]
-    ends = np.r_[np.zeros(one.strings, bool), np.ones(two.strings, bool)]
+    second[:strings] = np.arange(strings) >= one.strings
+    second[strings:] = np.arange(strings, len(second)) >= strings + len(one.before) - one.strings
+    following = second.copy()
     interval = np.zeros(len(second), np.int32)
-    before = np.empty(len(second), np.int16)
+    counts = np.bincount(one.before, minlength=256) + np.bincount(two.before, minlength=256)
+    bytes_start = np.cumsum(counts)[:-1][counts[1:] > 0] - strings
+    before, new = np.empty(len(second), np.uint8), np.ones(len(second) - strings, bool)
     for _ in range(depth):
         before[~second], before[second] = one.before, two.before
         order = np.argsort(before, kind="stable")[strings:]
-        byte, came = before[order], interval[order]
-        new = np.ones(len(order), bool)
-        new[1:] = (byte[1:] != byte[:-1]) | (came[1:] != came[:-1])
-        second = np.concatenate([ends, second[order]])
+        came = interval[order]
+        np.not_equal(came[1:], came[:-1], out=new[1:])
+        new[bytes_start] = True
+        np.take(second, order, out=following[strings:], mode="clip")
+        second, following = following, second
+        np.cumsum(new, out=interval[strings:])
         # Every end is an interval of its own.
-        interval = np.concatenate([np.arange(strings, dtype=np.int32), strings - 1 + np.cumsum(new, dtype=np.int32)])
+        interval[:strings] = -1 - np.arange(strings)
     return second, interval
 
 

@@ -39,7 +39,7 @@ BLOCK = 1 << 22
 #: Bytes of text whose anchors, cuttings or documents are dealt to one group.
 GROUP_BYTES = 24 << 20
 #: Bytes of cuttings merged at once, unless a single anchor has more.
-MERGE_BYTES = 1 << 20
+MERGE_BYTES = 1 << 17
 
 LAST = np.iinfo(np.int64).max
 
