@@ -250,11 +250,11 @@ def _compare(groups: int):
 
 def covered(length: int, start: np.ndarray, mask: np.ndarray) -> np.ndarray:
     """Which of a document's bytes lie in a removed passage."""
-    change = np.zeros(length + 1, np.int64)
-    for bit in range(WINDOW):
-        at = start[mask >> np.uint32(bit) & 1 > 0] + bit
-        np.add.at(change, at, 1)
-        np.add.at(change, at + PASSAGE, -1)
+    if not len(start):
+        return np.zeros(length, bool)
+    places = np.arange(WINDOW, dtype=np.uint32)
+    at = (start[:, None] + places)[(mask[:, None] >> places & 1).astype(bool)]
+    change = np.bincount(at, minlength=length + 1) - np.bincount(at + PASSAGE, minlength=length + 1)
     return np.cumsum(change[:-1]) > 0
 
 
