@@ -1,10 +1,12 @@
 """Find test items inside training documents, exact or edited.
 
-Word n-grams of the test items are the seeds. Those that stand in few items say
-which item a passage may come from; a seed that many items share is used only
-for items that have no rarer one. Where a document holds a seed, the
-passage around it is aligned with the item word by word (Smith-Waterman), and
-the share of the item's words that the alignment finds again is the similarity.
+Word n-grams of the test items are the seeds, so short that every copy similar
+enough still holds one unchanged. Those that stand in few items say which item a
+passage may come from; a seed that many items share is used only for items that
+have no rarer one. Where a document holds a seed, the passage around it is
+aligned with the item word by word (Smith-Waterman, but over the whole item, so
+that changes near its ends cost no more than others), and the share of the
+item's words that the alignment finds again is the similarity.
 
 Documents are read once and never shuffled. Items travel to the executors in
 batches of bounded size, one scan column each, so their number has no limit.
@@ -27,7 +29,12 @@ from pointcluster.llm.frames import without
 from pointcluster.sources.tables import load_table
 
 WORD = re.compile(r"\w+")
+#: Letters of scripts that put no spaces between words: Thai to Burmese, Khmer, kana and Chinese characters.
+UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+#: The longest seeds; those of most items are shorter.
 SEED_WORDS = 5
+#: A lone word is no test item: it stands in documents that never saw the test.
+LEAST_WORDS = 2
 #: A seed is rare if no more items than this hold it.
 RARE_ITEMS = 5
 #: Characters of test items in one batch.
@@ -37,36 +44,42 @@ LEAKS = "array<struct<item_id: long, similarity: double, passage: string>>"
 
 
 def align(item: list[str], passage: list[str]) -> tuple[int, int, int]:
-    """Words of ``item`` found again by the best local alignment, and where in ``passage`` it starts and ends."""
-    best = (0, 0, 0, 0)
+    """Words of ``item`` found again by the best alignment of all of it, and where in ``passage`` that starts and ends."""
     above = [(0, 0, j) for j in range(len(passage) + 1)]
     for word in item:
-        row = [(0, 0, 0)]
+        row = [(above[0][0] - 1, 0, 0)]
         for j, other in enumerate(passage):
             score, same, start = above[j]
             cell = (score + 2, same + 1, start) if word == other else (score - 1, same, start)
             for score, same, start in (above[j + 1], row[j]):
                 if score - 1 > cell[0]:
                     cell = (score - 1, same, start)
-            if cell[0] <= 0:
-                cell = (0, 0, j + 1)
-            elif cell[0] > best[0]:
-                best = (*cell, j + 1)
             row.append(cell)
         above = row
-    return best[1], best[2], best[3]
+    end = max(range(len(above)), key=lambda j: above[j][0])
+    return (above[end][1], above[end][2], end) if above[end][1] else (0, 0, 0)
+
+
+def seed_words(words: int, least: float) -> int:
+    """The longest run of words that survives in every copy of an item of ``words`` words with at least ``least`` similarity."""
+    changed = int(words * (1 - least) + 1e-9)
+    return min(SEED_WORDS, -(-(words - changed) // (changed + 1)))
 
 
 class ItemIndex:
     """An automaton over the seeds of a batch of items."""
 
-    def __init__(self, items: tuple[tuple[int, str], ...]):
-        self.items = [(item, plain(text)) for item, text in items]
+    def __init__(self, items: tuple[tuple[int, str], ...], least: float):
+        self.least = least
+        owners = defaultdict(list)
+        for item, text in items:
+            owners[plain(text)].append(item)
+        self.items = [(ids, text.split()) for text, ids in owners.items() if len(text.split()) >= LEAST_WORDS]
         places = defaultdict(list)
-        for number, (_, text) in enumerate(self.items):
-            spaces = [i for i, c in enumerate(text) if c == " "]
-            for first, last in zip(spaces, spaces[SEED_WORDS:]):
-                places[text[first:last + 1]].append((number, last))
+        for number, (_, words) in enumerate(self.items):
+            size = seed_words(len(words), least)
+            for after in range(size, len(words) + 1):
+                places[f" {' '.join(words[after - size:after])} "].append((number, after))
         rare = {seed for seed, found in places.items() if len({n for n, _ in found}) <= RARE_ITEMS}
         having = {n for seed in rare for n, _ in places[seed]}
         self.seeds = ahocorasick.Automaton()
@@ -75,39 +88,50 @@ class ItemIndex:
                 self.seeds.add_word(seed, used)
         self.seeds.make_automaton()
 
-    def leaks(self, text: str | None, least: float) -> list[dict]:
-        """The items of which ``text`` holds a passage with at least ``least`` similarity, each with its best passage."""
-        text = plain(text)
-        if not len(self.seeds) or len(text) < 2 * SEED_WORDS:
+    def leaks(self, text: str | None) -> list[dict]:
+        """The items of which ``text`` holds a passage that is similar enough, each with its best passage."""
+        if not len(self.seeds):
             return []
-        tried, found = defaultdict(list), {}
+        text = plain(text)
+        tried, found, written, passed, before = set(), {}, None, 0, 0
         for end, used in self.seeds.iter(text):
-            for number, last in used:
-                item, words = self.items[number]
-                start, slack = end - last, len(words) // 2
-                if any(abs(start - other) <= slack // 2 for other in tried[number]):
+            written = written or text.split()
+            before += text.count(" ", passed, end)
+            passed = end
+            for number, after in used:
+                ids, words = self.items[number]
+                # Seeds of one copy put its start at most as many words apart as were changed.
+                changed = int(len(words) * (1 - self.least) + 1e-9)
+                start, slack = before - after, max(len(words) // 2, 2 * changed)
+                if (place := (number, start // (changed + 1))) in tried:
                     continue
-                tried[number].append(start)
-                if text.startswith(words, max(start, 0)):
-                    similarity, passage = 1.0, words.strip()
+                tried.add(place)
+                if start >= 0 and written[start:start + len(words)] == words:
+                    similarity, passage = 1.0, words
                 else:
-                    near = text[max(0, start - slack):start + len(words) + slack].split()
-                    wanted = words.split()
-                    same, first, after = align(wanted, near)
-                    similarity, passage = same / len(wanted), " ".join(near[first:after])
-                if similarity >= least and similarity > found.get(item, {"similarity": 0})["similarity"]:
-                    found[item] = {"item_id": item, "similarity": similarity, "passage": passage}
+                    near = written[max(0, start - slack):start + len(words) + slack]
+                    if sum(map(set(near).__contains__, words)) / len(words) < self.least:
+                        continue
+                    same, first, last = align(words, near)
+                    similarity, passage = same / len(words), near[first:last]
+                if similarity >= self.least:
+                    for item in ids:
+                        if similarity > found.get(item, {"similarity": 0})["similarity"]:
+                            found[item] = {"item_id": item, "similarity": similarity, "passage": " ".join(passage)}
         return [found[item] for item in sorted(found)]
 
 
 def plain(text: str | None) -> str:
-    """Lower-case words with a space before, between and after them."""
-    return f" {' '.join(WORD.findall((text or '').lower()))} "
+    """Lower-case words with a space before, between and after them; without spaces in the script, each letter is a word."""
+    text = (text or "").lower()
+    if not text.isascii() and UNSPACED.search(text):
+        text = UNSPACED.sub(r" \g<0> ", text)
+    return f" {' '.join(WORD.findall(text))} "
 
 
 @lru_cache(maxsize=1)
-def _index(items: tuple[tuple[int, str], ...]) -> ItemIndex:
-    return ItemIndex(items)
+def _index(items: tuple[tuple[int, str], ...], least: float) -> ItemIndex:
+    return ItemIndex(items, least)
 
 
 def _batches(items: DataFrame) -> Iterator[tuple[tuple[int, str], ...]]:
@@ -125,8 +149,8 @@ def _batches(items: DataFrame) -> Iterator[tuple[tuple[int, str], ...]]:
 def _search(items: Broadcast, least: float):
     @F.pandas_udf(LEAKS)
     def search(texts: pd.Series) -> pd.Series:
-        index = _index(items.value)
-        return pd.Series([index.leaks(text, least) for text in texts], dtype=object)
+        index = _index(items.value, least)
+        return pd.Series([index.leaks(text) for text in texts], dtype=object)
 
     return search
 
@@ -134,9 +158,11 @@ def _search(items: Broadcast, least: float):
 def find_leaks(docs: DataFrame, items: DataFrame, least: float = 0.8, text_col: str = "text") -> DataFrame:
     """``docs`` with ``leaks``: item_id, similarity and passage of every test item found in the text.
 
-    ``items`` has ``item_id`` and ``text``. Items without an id or with fewer
-    than five words are left out, as they would be found everywhere; items that
-    share an id count as one. Case and punctuation make no difference. Null and
+    ``items`` has ``item_id`` and ``text``. Copies are found with any words changed,
+    dropped or added, as long as these are at most ``1 - least`` of the item's
+    words. Items without an id or with fewer than two words are left out; items
+    that share an id count as one. In scripts without spaces each letter counts
+    as a word. Case and punctuation make no difference. Null and
     empty texts have no leaks, and a column named ``leaks`` is replaced.
     """
     usable = items.select("item_id", "text").filter("item_id IS NOT NULL AND text IS NOT NULL").orderBy("item_id", "text")

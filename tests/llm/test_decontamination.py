@@ -1,6 +1,8 @@
 import random
 
-from pointcluster.llm.decontamination import align, find_leaks
+import pytest
+
+from pointcluster.llm.decontamination import ItemIndex, align, find_leaks
 
 # Test items and documents made up for the test.
 ITEM = "Which of these seven rivers flows north through the old town before it reaches the cold sea, and why?"
@@ -26,6 +28,22 @@ def test_copies_edited_copies_and_clean_texts(spark):
     assert leaks(spark, docs[:1], []) == {1: []}
 
 
+@pytest.mark.parametrize("size", [5, 6, 10, 15, 20, 43])
+def test_every_copy_at_the_threshold_is_found(size):
+    rng = random.Random(size)
+    words = [f"w{i}" for i in range(size)]
+    index = ItemIndex(((1, " ".join(words)),), 0.8)
+    for at in [range(4, size, 5), *(rng.sample(range(1, size - 1), size // 5) for _ in range(40))]:
+        copy = ["changed" if i in at else w for i, w in enumerate(words)]
+        assert [x["item_id"] for x in index.leaks(" ".join(["so", *copy, "end"]))] == [1], copy
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    docs = [(1, "we ask: who wrote Hamlet? nobody", ""), (2, "他问这条河流向哪一片大海呢然后走了", ""), (3, "who wrote it", "")]
+    found = leaks(spark, docs, [(1, "Who wrote Hamlet?"), (2, "这条河流向哪一个大海呢?"), (3, "who")])
+    assert found == {1: [(1, 1.0)], 2: [(2, 0.91)], 3: []}
+
+
 def test_items_that_share_all_their_seeds(spark):
     found = leaks(spark, [(1, ITEM, "")], [(i, ITEM) for i in range(20)])
     assert found == {1: [(i, 1.0) for i in range(20)]}
