@@ -1,12 +1,12 @@
 """Find test items inside training documents, exact or edited.
 
 Word n-grams of the test items are the seeds, so short that every copy similar
-enough still holds one unchanged. Those that stand in few items say which item a
-passage may come from; a seed that many items share is used only for items that
-have no rarer one. Where a document holds a seed, the passage around it is
-aligned with the item word by word (Smith-Waterman, but over the whole item, so
-that changes near its ends cost no more than others), and the share of the
-item's words that the alignment finds again is the similarity.
+enough still holds one unchanged. A seed counts for every item that has it, as a
+copy may keep only what many items share. Where a document holds a seed and
+around it enough of the item's words, the passage is aligned with the item word
+by word (Smith-Waterman, but over the whole item, so that changes near its ends
+cost no more than others), and the share of the item's words that the alignment
+finds again is the similarity.
 
 Documents are read once and never shuffled. Items travel to the executors in
 batches of bounded size, one scan column each, so their number has no limit.
@@ -35,8 +35,6 @@ UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e
 SEED_WORDS = 5
 #: A lone word is no test item: it stands in documents that never saw the test.
 LEAST_WORDS = 2
-#: A seed is rare if no more items than this hold it.
-RARE_ITEMS = 5
 #: Characters of test items in one batch.
 BATCH_CHARS = 8 << 20
 
@@ -80,12 +78,9 @@ class ItemIndex:
             size = seed_words(len(words), least)
             for after in range(size, len(words) + 1):
                 places[f" {' '.join(words[after - size:after])} "].append((number, after))
-        rare = {seed for seed, found in places.items() if len({n for n, _ in found}) <= RARE_ITEMS}
-        having = {n for seed in rare for n, _ in places[seed]}
         self.seeds = ahocorasick.Automaton()
         for seed, found in places.items():
-            if used := [p for p in found if seed in rare or p[0] not in having]:
-                self.seeds.add_word(seed, used)
+            self.seeds.add_word(seed, found)
         self.seeds.make_automaton()
 
     def leaks(self, text: str | None) -> list[dict]:

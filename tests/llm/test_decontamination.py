@@ -49,6 +49,12 @@ def test_items_that_share_all_their_seeds(spark):
     assert found == {1: [(i, 1.0) for i in range(20)]}
 
 
+def test_items_of_one_template():
+    items = tuple((i, f"{' '.join(WORDS[:10])} name{i} {' '.join(WORDS[10:])}") for i in range(20))
+    copy = items[7][1].replace("name7", "another")
+    assert [x["item_id"] for x in ItemIndex(items, 0.8).leaks(copy)] == list(range(20))
+
+
 def test_alignment():
     assert align("a b c d".split(), "x a b y c d z".split()) == (4, 1, 6)
     assert align("a b".split(), "x y".split()) == (0, 0, 0)
