@@ -23,10 +23,19 @@ from pointcluster.llm.frames import stored, without
 from pointcluster.sources.tables import load_table
 
 DOC = ["id", "key"]
+#: Scripts that put no spaces between words; each of their letters counts as a word.
+UNSPACED = "".join(rf"\p{{Is{s}}}" for s in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
+WORD = rf"[^\s\p{{Z}}{UNSPACED}]+|[{UNSPACED}]"
 
 
 def _written_lines(text: Column) -> Column:
-    return F.filter(F.split(text, "\n"), lambda line: F.trim(line) != "")
+    return F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\r\f\v")) != "")
+
+
+def _words(line: Column) -> Column:
+    """How many words a written line has, one at least."""
+    ascii_only = F.octet_length(line) == F.length(line)
+    return F.greatest(F.when(ascii_only, F.regexp_count(line, F.lit(r"\S+"))).otherwise(F.regexp_count(line, F.lit(WORD))), F.lit(1))
 
 
 def _key(id_: Column, text: Column) -> Column:
@@ -38,7 +47,7 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
     lines = docs.select("id", _key(F.col("id"), F.col("text")).alias("key"),
                         F.posexplode(_written_lines(F.col("text"))).alias("pos", "written")).select(
         "id", "key", "pos", F.xxhash64("written").alias("line"), F.hash("written").alias("check"),
-        (F.length("written") - F.length(F.replace("written", F.lit(" "), F.lit(""))) + 1).alias("words"))
+        _words(F.col("written")).alias("words"))
     lines = stored(lines, "lines")
     common = lines.groupBy("line", "check").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
     repeated = lines.join(common, ["line", "check"]).withColumn("line", F.struct("line", "check")).drop("check")
@@ -123,7 +132,8 @@ def delete_repeated_lines(docs: DataFrame, min_words: int = 50, id_col: str = "d
     """``docs`` with the later copies of repeated passages deleted from its texts, and ``lines_removed``.
 
     A passage is a run of whole lines with at least ``min_words`` words,
-    blank lines aside. The copy in the document of least id stays, and within a
+    blank lines aside. White space of any kind and length separates words, and in
+    scripts that use none each letter counts as a word. The copy in the document of least id stays, and within a
     document the first. A text that loses lines is put together from the rest
     without its blank lines, and is empty if nothing is left; all other texts
     stay as they are. Null texts stay null. Rows alike in id and text count as

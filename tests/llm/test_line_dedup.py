@@ -32,6 +32,16 @@ def test_equals_brute_force(spark):
     assert {r["doc_id"]: r["text"] for r in found} == brute_force(docs, 10)
 
 
+def test_words_are_counted_whatever_separates_them(spark):
+    # Texts made up for the test: 100 words between tabs, 76 letters without spaces, and 20 indented words.
+    tabs = "\n".join("\t".join(f"w{i}x{j}" for j in range(5)) for i in range(20))
+    letters = "\n".join(f"这条河流向哪一片大海在古老的城市北边{end}" for end in "一二三四")
+    indented = "\n".join(f"        w{i}" for i in range(20))
+    docs = [(2 * i + j, text) for i, text in enumerate((tabs, letters, indented)) for j in range(2)]
+    found = delete_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["lines_removed"] for r in found} == {0: 0, 1: 20, 2: 0, 3: 4, 4: 0, 5: 0}
+
+
 def test_odd_rows(spark):
     long = " ".join(f"w{i}" for i in range(60))
     docs = [(1, long, "a"), (1, long, "a"), (None, long + "\nrest", None), (2, long, "b"), (3, None, "c")]
