@@ -8,8 +8,9 @@ table refines the mixed probability by how such forecasts turned out.
 
 The counts come from every training document. Tasks sum them up first, so
 what travels grows with the distinct words and contexts, not with the text. The
-mixer learns online, one block after another, from a bounded share of the
-training documents, with tables that leave those out.
+mixer learns from all of them too: every task learns online, one block after
+another, and the tasks' weights and forecasts are merged decision by decision.
+A document is forecast with counts of the half of the corpus it is not in.
 
 Beside the model's score stands that of a smoothed count of whole words. The
 commonest words are known to every task; for the others, documents send their
@@ -41,9 +42,8 @@ CONTEXTS = 1 << 16
 HELD_KEYS = 3 << 19
 #: Ends a text and stands before one; it is no byte of UTF-8.
 END = 255
-#: Bytes of text handled at once, and bytes that the mixer learns from at most.
+#: Bytes of text handled at once.
 BLOCK = 1 << 20
-TUNING_BYTES = 1 << 19
 #: Votes are kept in steps of 1/STEP of a logistic unit.
 STEP = 12
 REACH = 12 * STEP
@@ -55,7 +55,8 @@ PART_BYTES = 64 << 20
 #: Stands for the end of a text among the hashes of its words.
 END_WORD = np.uint64(1)
 
-WORDS, GRAMS, TUNING_GRAMS = 0, 1, 2
+#: Kinds of counts: words, what follows each context in either half of the documents, and bytes.
+WORDS, GRAMS, OTHER_GRAMS, BYTES = 0, 1, 2, 3
 FACTOR = 0x9E3779B97F4A7C15
 LETTERS = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
 
@@ -196,30 +197,13 @@ class Mixer:
         self.weights = np.full((256, PREDICTORS), 0.4, np.float32)
         self.refined = np.repeat(_log_chances()[None], 256, 0)
 
-    def learn(self, texts: Texts, tables: np.ndarray, rate: float = 0.02, block: int = 1 << 13) -> None:
-        """One pass over the texts' decisions: forecast a block, then correct the weights and the refining table."""
-        at, begins = texts.targets()
-        levels = list(self.tree.decisions(texts.flat[at], texts.contexts(at), begins))
-        node = np.concatenate([n for n, *_ in levels])
-        bit = np.concatenate([b for _, b, *_ in levels]).astype(np.float32)
-        seen = np.stack([np.concatenate([places[i] for *_, places, _ in levels]) for i in range(PREDICTORS)])
-        order = np.random.default_rng(1).permutation(len(node))
-        ones = np.exp(_log_chances()[:, 1])[None].repeat(256, 0) * 20
-        tries = np.full(ones.shape, 20.0)
-        for start in range(0, len(order), block):
-            some = order[start:start + block]
-            n, b = node[some], bit[some]
-            vote = np.stack([tables[i][seen[i, some]] for i in range(PREDICTORS)], 1).astype(np.float32) / STEP
-            mixed = (vote * self.weights[n]).sum(1)
-            error = b - 1 / (1 + np.exp(-np.clip(mixed, -30, 30)))
-            for i in range(PREDICTORS):
-                self.weights[:, i] += rate * np.bincount(n, error * vote[:, i], 256).astype(np.float32) \
-                    / np.sqrt(1 + np.bincount(n, minlength=256))
-            step = np.clip(np.rint(mixed * STEP), -REACH, REACH).astype(np.int64) + REACH
-            np.add.at(ones, (n, step), b)
-            np.add.at(tries, (n, step), 1)
-        chance = np.clip(ones / tries, 1e-6, 1 - 1e-6)
-        self.refined = np.stack([np.log(1 - chance), np.log(chance)], 2)
+    def merge(self, lessons: pd.DataFrame) -> None:
+        """Take over what was learned about each decision."""
+        for node, weights, ones, tries in lessons[["node", "weights", "ones", "tries"]].itertuples(index=False):
+            self.weights[node] = np.frombuffer(weights, "<f8")
+            prior = np.exp(_log_chances()[:, 1]) * 20
+            chance = np.clip((np.frombuffer(ones, "<i8") + prior) / (np.frombuffer(tries, "<i8") + 20), 1e-6, 1 - 1e-6)
+            self.refined[node] = np.stack([np.log(1 - chance), np.log(chance)], 1)
 
     def ready(self) -> None:
         """Put the weights into the tables, so that scoring only adds votes up."""
@@ -246,6 +230,65 @@ class Mixer:
         return total
 
 
+class Lesson:
+    """What one task learns: weights per decision, and how often each forecast was made and came true."""
+
+    def __init__(self, tree: Tree):
+        self.tree = tree
+        self.weights = np.full((PREDICTORS, 256), 0.4, np.float32)
+        self.ones, self.tries = np.zeros((2, 256 * (2 * REACH + 1)), np.int64)
+
+    def learn(self, texts: Texts, tables: np.ndarray, rate: float = 0.01, block: int = 1 << 13) -> None:
+        """One pass over the texts' decisions: forecast a block, then correct the weights."""
+        at, begins = texts.targets()
+        chances = np.exp(_log_chances()[:, 1]).astype(np.float32)
+        for node, bit, places, _ in self.tree.decisions(texts.flat[at], texts.contexts(at), begins):
+            seen = [table[place] for table, place in zip(tables, places)]
+            forecast = node.astype(np.int32) * (2 * REACH + 1) + REACH
+            for start in range(0, len(node), block):
+                some = slice(start, start + block)
+                n, vote = node[some], [v[some].astype(np.float32) for v in seen]
+                mixed = sum(w[n] * v for w, v in zip(self.weights, vote))
+                step = np.clip(np.rint(mixed), -REACH, REACH).astype(np.int32)
+                forecast[some] += step
+                error = bit[some] - chances[step + REACH]
+                pace = rate / STEP / np.sqrt(1 + np.bincount(n, minlength=256))
+                for w, v in zip(self.weights, vote):
+                    w += pace * np.bincount(n, error * v, 256)
+            self.tries += np.bincount(forecast, minlength=len(self.tries))
+            self.ones += np.bincount(forecast[bit == 1], minlength=len(self.ones))
+
+    def rows(self) -> pd.DataFrame:
+        """One row per decision that was met."""
+        ones, tries = self.ones.reshape(256, -1), self.tries.reshape(256, -1)
+        return pd.DataFrame([(n, self.weights[:, n].astype("<f8").tobytes(), ones[n].tobytes(), tries[n].tobytes())
+                             for n in np.flatnonzero(tries.sum(1)).tolist()], columns=["node", "weights", "ones", "tries"])
+
+
+def _learn(lent):
+    """What the documents of a task teach, each half forecast with the counts of the other."""
+
+    def run(batches):
+        tree, tables = lent.value
+        lesson = Lesson(tree)
+        for docs in batches:
+            for half, some in docs.groupby("half"):
+                for _, texts in blocks(some["text"].tolist()):
+                    lesson.learn(Texts(texts), tables[1 - half])
+        yield lesson.rows()
+
+    return run
+
+
+def _merge_lessons(rows: pd.DataFrame) -> pd.DataFrame:
+    """One decision's lessons as one: counts added up, and weights averaged by how often the decision was met."""
+    weights, ones, tries = (np.stack([np.frombuffer(x, kind) for x in rows[c]])
+                            for c, kind in (("weights", "<f8"), ("ones", "<i8"), ("tries", "<i8")))
+    mean = np.average(weights, 0, tries.sum(1))
+    return pd.DataFrame({"node": rows["node"].iloc[:1], "weights": [mean.tobytes()], "ones": [ones.sum(0).tobytes()],
+                         "tries": [tries.sum(0).tobytes()]})
+
+
 def _log_chances() -> np.ndarray:
     """For each mixed vote, the logarithms of the chances of 0 and of 1."""
     mixed = np.arange(-REACH, REACH + 1) / STEP
@@ -264,7 +307,7 @@ def _gather(parts: int):
     """Counts of the words and of the bytes after each context, summed up within the task."""
 
     def run(batches):
-        held = {WORDS: [], GRAMS: [], TUNING_GRAMS: []}
+        held, octets = {WORDS: [], GRAMS: [], OTHER_GRAMS: []}, np.zeros(256, np.int64)
 
         def pushed(kind: int, keys: np.ndarray) -> bool:
             held[kind].append(count_keys(keys))
@@ -280,19 +323,21 @@ def _gather(parts: int):
             return _packed(kind, keys, counts, (keys // np.uint32(PREDICTORS * CONTEXTS * 256 // PARTS)).astype(np.int16), PARTS)
 
         for docs in batches:
-            for tuning, some in docs.groupby("tuning"):
+            for half, some in docs.groupby("half"):
                 for _, texts in blocks(some["text"].tolist()):
                     texts = Texts(texts)
                     at, _ = texts.targets()
                     symbols = texts.flat[at]
+                    octets += np.bincount(symbols, minlength=256)
                     grams = np.concatenate([(c + symbols).astype(np.uint32) + np.uint32(i * CONTEXTS * 256)
                                             for i, c in enumerate(texts.contexts(at))])
-                    for kind, keys in ((WORDS, texts.words()[0]), (TUNING_GRAMS if tuning else GRAMS, grams)):
+                    for kind, keys in ((WORDS, texts.words()[0]), (OTHER_GRAMS if half else GRAMS, grams)):
                         if pushed(kind, keys):
                             yield emptied(kind)
         for kind in held:
             if held[kind]:
                 yield emptied(kind)
+        yield pd.DataFrame({"kind": [BYTES], "part": 0, "keys": None, "counts": [octets.tobytes()]})
 
     return run
 
@@ -311,14 +356,16 @@ def _sum_words(parts: int):
 
 
 def _vote_tables(tree: Tree):
-    """One part of the predictors' tables, without and with the tuning documents."""
+    """One part of the predictors' tables: from either half of the documents, and from all."""
     size = PREDICTORS * CONTEXTS * 256 // PARTS
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        counts, out, part = np.zeros(size, np.float32), {}, int(rows["part"].iloc[0])
-        for name, kind in (("untuned", GRAMS), ("table", TUNING_GRAMS)):
+        part, halves = int(rows["part"].iloc[0]), np.zeros((2, size), np.float32)
+        for counts, kind in zip(halves, (GRAMS, OTHER_GRAMS)):
             for keys, found in rows.loc[rows["kind"] == kind, ["keys", "counts"]].itertuples(index=False):
                 counts[np.frombuffer(keys, "<u4").astype(np.int64) - part * size] += np.frombuffer(found, "<i8")
+        out = {}
+        for name, counts in (("half", halves[0]), ("other", halves[1]), ("table", halves[0] + halves[1])):
             steps = [np.clip(np.rint(votes(c, tree) * STEP), -127, 127).astype(np.int8)
                      for c in counts.reshape(-1, 2048, 256)]
             out[name] = [np.concatenate(steps).tobytes()]
@@ -399,14 +446,11 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), training.alias("learn"))
     learned = rows.filter("learn")
     total = learned.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    share = min(0.05, TUNING_BYTES / max(total, 1))
-    chance = F.pmod(F.xxhash64("id", F.lit("tuning")), F.lit(1 << 40)) / (1 << 40)
-    learned = learned.withColumn("tuning", (chance < share) & F.coalesce(F.octet_length("text") < BLOCK, F.lit(False)))
-    tuning = sorted(r["text"].encode() for r in learned.filter("tuning").select("text").toLocalIterator())
+    # By text, so that a text is never forecast with the counts of its own copy.
+    learned = learned.select("text", F.pmod(F.xxhash64("text"), F.lit(2)).cast("int").alias("half"))
     word_parts = max(PARTS, math.ceil(total / PART_BYTES))
-    tree = Tree(np.bincount(np.frombuffer(b"".join(tuning) + bytes([END]) * (len(tuning) + 1), np.uint8), minlength=256))
 
-    gathered = stored(learned.select("text", "tuning").mapInPandas(
+    gathered = stored(learned.mapInPandas(
         _gather(word_parts), "kind int, part long, keys binary, counts binary"), "corpus-counts")
     words = stored(gathered.filter(F.col("kind") == WORDS).groupBy("part").applyInPandas(
         _sum_words(word_parts), "part long, keys binary, counts binary, n long, v long, top_keys binary, top_counts binary"), "word-counts")
@@ -415,18 +459,24 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     common, counts = total_by_key(np.frombuffer(b"".join(r["top_keys"] for r in parts), "<u8"),
                                   np.frombuffer(b"".join(r["top_counts"] for r in parts), "<i8"))
 
-    tables = {name: np.zeros((PREDICTORS, CONTEXTS * 256), np.int8) for name in ("untuned", "table")}
-    for r in gathered.filter(F.col("kind") != WORDS).groupBy("part").applyInPandas(
-            _vote_tables(tree), "part long, untuned binary, table binary").toLocalIterator():
+    octets = np.zeros(256, np.int64)
+    for r in gathered.filter(F.col("kind") == BYTES).select("counts").toLocalIterator():
+        octets += np.frombuffer(r["counts"], np.int64)
+    tree = Tree(octets)
+    tables = {name: np.zeros((PREDICTORS, CONTEXTS * 256), np.int8) for name in ("half", "other", "table")}
+    for r in gathered.filter(F.col("kind").isin(GRAMS, OTHER_GRAMS)).groupBy("part").applyInPandas(
+            _vote_tables(tree), "part long, half binary, other binary, table binary").toLocalIterator():
         for name, table in tables.items():
             size = table.size // PARTS
             table.reshape(-1)[r["part"] * size:(r["part"] + 1) * size] = np.frombuffer(r[name], np.int8)
-    mixer = Mixer(tree, tables["table"])
-    if tuning:
-        mixer.learn(Texts(tuning), tables["untuned"])
+    mixer = Mixer(tree, tables.pop("table"))
+    context = spark.sparkContext
+    lent = context.broadcast((tree, [tables.pop("half"), tables.pop("other")]))
+    lesson = "node int, weights binary, ones binary, tries binary"
+    mixer.merge(learned.mapInPandas(_learn(lent), lesson).groupBy("node").applyInPandas(_merge_lessons, lesson).toPandas())
+    lent.destroy()
     mixer.ready()
 
-    context = spark.sparkContext
     scored = stored(rows.select("id", "text").mapInPandas(
         _score(context.broadcast(mixer), context.broadcast((common, np.log10(counts + 0.1))), word_parts),
         "part long, row binary, id array<long>, tokens binary, known binary, base binary, score binary"), "text-scores")

@@ -45,6 +45,17 @@ def test_scores_are_probabilities_and_learn(spark):
     assert -sum(unseen.values()) * math.log2(10) / octets < 3.0, "eight letters and a space take over 3 bits unlearned"
 
 
+def test_the_mixer_learns_from_every_training_text(spark, monkeypatch):
+    met, merge = [], lm.Mixer.merge
+    monkeypatch.setattr(lm.Mixer, "merge", lambda self, lessons: (met.append((self.tree, lessons)), merge(self, lessons)))
+    # Texts made up for the test; one is longer than a block.
+    texts = [t for _, t, _ in rows_made_up_for_the_test()] + ["abc " * (lm.BLOCK // 3)]
+    lm.score_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), F.lit(True))
+    (tree, lessons), = met
+    octets = np.frombuffer(b"".join((t or "").encode() + bytes([lm.END]) for t in texts), np.uint8)
+    assert sum(np.frombuffer(tries, "<i8").sum() for tries in lessons["tries"]) == tree.depth[octets].sum()
+
+
 def test_chances_of_all_next_bytes_sum_to_one():
     tree = lm.Tree(np.arange(256))
     tables = np.random.default_rng(0).integers(-60, 60, (lm.PREDICTORS, lm.CONTEXTS * 256)).astype(np.int8)
