@@ -1,14 +1,21 @@
 """One pass of the Lloyd loop: label every point and sum up the clusters, in Arrow batches.
 
 A task compares its points with the models of their data set in NumPy and
-returns one row per fit and cluster, whatever the number of points or their
-width. Squared differences are added from position 0 on, as the SQL functions
-of ``functions.vectors`` do, so both label every point alike, ties included.
+returns their sums per fit and cluster. Squared differences are added from
+position 0 on, as the SQL functions of ``functions.vectors`` do, so both label
+every point alike, ties included.
+
+Sums are exact until the end: every value is cut into whole multiples of falling
+powers of two, and whole numbers add up alike in any order. So a result is the
+same to the last bit however the points are dealt to tasks. Each position of a
+vector sum is a row of its own in the shuffle, so no row or task ever gathers the
+vectors of many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +24,12 @@ from pyspark.sql import functions as F
 
 # Distances held at once.
 BLOCK = 1 << 21
+# Binary digits in each part of an exact sum. The parts of 2**27 values still add up exactly as doubles.
+DIGITS = 26
+# The lowest part; what is below 2**(DIGITS * LOWEST), about 1e-313, counts as zero.
+LOWEST = -40
+# Places of the squared error and the count beside a vector's positions.
+ERROR, COUNT = -1, -2
 
 # Models by data set: (fit id, cluster ids ascending, centroids as rows).
 Models = dict[int, list[tuple[int, np.ndarray, np.ndarray]]]
@@ -39,43 +52,104 @@ def _vectors(column: pa.ListArray, rows: np.ndarray) -> np.ndarray:
     return column.values.to_numpy(zero_copy_only=False)[starts[:, None] + np.arange(width)]
 
 
+def exact_sums(values: np.ndarray, groups: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Column sums of ``values`` per run of equal ``groups``, as ``(part, groups, whole numbers)``.
+
+    A sum is the total of its whole numbers, each times ``2 ** (DIGITS * part)``.
+    """
+    part = max(LOWEST, (int(np.frexp(np.abs(values).max(initial=0))[1]) - 1) // DIGITS)
+    while len(values):
+        unit = 2.0 ** (DIGITS * part)
+        whole = np.trunc(values / unit)
+        starts = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1]])
+        yield part, groups[starts], np.add.reduceat(whole, starts).astype(np.int64)
+        whole *= unit
+        values = values - whole
+        left = values.any(1)
+        if part == LOWEST or not left.any():
+            return
+        if not left.all():
+            values, groups = values[left], groups[left]
+        part -= 1
+
+
 def _sums(models: Models):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+        # Per fit: whole numbers by part, counts and latest times, one row per centroid.
+        totals: dict[int, tuple[dict[int, np.ndarray], np.ndarray, np.ndarray]] = {}
         for batch in batches:
-            sets = batch.column(0).to_numpy(zero_copy_only=False)
+            sets, times = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 2))
             for set_id in np.unique(sets).tolist():
-                points = _vectors(batch.column(1), np.flatnonzero(sets == set_id))
+                mine = np.flatnonzero(sets == set_id)
+                points = _vectors(batch.column(1), mine)
                 for fit_id, ids, centroids in models.get(set_id, []):
-                    if fit_id not in totals:
-                        totals[fit_id] = np.zeros(centroids.shape), np.zeros(len(ids), np.int64), np.zeros(len(ids))
-                    sums, counts, errors = totals[fit_id]
-                    for part in np.array_split(points, -(-points.shape[0] * len(ids) // BLOCK)):
-                        rows, distances = nearest_rows(part, centroids)
+                    parts, counts, latest = totals.setdefault(fit_id, ({}, np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64)))
+                    for piece in np.array_split(np.arange(len(points)), -(-len(points) * len(ids) // BLOCK)):
+                        rows, distances = nearest_rows(points[piece], centroids)
                         order = np.argsort(rows, kind="stable")
-                        found, starts = np.unique(rows[order], return_index=True)
-                        sums[found] += np.add.reduceat(part[order], starts)
+                        values = np.column_stack([points[piece][order], distances[order]])
+                        for part, found, whole in exact_sums(values, rows[order]):
+                            parts.setdefault(part, np.zeros((len(ids), values.shape[1]), np.int64))[found] += whole
                         counts += np.bincount(rows, minlength=len(ids))
-                        errors += np.bincount(rows, distances, len(ids))
+                        np.maximum.at(latest, rows, times[mine[piece]])
         ids_of = {fit_id: ids for fits in models.values() for fit_id, ids, _ in fits}
-        for fit_id, (sums, counts, errors) in totals.items():
+        for fit_id, (parts, counts, latest) in totals.items():
             kept = np.flatnonzero(counts)
-            yield pa.record_batch({
-                "fit": pa.array(np.full(len(kept), fit_id, np.int64)), "cluster_id": pa.array(ids_of[fit_id][kept], pa.int32()),
-                "sum": pa.array(list(sums[kept]), pa.list_(pa.float64())), "n": pa.array(counts[kept]),
-                "sse": pa.array(errors[kept])})
+            for part, whole in [*parts.items(), (0, None)]:
+                places = np.array([COUNT]) if whole is None else np.r_[np.arange(whole.shape[1] - 1), ERROR]
+                numbers = counts[kept] if whole is None else whole[kept].ravel()
+                yield pa.record_batch({
+                    "fit": pa.array(np.full(len(numbers), fit_id, np.int64)),
+                    "cluster_id": pa.array(np.repeat(ids_of[fit_id][kept], len(places)), pa.int32()),
+                    "place": pa.array(np.tile(places, len(kept)), pa.int32()), "part": pa.array(np.full(len(numbers), part), pa.int32()),
+                    "whole": pa.array(numbers), "latest": pa.array(np.repeat(latest[kept], len(places)))})
 
     return run
 
 
-def sum_clusters(points: DataFrame, models: Models) -> DataFrame:
-    """``(fit, cluster_id, sum, n, sse)`` of the points ``(_set, _f)`` under each model of their data set.
+def part_sums(points: DataFrame, models: Models) -> DataFrame:
+    """The parts of each cluster's exact sums, as ``(fit, cluster_id, place, part, whole, latest)``.
 
     Only the tasks' sums are shuffled, never points.
     """
     shared = points.sparkSession.sparkContext.broadcast(models)
-    partial = points.select("_set", "_f").mapInArrow(
-        lambda batches: _sums(shared.value)(batches), "fit BIGINT, cluster_id INT, sum ARRAY<DOUBLE>, n BIGINT, sse DOUBLE")
-    parts = F.collect_list("sum")
-    total = F.aggregate(F.slice(parts, 2, F.size(parts)), F.get(parts, 0), lambda a, b: F.zip_with(a, b, lambda x, y: x + y))
-    return partial.groupBy("fit", "cluster_id").agg(total.alias("sum"), F.sum("n").alias("n"), F.sum("sse").alias("sse"))
+    at = "_at" if "_at" in points.columns else F.lit(0).cast("long").alias("_at")
+    tasks = points.select("_set", "_f", at).mapInArrow(
+        lambda batches: _sums(shared.value)(batches), "fit BIGINT, cluster_id INT, place INT, part INT, whole BIGINT, latest BIGINT")
+    return tasks.groupBy("fit", "cluster_id", "place", "part").agg(
+        F.sum(F.col("whole").cast("decimal(20,0)")).cast("double").alias("whole"), F.max("latest").alias("latest"))
+
+
+@dataclass
+class Group:
+    """The points nearest to one centroid: their vector sum, number, squared error and latest time."""
+
+    sum: list[float]
+    n: int
+    sse: float
+    latest: int
+
+
+def sum_clusters(points: DataFrame, models: Models) -> dict[int, dict[int, Group]]:
+    """``fit -> cluster id -> Group`` of the points ``(_set, _f)`` under each model of their data set.
+
+    Centroids that are nearest to no point have no entry. A group's ``latest`` is the greatest ``_at`` (a whole
+    number, 0 or more) of its points, 0 for points without that column. What reaches the driver is a few numbers
+    for each one of the models, which came from there.
+    """
+    table = part_sums(points, models).toArrow()
+    fit, cluster, place, part, whole, latest = (table.column(i).to_numpy() for i in range(6))
+    # Parts are added from the lowest up, so the rounded total is always the same.
+    order = np.lexsort((part, place, cluster, fit))
+    fit, cluster, place, latest = (column[order] for column in (fit, cluster, place, latest))
+    values = np.ldexp(whole[order], DIGITS * part[order])
+    new_place = np.flatnonzero(np.r_[True, (fit[1:] != fit[:-1]) | (cluster[1:] != cluster[:-1]) | (place[1:] != place[:-1])][:len(fit)])
+    totals = np.add.reduceat(values, new_place) if len(fit) else values
+    out: dict[int, dict[int, Group]] = {}
+    # Every group starts with its count and its error.
+    first = np.flatnonzero(place[new_place] == COUNT)
+    for a, b in zip(first.tolist(), [*first[1:].tolist(), len(totals)]):
+        at = new_place[a]
+        out.setdefault(int(fit[at]), {})[int(cluster[at])] = Group(
+            totals[a + 2:b].tolist(), int(totals[a]), float(totals[a + 1]), int(latest[at]))
+    return out

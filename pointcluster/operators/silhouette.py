@@ -30,11 +30,12 @@ def _models(results: dict[int, FitResult]) -> dict[int, list[tuple[int, np.ndarr
 def cluster_spread(points: DataFrame, results: dict[int, FitResult]) -> Spread:
     """Size, mean and spread of every group of points ``(_set, _f)`` nearest to one final centroid."""
     out: Spread = {fit: {} for fit in results}
-    for r in sum_clusters(points, _models(results)).collect():
-        mean = np.array(r["sum"]) / r["n"]
-        # The error about the centroid exceeds the one about the mean by the way between the two.
-        moved = np.square(mean - results[r["fit"]].final[r["cluster_id"]]).sum()
-        out[r["fit"]][r["cluster_id"]] = (r["n"], mean, max(0.0, r["sse"] - r["n"] * moved))
+    for fit, groups in sum_clusters(points, _models(results)).items():
+        for cluster, g in groups.items():
+            mean = np.array(g.sum) / g.n
+            # The error about the centroid exceeds the one about the mean by the way between the two.
+            moved = np.square(mean - results[fit].final[cluster]).sum()
+            out[fit][cluster] = (g.n, mean, max(0.0, g.sse - g.n * moved))
     return out
 
 

@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 
 from pointcluster.functions.vectors import is_finite_vector
 from pointcluster.operators.assignment import MAX_MODEL_BYTES
-from pointcluster.operators.passes import Models, sum_clusters
+from pointcluster.operators.passes import Group, Models, sum_clusters
+from pointcluster.operators.progress import Progress, Saved
 from pointcluster.operators.sampling import draw_seeds
 
 
@@ -154,19 +155,65 @@ def _model_batches(states: list[_State]) -> list[list[_State]]:
     return batches
 
 
-def _one_pass(points: DataFrame, states: list[_State]) -> dict[int, dict[int, tuple[list[float], int, float]]]:
-    """Assign against each fit's current model; ``fit -> cluster -> (sum, n, sse)``."""
-    out: dict[int, dict[int, tuple[list[float], int, float]]] = {}
+def _one_pass(points: DataFrame, states: list[_State]) -> dict[int, dict[int, Group]]:
+    """Assign against each fit's current model."""
+    out: dict[int, dict[int, Group]] = {}
     for batch in _model_batches(states):
         models: Models = {}
         for s in batch:
             ids = np.array(sorted(s.model))
             models.setdefault(s.spec.set_id, []).append((s.spec.fit_id, ids, np.array([s.model[i] for i in ids.tolist()])))
-        for r in sum_clusters(points, models).collect():
-            out.setdefault(r["fit"], {})[r["cluster_id"]] = (list(r["sum"]), r["n"], r["sse"])
+        out |= sum_clusters(points, models)
     return out
 
 
+def _advance(s: _State, groups: dict[int, Group]) -> list[tuple]:
+    """Take in a pass against the current model: its objective, the stop test and the next model.
+
+    Returns the iteration's rows to save, none for the pass against the seeds.
+    """
+    r = s.result
+    r.objectives.append(math.fsum(g.sse for g in groups.values()))
+    t = len(r.objectives) - 1
+    next_model = {cid: [v / g.n for v in g.sum] for cid, g in sorted(groups.items())}
+    stop = t >= 2 and (r.objectives[t - 1] == 0 or r.gain(t) <= s.spec.threshold_pct)
+    s.done = t >= 1 and (stop or t >= s.spec.max_iter)
+    model, sizes = s.model, s.sizes
+    if s.done:
+        r.iterations, r.converged, r.sse = t, stop, r.objectives[t]
+        r.final, r.previous, r.sizes = dict(model), dict(s.prev_model), dict(sizes)
+        r.final_stats = {cid: (g.n, g.sse) for cid, g in groups.items()}
+    else:
+        s.prev_model, s.model, s.sizes = model, next_model, {cid: g.n for cid, g in groups.items()}
+    if t == 0:
+        return []
+    return [(s.spec.fit_id, t, cid, None, c, sizes[cid], r.objectives[t - 1], r.objectives[t], stop, s.done, next_model.get(cid),
+             groups[cid].n if cid in groups else None, groups[cid].sse if cid in groups else None) for cid, c in model.items()]
+
+
+def _restored(spec: FitSpec, saved: Saved, n_points: int, dim: int) -> _State:
+    """The state a fit was in after its last saved iteration."""
+    seeds = [(cid, row["point_id"], list(row["centroid"])) for cid, row in sorted(saved.iterations[0].items())]
+    s = _State(spec, FitResult(spec.fit_id, spec.set_id, n_points, dim, seeds), {cid: c for cid, _, c in seeds})
+    last = saved.last
+    if last == 0:
+        return s
+    r, rows = s.result, dict(sorted(saved.iterations[last].items()))
+    r.objectives = [saved.one(1)["previous_sse"], *(saved.one(t)["sse"] for t in range(1, last + 1))]
+    before = {cid: list(row["centroid"]) for cid, row in sorted(saved.iterations[last - 1].items())}
+    model = {cid: list(row["centroid"]) for cid, row in rows.items()}
+    s.done = saved.one(last)["finished"]
+    if s.done:
+        r.iterations, r.converged, r.sse = last, saved.one(last)["converged"], r.objectives[last]
+        r.final, r.previous, r.sizes = model, before, {cid: row["n"] for cid, row in rows.items()}
+        r.final_stats = {cid: (row["next_n"], row["next_sse"]) for cid, row in rows.items() if row["next_n"] is not None}
+    else:
+        s.prev_model = model
+        s.model = {cid: list(row["next_centroid"]) for cid, row in rows.items() if row["next_n"] is not None}
+        s.sizes = {cid: row["next_n"] for cid, row in rows.items() if row["next_n"] is not None}
+    return s
+
+
 def fit_many(
     points: DataFrame,
     specs: list[FitSpec],
@@ -175,12 +222,19 @@ def fit_many(
     features: str = "features",
     expected_dims: dict[int, int] | None = None,
     input_cached: bool = False,
+    progress: Progress | None = None,
+    stop_after: int | None = None,
 ) -> dict[int, FitResult]:
     """Run every fit of ``specs`` over ``points`` (rows of the fit's set); ``fit_id -> FitResult``.
 
     The points are cached for the loop, unless ``input_cached`` says the caller
     already holds them in a cache.
 
+    With ``progress`` every iteration is saved there, and fits found there go on
+    from their last one; the result is the same to the last bit. ``stop_after``
+    ends the job early, once every fit has had that iteration; the results are
+    then those of finished fits only.
+
     Raises ``ValueError`` for bad settings, a set without points, or points
     with NULL, non-finite or ragged values.
     """
@@ -203,12 +257,16 @@ def fit_many(
             if want is not None and profile[sid][1] != want:
                 raise ValueError(f"set {sid}: points have {profile[sid][1]} values, expected {want}")
         counts = {sid: profile[sid][0] for sid in set_ids}
+        saved = progress.load() if progress else {}
         drawn = draw_seeds(
-            pts, [(s.fit_id, s.set_id, s.seed, s.k) for s in specs if s.init is None], counts
+            pts, [(s.fit_id, s.set_id, s.seed, s.k) for s in specs if s.init is None and s.fit_id not in saved], counts
         )
         states = []
         for s in specs:
             n, dim = profile[s.set_id][0], profile[s.set_id][1]
+            if s.fit_id in saved:
+                states.append(_restored(s, saved[s.fit_id], n, dim))
+                continue
             if s.init is None:
                 seeds = drawn[s.fit_id]
             else:
@@ -221,33 +279,16 @@ def fit_many(
             for cid, _, c in seeds:
                 model.setdefault(cid, c)
             states.append(_State(s, res, model))
-        passes = 0
-        while True:
-            active = [s for s in states if not s.done]
-            if not active:
-                break
+        if progress:
+            nothing = (None, None, None, False, False, None, None, None)
+            progress.save([(s.spec.fit_id, 0, cid, pid, c, *nothing)
+                           for s in states if s.spec.fit_id not in saved for cid, pid, c in s.result.seeds])
+        while active := [s for s in states if not s.done and (stop_after is None or len(s.result.objectives) <= stop_after)]:
             sums = _one_pass(pts, active)
-            passes += 1
-            for s in active:
-                groups = sums.get(s.spec.fit_id, {})
-                j = math.fsum(g[2] for g in groups.values())
-                s.result.objectives.append(j)
-                t = len(s.result.objectives) - 1
-                dim = s.result.dim
-                next_model = {cid: [v / g[1] for v in g[0][:dim]] for cid, g in sorted(groups.items())}
-                next_sizes = {cid: g[1] for cid, g in groups.items()}
-                if t >= 1:
-                    gain = s.result.gain(t)
-                    stop = t >= 2 and (s.result.objectives[t - 1] == 0 or gain <= s.spec.threshold_pct)
-                    if stop or t >= s.spec.max_iter:
-                        r = s.result
-                        r.iterations, r.converged, r.sse = t, stop, j
-                        r.final, r.previous, r.sizes = dict(s.model), dict(s.prev_model), dict(s.sizes)
-                        r.final_stats = {cid: (g[1], g[2]) for cid, g in groups.items()}
-                        s.done = True
-                        continue
-                s.prev_model, s.model, s.sizes = s.model, next_model, next_sizes
-        return {s.spec.fit_id: s.result for s in states}
+            finished = [row for s in active for row in _advance(s, sums.get(s.spec.fit_id, {}))]
+            if progress:
+                progress.save(finished)
+        return {s.spec.fit_id: s.result for s in states if s.done}
     finally:
         if own_cache:
             pts.unpersist()

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pointcluster.operators.progress import Progress
 from pointcluster.operators.silhouette import cluster_spread, silhouettes
 from pointcluster.operators.training import RESULT_SCHEMA, TRACE_SCHEMA, FitSpec, fit, fit_many, result_rows
 from pointcluster.plans.common import final_models
@@ -66,6 +67,29 @@ def fit_all_point_sets(spark: SparkSession, base_dir: str, k: int = 7, seed: int
     return local_frame(spark, rows, schema)
 
 
+def go_on_fitting(t: Tables, folder: str, stop_after: int | None = None, k: int = 7, seed: int = 1,
+                  threshold_pct: float = 1.0, max_iter: int = 100) -> None:
+    """Fit every clean data set as far as iteration ``stop_after``, or to the end, from what ``folder`` holds."""
+    progress = Progress(t.spark, folder)
+    with clean_set_points(t.point_lines, t.point_sets) as (clean, pts):
+        specs = [FitSpec(d, d, k, seed, threshold_pct, max_iter) for d in sorted(clean)]
+        fit_many(pts, specs, input_cached=True, progress=progress, stop_after=stop_after)
+
+
+def fit_with_saved_progress(spark: SparkSession, base_dir: str, stop_after: int = 3, out_dir: str | None = None) -> DataFrame:
+    """Fit every clean data set in a job that is stopped after iteration ``stop_after`` and started again.
+
+    Each iteration is saved as soon as it is done, the seeds as iteration 0. The second attempt has only the
+    saved state and the tables. One row per data set, saved iteration and cluster; ``attempt`` says who saved it.
+    """
+    t = Tables(spark, base_dir)
+    folder = out_dir or work_dir(spark, "fit-progress")
+    go_on_fitting(t, folder, stop_after)
+    go_on_fitting(t, folder)
+    return Progress(spark, folder).table().select(
+        F.col("fit_id").alias("dataset_id"), "iteration", "cluster_id", "centroid", "n", "sse", "converged", "attempt")
+
+
 def sweep(points: DataFrame, set_id: int, ks, seeds, threshold_pct: float = 1.0, max_iter: int = 100,
           set_col: str = "dataset_id") -> DataFrame:
     """One fit per (k, seed) over one set, run together; one result row per fit."""

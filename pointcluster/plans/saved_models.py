@@ -133,13 +133,15 @@ def _cluster_sums(t: Tables, run_id: int) -> DataFrame:
     m = saved_model(t, run_id)
     rows = m.centroids.orderBy("cluster_id").collect()
     model = (run_id, np.array([r["cluster_id"] for r in rows]), np.array([r["centroid"] for r in rows]))
-    return sum_clusters(_points(t, m).select(F.lit(0).alias("_set"), F.col("features").alias("_f")), {0: [model]})
+    groups = sum_clusters(_points(t, m).select(F.lit(0).alias("_set"), F.col("features").alias("_f")), {0: [model]})
+    rows = [(cid, g.sum, g.n) for cid, g in sorted(groups.get(run_id, {}).items())]
+    return local_frame(t.spark, rows, "cluster_id INT, sum ARRAY<DOUBLE>, n BIGINT")
 
 
 def saved_model_cluster_sums(spark: SparkSession, base_dir: str, run_id: int | None = None) -> DataFrame:
     """Per labelling centroid: position-wise vector sum and count of its points."""
     t, run_id = _resolve(spark, base_dir, run_id)
-    return _cluster_sums(t, run_id).select("cluster_id", "sum", "n")
+    return _cluster_sums(t, run_id)
 
 
 def one_lloyd_step(spark: SparkSession, base_dir: str, run_id: int | None = None) -> DataFrame:

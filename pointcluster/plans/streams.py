@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pointcluster.plans.saved_models import default_run, saved_model
 from pointcluster.session import work_dir
 from pointcluster.sources.tables import Tables
+from pointcluster.streaming.model_updates import current_models, start_model_updates
 from pointcluster.streaming.point_streams import (
     latest_snapshot,
     point_lines_stream,
@@ -72,3 +73,17 @@ def stream_cluster_counts(spark: SparkSession, base_dir: str, run_id: int | None
         F.coalesce("sse", F.lit(0.0)).alias("sse"),
         "last_loaded_at",
     )
+
+
+def stream_update_models(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Cluster every data set as its lines arrive: label each day's points, then move the centroids.
+
+    Called again with the same ``out_dir``, it takes up only what has arrived since. One row per data set and
+    centroid, with the number of points it ever got and the latest of their times.
+    """
+    t = Tables(spark, base_dir)
+    out_dir = out_dir or work_dir(spark, "updated-models")
+    models = os.path.join(out_dir, "models")
+    start_model_updates(
+        _source(t), t.point_sets, os.path.join(out_dir, "points"), models, os.path.join(out_dir, "_checkpoint")).awaitTermination()
+    return current_models(spark, models)

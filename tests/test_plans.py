@@ -4,7 +4,7 @@ import os
 
 import numpy as np
 
-from pointcluster.operators.passes import _sums, sum_clusters
+from pointcluster.operators.passes import part_sums, sum_clusters
 from pointcluster.operators.training import prepare_points
 from pointcluster.plans.requests import dataset_points
 from pointcluster.sources.tables import Tables
@@ -17,13 +17,14 @@ def _plan(df):
 def test_loop_pass_shuffles_only_sums(spark, data_dir):
     t = Tables(spark, os.path.join(data_dir, "sf0.01"))
     pts = prepare_points(dataset_points(t, [1042]), "dataset_id", "point_id", "features").persist()
-    partitions, points = pts.rdd.getNumPartitions(), pts.count()
+    points = pts.count()
     model = (0, np.arange(2), np.array([[0.0] * 7, [1.0] * 7]))
-    sums = sum_clusters(pts, {1042: [model]})
-    assert sum(r["n"] for r in sums.collect()) == points
+    assert sum(g.n for g in sum_clusters(pts, {1042: [model]})[0].values()) == points
+    sums = part_sums(pts, {1042: [model]})
+    sums.collect()
     plan = _plan(sums)
     assert plan.index("Exchange") < plan.index("MapInArrow"), "points must reach the tasks' sums without a shuffle"
-    assert pts.select("_set", "_f").mapInArrow(_sums({1042: [model]}), sums.schema).count() <= 2 * partitions
+    assert "collect_list" not in plan, "no row may gather the sums of many tasks"
 
 
 def test_point_scan_reads_only_needed_columns_and_pushes_the_set_filter(spark, data_dir):
