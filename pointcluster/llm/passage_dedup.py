@@ -22,7 +22,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointcluster.llm.bwt import shared_intervals
@@ -41,11 +41,11 @@ GROUP_BYTES = 24 << 20
 #: Bytes of cuttings merged at once, unless a single anchor has more.
 MERGE_BYTES = 1 << 17
 
-LAST = np.iinfo(np.int64).max
+LAST = int(np.iinfo(np.int64).max)
 
-#: What travels of each run of passage starts, packed as binary columns. ``text`` is a short hash of
+#: What travels of each run of passage starts, packed as binary columns. ``text`` is a hash of
 #: the whole text; with the id in ``doc`` it names the row.
-ANCHORS = {"anchor": "<u4", "doc": "<i8", "text": "<u4", "start": "<u4", "size": "u1"}
+ANCHORS = {"anchor": "<u4", "doc": "<i8", "text": "<i8", "start": "<u4", "size": "u1"}
 
 
 def anchors(octets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -92,7 +92,7 @@ def _row(doc: np.ndarray, text: np.ndarray) -> np.ndarray:
 
 def _home(arrays: dict[str, np.ndarray], groups: int) -> np.ndarray:
     """The group in which a row's text is found."""
-    return (arrays["doc"] % groups + arrays["text"].astype(np.int64) % groups) % groups
+    return (arrays["doc"] % groups + arrays["text"] % groups) % groups
 
 
 def _dealt(arrays: dict[str, np.ndarray], group: np.ndarray) -> pd.DataFrame:
@@ -184,7 +184,7 @@ def _cut(groups: int):
 
 #: The mask of a whole text that an earlier document also has.
 WHOLE = 0
-REMOVED = {"doc": "<i8", "text": "<u4", "start": "<u4", "mask": "<u4"}
+REMOVED = {"doc": "<i8", "text": "<i8", "start": "<u4", "mask": "<u4"}
 
 
 def earlier_passages(arrays: dict[str, np.ndarray], octets: np.ndarray) -> np.ndarray:
@@ -285,6 +285,11 @@ def _rest(docs: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["id", "n_bytes", "removed", "kept"])
 
 
+def _positive(hashed: Column) -> Column:
+    """A hash without its sign."""
+    return hashed.bitwiseAND(F.lit(LAST))
+
+
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col, n_bytes, removed, kept`` for every row.
 
@@ -299,7 +304,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     doc = F.coalesce(F.col(id_col).cast("long"), F.lit(LAST))
     whole = F.xxhash64(text_col)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), doc.alias("doc"), F.col(text_col).alias("text"),
-                       F.shiftrightunsigned(whole, 32).alias("hash"))
+                       _positive(whole).alias("hash"))
     part = (F.pmod("doc", F.lit(groups)) + F.col("hash") % groups) % groups
     by_part = rows.withColumn("part", part.cast("long")).groupBy("part")
 
@@ -311,7 +316,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     texts = docs.select(doc.alias("doc"), whole.alias("whole"), F.octet_length(text_col).alias("size"))
     firsts = texts.groupBy("whole", "size").agg(F.min("doc").alias("first"))
     copies = texts.join(firsts, ["whole", "size"]).filter("doc > first").select(
-        "doc", F.shiftrightunsigned("whole", 32).alias("hash"))
+        "doc", _positive(F.col("whole")).alias("hash"))
     removed = removed.unionByName(copies.mapInPandas(_copies(groups), _schema(REMOVED)))
     return by_part.cogroup(removed.groupBy("part")).applyInPandas(
         _rest, "id long, n_bytes long, removed array<array<long>>, kept binary").withColumnRenamed("id", id_col)

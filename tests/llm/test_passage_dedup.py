@@ -41,6 +41,13 @@ def test_equals_brute_force(spark, monkeypatch, group_bytes):
     assert rows == [x for _, x in sorted(zip(docs, brute_force(docs)), key=lambda p: key(p[0]))]
 
 
+def test_texts_whose_hashes_agree_in_half_their_bits(spark):
+    opening = "The same opening of more than a hundred bytes, which the second of these two texts has to lose as it is copied from the first: "
+    docs = [(1, opening + "21565"), (2, opening + "51928")]
+    found = passage_dedup.remove_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: bytes(r["kept"]) for r in found} == {1: docs[0][1].encode(), 2: b"51928"}
+
+
 def test_long_texts_in_blocks(monkeypatch):
     text = np.random.default_rng(1).integers(97, 123, 5000).astype(np.uint8)
     whole = passage_dedup.anchors(text)
