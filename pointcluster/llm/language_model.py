@@ -21,7 +21,9 @@ from __future__ import annotations
 
 import heapq
 import math
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -42,8 +44,9 @@ CONTEXTS = 1 << 16
 HELD_KEYS = 3 << 19
 #: Ends a text and stands before one; it is no byte of UTF-8.
 END = 255
-#: Bytes of text handled at once.
-BLOCK = 1 << 20
+#: Bytes of text handled at once. Longer texts are handled in pieces that end in white space.
+BLOCK = 1 << 18
+WHITE_SPACE = b" \t\n\x0b\x0c\r"
 #: Votes are kept in steps of 1/STEP of a logistic unit.
 STEP = 12
 REACH = 12 * STEP
@@ -84,21 +87,31 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return (np.cumprod(np.full(size, FACTOR, np.uint64)), np.cumprod(np.full(size, pow(FACTOR, -1, 1 << 64), np.uint64)))
 
 
+class Piece(NamedTuple):
+    """Part of a text: its bytes after the first ``lead`` ones, which belong to the piece before and are only looked back at."""
+
+    text: int
+    octets: bytes
+    lead: int = 0
+    last: bool = True
+
+
 class Texts:
-    """Texts as one array of bytes, each between ends, with the positions that are to be predicted."""
+    """Pieces of texts as one array of bytes, each between ends, with the positions that are to be predicted."""
 
-    def __init__(self, texts: list[bytes]):
+    def __init__(self, pieces: list[Piece]):
         gap = bytes([END]) * max(ORDERS)
-        self.flat = np.frombuffer(gap + b"".join([t + gap for t in texts]), np.uint8)
-        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-        self.starts = np.cumsum(sizes + len(gap)) - sizes
-        self.sizes = sizes
+        self.flat = np.frombuffer(gap + b"".join([p.octets + gap for p in pieces]), np.uint8)
+        self.text, self.leads, last = (np.array(column, np.int64) for column in zip(*[(p.text, p.lead, p.last) for p in pieces]))
+        self.sizes = np.fromiter((len(p.octets) for p in pieces), np.int64, len(pieces))
+        self.starts = np.cumsum(self.sizes + len(gap)) - self.sizes
+        self.last = last.astype(bool)
 
     def targets(self) -> tuple[np.ndarray, np.ndarray]:
-        """Positions of every text's bytes and of its end; where each text begins among them."""
-        counts = self.sizes + 1
+        """Positions of every piece's bytes and of its text's end; where each piece begins among them."""
+        counts = self.sizes - self.leads + self.last
         begins = np.r_[0, np.cumsum(counts)]
-        return np.arange(begins[-1]) + np.repeat(self.starts - begins[:-1], counts), begins
+        return np.arange(begins[-1]) + np.repeat(self.starts + self.leads - begins[:-1], counts), begins
 
     def contexts(self, at: np.ndarray) -> list[np.ndarray]:
         """For each predictor, its table row at every position, times 256."""
@@ -123,9 +136,11 @@ class Texts:
         return np.r_[np.uint64(0), np.cumsum(LETTERS[self.flat] * powers[:len(self.flat)])], inverse[:len(self.flat)]
 
     def words(self) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of all lower-cased words and of one end per text, and whose they are."""
+        """Hashes of all lower-cased words and of one end per text, and the pieces they are in."""
         small = self.flat + ((self.flat >= 65) & (self.flat <= 90)).astype(np.uint8) * np.uint8(32)
         inside = ~((small == 32) | ((small >= 9) & (small <= 13)) | (small == END))
+        for i in np.flatnonzero(self.leads).tolist():
+            inside[self.starts[i]:self.starts[i] + self.leads[i]] = False
         edges = np.diff(inside.astype(np.int8))
         first, after = np.flatnonzero(edges == 1) + 1, np.flatnonzero(edges == -1) + 1
         powers, inverse = _powers(1 << len(small).bit_length())
@@ -134,21 +149,42 @@ class Texts:
         hashes = (hashes ^ hashes >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
         hashes = np.maximum(hashes ^ hashes >> np.uint64(32), END_WORD + np.uint64(1))
         owner = np.searchsorted(self.starts, first, "right") - 1
-        every = np.arange(len(self.sizes))
-        return np.r_[hashes, np.full(len(every), END_WORD)], np.r_[owner, every]
+        ends = np.flatnonzero(self.last)
+        return np.r_[hashes, np.full(len(ends), END_WORD)], np.r_[owner, ends]
 
 
-def blocks(texts: list[str | None]) -> list[tuple[int, list[bytes]]]:
-    """Runs of neighbouring texts of about ``BLOCK`` bytes, each with the place of its first; a longer one stands alone."""
-    out, held, size, first = [], [], 0, 0
-    for i, text in enumerate(texts):
-        octets = (text or "").encode("utf-8", "replace")
-        if held and size + len(octets) > BLOCK:
-            out.append((first, held))
-            held, size, first = [], 0, i
-        held.append(octets)
-        size += len(octets)
-    return [*out, (first, held)] if held else out
+def pieces(number: int, octets: bytes) -> Iterator[Piece]:
+    """A text in pieces of at most ``BLOCK`` bytes, longer only where a single word is.
+
+    Every piece but the last ends in white space, so what is predicted and counted does not depend on the cuts.
+    """
+    begin = 0
+    while len(octets) - begin > BLOCK:
+        end = max(octets.rfind(space, begin, begin + BLOCK) for space in WHITE_SPACE) + 1
+        if end == 0:
+            later = [at for space in WHITE_SPACE if (at := octets.find(space, begin + BLOCK)) >= 0]
+            if not later:
+                break
+            end = min(later) + 1
+        lead = min(begin, max(ORDERS))
+        yield Piece(number, octets[begin - lead:end], lead, False)
+        begin = end
+    lead = min(begin, max(ORDERS))
+    yield Piece(number, octets[begin - lead:], lead)
+
+
+def blocks(texts: Iterable[str | None]) -> Iterator[Texts]:
+    """All texts in their order, about ``BLOCK`` bytes at a time."""
+    held, size = [], 0
+    for number, text in enumerate(texts):
+        for piece in pieces(number, (text or "").encode("utf-8", "replace")):
+            if held and size + len(piece.octets) > BLOCK:
+                yield Texts(held)
+                held, size = [], 0
+            held.append(piece)
+            size += len(piece.octets)
+    if held:
+        yield Texts(held)
 
 
 class Tree:
@@ -273,8 +309,8 @@ def _learn(lent):
         lesson = Lesson(tree)
         for docs in batches:
             for half, some in docs.groupby("half"):
-                for _, texts in blocks(some["text"].tolist()):
-                    lesson.learn(Texts(texts), tables[1 - half])
+                for texts in blocks(some["text"]):
+                    lesson.learn(texts, tables[1 - half])
         yield lesson.rows()
 
     return run
@@ -324,8 +360,7 @@ def _gather(parts: int):
 
         for docs in batches:
             for half, some in docs.groupby("half"):
-                for _, texts in blocks(some["text"].tolist()):
-                    texts = Texts(texts)
+                for texts in blocks(some["text"]):
                     at, _ = texts.targets()
                     symbols = texts.flat[at]
                     octets += np.bincount(symbols, minlength=256)
@@ -380,26 +415,29 @@ def _score(mixer, common, parts: int):
     def run(batches):
         (keys, gains), model, row = common.value, mixer.value, TaskContext.get().partitionId() << 33
         for docs in batches:
-            for first, texts in blocks(docs["text"].tolist()):
-                texts = Texts(texts)
-                words, owner = texts.words()
-                rows = np.arange(row, row + len(texts.sizes))
-                row += len(rows)
+            size = len(docs)
+            rows = np.arange(row, row + size)
+            row += size
+            tokens, seen, base, score = np.zeros(size, np.int64), np.zeros(size, np.int64), np.zeros(size), np.zeros(size)
+            for texts in blocks(docs["text"]):
+                np.add.at(score, texts.text, model.score(texts) / math.log(10))
+                words, piece = texts.words()
+                owner = texts.text[piece]
                 place = np.minimum(np.searchsorted(keys, words), max(len(keys) - 1, 0))
                 known = keys[place] == words if len(keys) else np.zeros(len(words), bool)
-                yield pd.DataFrame({
-                    "part": -1, "row": [rows.tobytes()], "id": [docs["id"].iloc[first:first + len(rows)].tolist()],
-                    "tokens": [np.bincount(owner, minlength=len(rows)).tobytes()],
-                    "known": [np.bincount(owner[known], minlength=len(rows)).tobytes()],
-                    "base": [np.bincount(owner[known], gains[place[known]], len(rows)).tobytes()],
-                    "score": [(model.score(texts) / math.log(10)).tobytes()]})
+                tokens += np.bincount(owner, minlength=size)
+                seen += np.bincount(owner[known], minlength=size)
+                base += np.bincount(owner[known], gains[place[known]], size)
                 words, owner = words[~known], owner[~known]
                 part = (words % np.uint64(parts)).astype(np.int16 if parts < 1 << 15 else np.int64)
                 order = np.argsort(part, kind="stable")
-                bounds = np.searchsorted(part[order], np.arange(parts + 1))
+                found, begins = np.unique(part[order], return_index=True)
                 yield pd.DataFrame([(p, rows[owner[order[a:b]]].tobytes(), None, words[order[a:b]].tobytes(), None, None, None)
-                                    for p, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if b > a],
+                                    for p, a, b in zip(found.tolist(), begins, [*begins[1:], len(order)])],
                                    columns=["part", "row", "id", "tokens", "known", "base", "score"], dtype=object)
+            if size:
+                yield pd.DataFrame({"part": -1, "row": [rows.tobytes()], "id": [docs["id"].tolist()], "tokens": [tokens.tobytes()],
+                                    "known": [seen.tobytes()], "base": [base.tobytes()], "score": [score.tobytes()]})
 
     return run
 

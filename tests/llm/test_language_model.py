@@ -56,6 +56,27 @@ def test_the_mixer_learns_from_every_training_text(spark, monkeypatch):
     assert sum(np.frombuffer(tries, "<i8").sum() for tries in lessons["tries"]) == tree.depth[octets].sum()
 
 
+def test_long_texts_score_alike_in_pieces(monkeypatch):
+    # A text made up for the test, with one word longer than a piece.
+    text = " ".join(t or "" for _, t, _ in rows_made_up_for_the_test()) + " " + "x" * 3000 + "\tend of\n the text  "
+    tables = np.random.default_rng(0).integers(-60, 60, (lm.PREDICTORS, lm.CONTEXTS * 256)).astype(np.int8)
+    model = lm.Mixer(lm.Tree(np.arange(256)), tables)
+    model.ready()
+    results = []
+    for block in (1 << 20, 1000, 50):
+        monkeypatch.setattr(lm, "BLOCK", block)
+        parts = list(lm.blocks([text, None, "short"]))
+        score, words = np.zeros(3), Counter()
+        for part in parts:
+            np.add.at(score, part.text, model.score(part))
+            hashes, piece = part.words()
+            words.update(zip(part.text[piece].tolist(), hashes.tolist()))
+        results.append((len(parts), score, words))
+    assert results[0][0] == 1 < results[1][0] < results[2][0]
+    for _, score, words in results[1:]:
+        assert np.allclose(score, results[0][1]) and words == results[0][2]
+
+
 def test_chances_of_all_next_bytes_sum_to_one():
     tree = lm.Tree(np.arange(256))
     tables = np.random.default_rng(0).integers(-60, 60, (lm.PREDICTORS, lm.CONTEXTS * 256)).astype(np.int8)
