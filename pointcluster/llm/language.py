@@ -34,13 +34,14 @@ SCALE = 20.0
 UNDETERMINED = "und"
 
 NOT_LETTERS = regex.compile(r"[^\p{L}\p{M}]+")
+LETTER = regex.compile(r"\p{L}")
 
 
 def bucket_counts(text: str | None) -> np.ndarray:
     """How often each bucket occurs among the letter sequences of the whole text."""
     counts = np.zeros(BUCKETS, np.int64)
     plain = NOT_LETTERS.sub(" ", (text or "").lower()).strip()
-    if not plain:
+    if not LETTER.search(plain):
         return counts
     for start in range(0, len(plain), PIECE):
         part = f" {plain[start:start + PIECE]} "

@@ -36,3 +36,8 @@ def test_odd_texts_and_clashing_names(spark):
     assert found == {1: ("und", False), 2: ("und", False), 3: ("und", False), None: ("en", True), 4: ("en", True)}
     unlabelled = language.fit_languages(spark.createDataFrame([(1, "x", None)], "doc_id long, text string, lang string"))
     assert {r["lang_pred"] for r in language.identify(odd, unlabelled).collect()} == {"und"}
+
+
+def test_marks_alone_are_no_letters():
+    assert not language.bucket_counts("\u0301 \u0308\u0301 12").any()
+    assert language.bucket_counts("e\u0301").any()
