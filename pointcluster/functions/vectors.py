@@ -45,11 +45,6 @@ def nearest(features: Column, model: Column) -> Column:
     return F.array_min(distances(features, model))
 
 
-def min_distance(features: Column, model: Column) -> Column:
-    """The least squared distance from a point to the centroids of ``model``."""
-    return F.array_min(F.transform(model, lambda c: sq_dist(features, c["centroid"])))
-
-
 def scale(values: Column, divisor: Column) -> Column:
     """Each element divided by ``divisor``."""
     return F.transform(values, lambda v: v / divisor)

@@ -1,20 +1,25 @@
 """Nearest-centroid joins.
 
-Models are small (k centroids each) and are shipped whole to every task by a
-broadcast hash join on the data-set key; the points are not shuffled. The
-model table is measured first: above ``MAX_MODEL_BYTES`` Spark joins the two
-sides by key instead.
+Models are broadcast to the points, which are never shuffled. What is broadcast at
+once is bounded: models are scored in blocks of about ``BLOCK_BYTES`` of centroids,
+and each point keeps the least (distance, id) it has met. Models of ordinary size
+are one block. Between blocks the points are stored with their best centroid so
+far, so that no task ever holds more than one block.
 """
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointcluster.functions.vectors import distances, min_distance, nearest
+from pointcluster.functions.vectors import distances, nearest
+from pointcluster.session import work_dir
 
-# Upper bound on the bytes of centroid values broadcast in one join.
-MAX_MODEL_BYTES = 256 * 1024 * 1024
+# Bytes of centroid values that are broadcast at once.
+BLOCK_BYTES = 128 * 1024 * 1024
 
 
 def model_bytes(models: DataFrame, model_col: str = "model") -> int:
@@ -24,32 +29,49 @@ def model_bytes(models: DataFrame, model_col: str = "model") -> int:
     return int(total or 0) * 8
 
 
-def with_models(points: DataFrame, models: DataFrame, on: str) -> DataFrame:
-    """``points`` joined to every model of their key, the model table broadcast if it is small enough."""
-    return points.join(F.broadcast(models) if model_bytes(models) <= MAX_MODEL_BYTES else models.hint("merge"), on)
+def model_blocks(models: DataFrame) -> list[DataFrame]:
+    """``models`` in blocks, each with its share of every model's centroids."""
+    count = max(1, math.ceil(model_bytes(models) / BLOCK_BYTES))
+
+    def share(block: int) -> DataFrame:
+        return models.withColumn("model", F.filter("model", lambda c: F.pmod(c["cluster_id"], F.lit(count)) == block))
+
+    return [share(block) for block in range(count)]
+
+
+def _stored(points: DataFrame) -> DataFrame:
+    path = work_dir(points.sparkSession, "labelled-so-far")
+    points.write.parquet(path)
+    return points.sparkSession.read.schema(points.schema).parquet(path)
 
 
 def assign_clusters(points: DataFrame, models: DataFrame, on: str, features: str = "features") -> DataFrame:
-    """Points plus ``cluster_id`` and ``sq_dist`` of their nearest centroid (ties to the lowest id)."""
-    j = with_models(points, models, on)
+    """Points plus ``cluster_id`` and ``sq_dist`` of their nearest centroid (ties to the lowest id).
+
+    A point gets a row for every model of its key ``on``. The columns of ``models`` beside ``model`` tell
+    its models apart.
+    """
+    first, *others = model_blocks(models)
     best = nearest(F.col(features), F.col("model"))
-    return j.withColumn("_best", best).select(
-        *[c for c in j.columns if c != "model"],
-        F.col("_best.cluster_id").alias("cluster_id"),
-        F.col("_best.sq_dist").alias("sq_dist"),
-    )
+    labelled = points.join(F.broadcast(first), on).withColumn("_best", best).drop("model")
+    for block in others:
+        names = [c for c in models.columns if c != "model"]
+        labelled = _stored(labelled).join(F.broadcast(block), names).withColumn("_best", F.least("_best", best)).drop("model")
+    kept = [c for c in labelled.columns if c != "_best"]
+    return labelled.select(*kept, F.col("_best.cluster_id").alias("cluster_id"), F.col("_best.sq_dist").alias("sq_dist"))
 
 
 def centroid_distances(points: DataFrame, models: DataFrame, on: str, features: str = "features") -> DataFrame:
     """One row per point and centroid with ``cluster_id`` and ``sq_dist`` (the n x k table)."""
-    j = with_models(points, models, on)
-    return j.select(
-        *[c for c in j.columns if c != "model"],
-        F.inline(distances(F.col(features), F.col("model"))),
-    ).select(*[c for c in j.columns if c != "model"], "cluster_id", "sq_dist")
+
+    def scored(block: DataFrame) -> DataFrame:
+        joined = points.join(F.broadcast(block), on)
+        kept = [c for c in joined.columns if c != "model"]
+        return joined.select(*kept, F.inline(distances(F.col(features), F.col("model")))).select(*kept, "cluster_id", "sq_dist")
+
+    return reduce(DataFrame.unionByName, map(scored, model_blocks(models)))
 
 
 def nearest_distance(points: DataFrame, models: DataFrame, on: str, features: str = "features") -> DataFrame:
     """Points plus ``min_sq_dist``, their least squared distance to the model."""
-    j = with_models(points, models, on)
-    return j.select(*[c for c in j.columns if c != "model"], min_distance(F.col(features), F.col("model")).alias("min_sq_dist"))
+    return assign_clusters(points, models, on, features).drop("cluster_id").withColumnRenamed("sq_dist", "min_sq_dist")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pointcluster.functions.hashing import TWO_POW_60, md5_priority, priority_prefix
-from pointcluster.session import local_frame
+from pointcluster.session import local_frame, work_dir
 
 _SPEC_SCHEMA = T.StructType(
     [
@@ -75,6 +75,47 @@ def draw_seeds(points: DataFrame, fits: list[tuple[int, int, int, int]], counts:
     return result
 
 
+def _widened(draws: DataFrame, widen: int) -> DataFrame:
+    """Each draw with the threshold below which a few times ``_k`` of its ``_n`` points are expected."""
+    share = (3 * F.col("_k") + 64) * widen / F.col("_n")
+    return draws.withColumn("_thr", F.when(share >= 1, F.lit(TWO_POW_60)).otherwise(F.ceil(share * float(TWO_POW_60))))
+
+
+def seed_table(points: DataFrame, fits: DataFrame) -> DataFrame:
+    """``(_fit, cluster_id, point_id, centroid)``: the seeds of any number of fits ``(_fit, _set, _seed, _k)``.
+
+    Fits with the same set and seed share one draw. A draw keeps, in every task, only its best few rows before
+    they are shuffled, and nothing of it passes through the driver. Fits of sets without points have no rows.
+    """
+    spark, folder = points.sparkSession, work_dir(points.sparkSession, "seeds")
+    sizes = points.groupBy("_set").agg(F.count("*").alias("_n"))
+    draws = fits.groupBy("_set", "_seed").agg(F.max("_k").alias("_k")).join(sizes, "_set")
+    most = draws.agg(F.max("_k")).first()[0] or 0
+    order = Window.partitionBy("_set", "_seed").orderBy("_h", "_id")
+    schema = "_set BIGINT, _seed BIGINT, _r INT, _id BIGINT, _f ARRAY<DOUBLE>"
+    local_frame(spark, [], schema).write.parquet(f"{folder}/drawn")
+    widen = 1
+    while most:
+        path = f"{folder}/widened-{widen}"
+        found = points.join(_widened(draws, widen), "_set").withColumn("_h", md5_priority(F.col("_seed"), F.col("_id"))).filter(
+            priority_prefix(F.col("_h")) < F.col("_thr"))
+        # The constant bound lets every task drop all but its own best rows before the shuffle.
+        found.withColumn("_r", F.row_number().over(order)).filter(F.col("_r") <= most).filter("_r <= _k").select(
+            "_set", "_seed", "_r", "_id", "_f").write.parquet(path)
+        top = spark.read.schema(schema).parquet(path)
+        got = top.groupBy("_set", "_seed").agg(F.count("*").alias("_got"))
+        counted = draws.join(got, ["_set", "_seed"], "left").withColumn("_short", F.coalesce("_got", F.lit(0)) < F.least("_k", "_n"))
+        top.join(counted.filter("NOT _short").select("_set", "_seed"), ["_set", "_seed"]).select(top.columns).write.mode(
+            "append").parquet(f"{folder}/drawn")
+        draws = counted.filter("_short").drop("_got", "_short")
+        if draws.isEmpty():
+            break
+        widen *= 16
+    drawn = spark.read.schema(schema).parquet(f"{folder}/drawn")
+    return fits.join(drawn, ["_set", "_seed"]).filter("_r <= _k").select(
+        "_fit", (F.col("_r") - 1).alias("cluster_id"), F.col("_id").alias("point_id"), F.col("_f").alias("centroid"))
+
+
 def sample_centroids(points: DataFrame, k: int, seed: int, id_col: str = "point_id", features: str = "features") -> DataFrame:
     """``(cluster_id, point_id, centroid)``: the k rows of one table with least MD5 priority."""
     p = points.select(F.lit(0).cast("long").alias("_set"), F.col(id_col).cast("long").alias("_id"), F.col(features).alias("_f"))

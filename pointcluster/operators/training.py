@@ -29,12 +29,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointcluster.functions.vectors import is_finite_vector
-from pointcluster.operators.assignment import MAX_MODEL_BYTES
 from pointcluster.operators.passes import Group, Models, sum_clusters
 from pointcluster.operators.progress import Progress, Saved
 from pointcluster.operators.sampling import draw_seeds
 
 
+# Bytes of centroid values that one pass broadcasts; further fits get a pass of their own.
+MAX_MODEL_BYTES = 256 * 1024 * 1024
+
+
 @dataclass
 class FitSpec:
     """Settings of one fit. ``init`` (``[(cluster_id, centroid)]``) replaces sampling."""

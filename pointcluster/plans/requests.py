@@ -17,7 +17,7 @@ from itertools import islice
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from pointcluster.operators.sampling import draw_seeds
+from pointcluster.operators.sampling import seed_table
 from pointcluster.operators.training import FitResult, FitSpec, fit_many, prepare_points
 from pointcluster.plans.common import final_cluster_rows
 from pointcluster.session import local_frame, work_dir
@@ -89,19 +89,14 @@ def dataset_points(t: Tables, dataset_ids: list[int]) -> DataFrame:
 def sample_initial_centroids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Seeds of every valid request: the k valid points of least MD5 priority of ``'<seed>:<point_id>'``."""
     t = Tables(spark, base_dir)
-    reqs = valid_requests(t).select("request_id", "dataset_id", "seed", "k").collect()
-    schema = "request_id BIGINT, cluster_id INT, point_id BIGINT, centroid ARRAY<DOUBLE>"
-    if not reqs:
-        return local_frame(spark, [], schema)
-    ids = sorted({r["dataset_id"] for r in reqs})
-    pts = prepare_points(dataset_points(t, ids), "dataset_id", "point_id", "features").persist()
+    fits = valid_requests(t).select(F.col("request_id").alias("_fit"), F.col("dataset_id").alias("_set"), F.col("seed").alias("_seed"),
+                                    F.col("k").alias("_k"))
+    ids = [r["_set"] for r in fits.select("_set").distinct().collect()]
+    points = prepare_points(dataset_points(t, ids), "dataset_id", "point_id", "features").persist()
     try:
-        counts = {r["_set"]: r["count"] for r in pts.groupBy("_set").count().collect()}
-        seeds = draw_seeds(pts, [(r["request_id"], r["dataset_id"], r["seed"], r["k"]) for r in reqs], counts)
+        return seed_table(points, fits).withColumnRenamed("_fit", "request_id")
     finally:
-        pts.unpersist()
-    rows = [(rid, cid, pid, f) for rid, s in seeds.items() for cid, pid, f in s]
-    return local_frame(spark, rows, schema)
+        points.unpersist()
 
 
 def _waves(requests: DataFrame) -> Iterator[list[Row]]:

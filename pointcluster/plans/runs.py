@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointcluster.functions.decimals import PLAIN_DECIMAL
-from pointcluster.functions.vectors import min_distance, nearest, sq_dist
-from pointcluster.operators.assignment import with_models
+from pointcluster.functions.vectors import nearest, sq_dist
+from pointcluster.operators.assignment import nearest_distance
 from pointcluster.plans.saved_models import run_catalog
 from pointcluster.session import local_frame, work_dir
 from pointcluster.sources.point_lines import dataset_health, read_points
@@ -157,8 +157,7 @@ def saved_objective_check(spark: SparkSession, base_dir: str) -> DataFrame:
     models = local_frame(spark, models.collect(), models.schema)
     ids = sorted({r["dataset_id"] for r in models.select("dataset_id").collect()})
     pts = read_points(t.point_lines.filter(F.col("dataset_id").isin(ids)), t.point_sets)
-    joined = with_models(pts, models, "dataset_id")
-    sse = joined.groupBy("run_id").agg(F.sum(min_distance(F.col("features"), F.col("model"))).alias("sse"))
+    sse = nearest_distance(pts, models, "dataset_id").groupBy("run_id").agg(F.sum("min_sq_dist").alias("sse"))
     out = cand.join(models.select("run_id"), "run_id").join(sse, "run_id", "left")
     out = out.withColumn("sse", F.coalesce("sse", F.lit(0.0)))
     rel = (

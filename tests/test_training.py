@@ -6,7 +6,8 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from pointcluster.operators.sampling import sample_centroids
+from pointcluster.operators import assignment, sampling
+from pointcluster.operators.sampling import sample_centroids, seed_table
 from pointcluster.operators.training import FitSpec, fit, fit_many
 
 
@@ -157,3 +158,37 @@ def test_objective_never_rises(spark):
     for a, b in zip(r.objectives[1:], r.objectives[2:]):
         assert b <= a * (1 + 1e-12)
     assert sum(r.sizes.values()) == 500
+
+
+def test_large_models_are_scored_in_blocks(spark, monkeypatch):
+    rows = [(i, i % 2, [float(i % 7), float(i % 5)]) for i in range(60)]
+    pts = spark.createDataFrame(rows, "point_id INT, set_id INT, features ARRAY<DOUBLE>")
+    models = [(f, f % 2, [(c, [float(c * 3 % 7), float(c % 4)]) for c in range(9) if c != f]) for f in range(4)]
+    models = spark.createDataFrame(models, "fit_id INT, set_id INT, model ARRAY<STRUCT<cluster_id: INT, centroid: ARRAY<DOUBLE>>>")
+
+    def results():
+        return [sorted(map(str, f(pts, models, "set_id").select("point_id", "fit_id", *columns).collect())) for f, columns in (
+            (assignment.assign_clusters, ["cluster_id", "sq_dist"]), (assignment.nearest_distance, ["min_sq_dist"]),
+            (assignment.centroid_distances, ["cluster_id", "sq_dist"]))]
+
+    whole = results()
+    assert len(assignment.model_blocks(models)) == 1 and len(whole[0]) == 120
+    monkeypatch.setattr(assignment, "BLOCK_BYTES", 100)
+    assert len(assignment.model_blocks(models)) == 6
+    assert results() == whole
+
+
+def test_seeds_of_many_fits(spark, monkeypatch):
+    pts = spark.createDataFrame([(i % 2, i, [float(i)]) for i in range(3000)] + [(5, 9000, [0.5])], "_set BIGINT, _id BIGINT, _f ARRAY<DOUBLE>")
+    fits = [(1, 0, 7, 3), (2, 0, 7, 11), (3, 1, 7, 4), (4, 5, 1, 3), (5, 8, 1, 3), (6, 0, 8, 2), (7, 1, 9, 5000)]
+    expected = {}
+    for fit_id, set_id, seed, k in fits:
+        ids = [9000] if set_id == 5 else [] if set_id == 8 else list(range(set_id, 3000, 2))
+        ranked = sorted(ids, key=lambda i: (hashlib.md5(f"{seed}:{i}".encode()).hexdigest(), i))[:k]
+        expected |= {(fit_id, r): i for r, i in enumerate(ranked)}
+    table = spark.createDataFrame(fits, "_fit BIGINT, _set BIGINT, _seed BIGINT, _k INT")
+    assert {(r["_fit"], r["cluster_id"]): r["point_id"] for r in seed_table(pts, table).collect()} == expected
+    # A first threshold that is far too low is widened until every draw is complete.
+    widened = sampling._widened
+    monkeypatch.setattr(sampling, "_widened", lambda draws, widen: widened(draws, 1).withColumn("_thr", F.lit(min(1 << 60, widen * widen << 50))))
+    assert {(r["_fit"], r["cluster_id"]): r["point_id"] for r in seed_table(pts, table).collect()} == expected
