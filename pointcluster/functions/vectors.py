@@ -45,6 +45,25 @@ def nearest(features: Column, model: Column) -> Column:
     return F.array_min(distances(features, model))
 
 
+def nearest_in_tree(features: Column, tree: Column) -> Column:
+    """What ``nearest`` gives, for the centroids of ``tree``: groups with a ``centre``, a ``radius`` and ``members``.
+
+    A point is at least its distance to a group's centre less the radius away from all members. Groups are
+    visited from the least such bound on, and those whose bound exceeds the best distance found are skipped.
+    """
+
+    def bound(group: Column, place: Column) -> Column:
+        return F.struct(F.greatest(F.sqrt(sq_dist(features, group["centre"])) - group["radius"], F.lit(0.0)).alias("bound"), place.alias("place"))
+
+    def better(best: Column, group: Column) -> Column:
+        # A little less than the bound, which is rounded, so that no tie is missed.
+        too_far = group["bound"] * group["bound"] * (1 - 1e-9) > best["sq_dist"]
+        return F.when(too_far, best).otherwise(F.least(best, nearest(features, F.get(tree, group["place"])["members"])))
+
+    none = F.struct(F.lit(float("inf")).alias("sq_dist"), F.lit(2**31 - 1).alias("cluster_id"))
+    return F.aggregate(F.array_sort(F.transform(tree, bound)), none, better)
+
+
 def scale(values: Column, divisor: Column) -> Column:
     """Each element divided by ``divisor``."""
     return F.transform(values, lambda v: v / divisor)

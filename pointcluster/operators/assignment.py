@@ -5,6 +5,9 @@ once is bounded: models are scored in blocks of about ``BLOCK_BYTES`` of centroi
 and each point keeps the least (distance, id) it has met. Models of ordinary size
 are one block. Between blocks the points are stored with their best centroid so
 far, so that no task ever holds more than one block.
+
+Models of many centroids are searched through a tree: groups of centroids around
+some of them, most of which a point can skip without looking at their members.
 """
 
 from __future__ import annotations
@@ -15,13 +18,17 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointcluster.functions.vectors import distances, nearest
+from pointcluster.functions.vectors import distances, nearest, nearest_in_tree
 from pointcluster.session import work_dir
 
 # Bytes of centroid values that are broadcast at once.
 BLOCK_BYTES = 128 * 1024 * 1024
 
 
+# Centroids from which on a model is searched through a tree.
+TREE_CENTROIDS = 512
+
+
 def model_bytes(models: DataFrame, model_col: str = "model") -> int:
     """Bytes of centroid values held in ``models`` (a tiny aggregate over the model table)."""
     sizes = F.aggregate(F.transform(model_col, lambda c: F.size(c["centroid"])), F.lit(0).cast("long"), lambda s, x: s + x)
@@ -39,6 +46,23 @@ def model_blocks(models: DataFrame) -> list[DataFrame]:
     return [share(block) for block in range(count)]
 
 
+def grown(models: DataFrame) -> DataFrame:
+    """``models`` with their centroids in about as many groups as a group has members, as ``nearest_in_tree`` takes them."""
+    names = [c for c in models.columns if c != "model"]
+    # Every so many centroids, by a hash of their id, one becomes the centre of a group.
+    width = F.ceil(F.sqrt(F.size("model")))
+    chosen = F.filter("model", lambda c: F.pmod(F.xxhash64(c["cluster_id"]), width) == 0)
+    centres = F.when(F.size(chosen) > 0, chosen).otherwise(F.slice("model", 1, 1))
+    members = models.withColumn("centres", centres).select(*names, "centres", F.explode("model").alias("member"))
+    near = members.withColumn("near", nearest(F.col("member.centroid"), F.col("centres")))
+    centre = F.filter("centres", lambda c: c["cluster_id"] == F.col("near.cluster_id"))[0]["centroid"]
+    groups = near.withColumn("centre", centre).groupBy(*names, "near.cluster_id").agg(
+        F.first("centre").alias("centre"), F.sqrt(F.max("near.sq_dist")).alias("radius"), F.collect_list("member").alias("members"))
+    trees = groups.groupBy(*names).agg(F.collect_list(F.struct("centre", "radius", "members")).alias("model"))
+    # A model may have no centroid in this block; it stays, with nothing to find.
+    return models.select(*names).join(trees, names, "left")
+
+
 def _stored(points: DataFrame) -> DataFrame:
     path = work_dir(points.sparkSession, "labelled-so-far")
     points.write.parquet(path)
@@ -51,10 +75,12 @@ def assign_clusters(points: DataFrame, models: DataFrame, on: str, features: str
     A point gets a row for every model of its key ``on``. The columns of ``models`` beside ``model`` tell
     its models apart.
     """
-    first, *others = model_blocks(models)
-    best = nearest(F.col(features), F.col("model"))
-    labelled = points.join(F.broadcast(first), on).withColumn("_best", best).drop("model")
-    for block in others:
+    blocks, search = model_blocks(models), nearest
+    if (models.agg(F.max(F.size("model"))).first()[0] or 0) >= TREE_CENTROIDS:
+        blocks, search = [grown(block) for block in blocks], nearest_in_tree
+    best = search(F.col(features), F.col("model"))
+    labelled = points.join(F.broadcast(blocks[0]), on).withColumn("_best", best).drop("model")
+    for block in blocks[1:]:
         names = [c for c in models.columns if c != "model"]
         labelled = _stored(labelled).join(F.broadcast(block), names).withColumn("_best", F.least("_best", best)).drop("model")
     kept = [c for c in labelled.columns if c != "_best"]

@@ -3,6 +3,7 @@
 import hashlib
 from fractions import Fraction
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -192,3 +193,22 @@ def test_seeds_of_many_fits(spark, monkeypatch):
     widened = sampling._widened
     monkeypatch.setattr(sampling, "_widened", lambda draws, widen: widened(draws, 1).withColumn("_thr", F.lit(min(1 << 60, widen * widen << 50))))
     assert {(r["_fit"], r["cluster_id"]): r["point_id"] for r in seed_table(pts, table).collect()} == expected
+
+
+@pytest.mark.parametrize("block_bytes", [1 << 27, 2000])
+def test_tree_search_equals_full_scan(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(assignment, "BLOCK_BYTES", block_bytes)
+    rng = np.random.default_rng(7)
+    # Values on a grid, so that many distances tie.
+    centroids = rng.integers(0, 12, (300, 2)).astype(float).tolist()
+    models = spark.createDataFrame([(1, list(enumerate(centroids))), (2, [(5, [3.0, 3.0])])],
+                                   "set_id INT, model ARRAY<STRUCT<cluster_id: INT, centroid: ARRAY<DOUBLE>>>")
+    rows = [(i, 1 + (i % 9 == 0), v) for i, v in enumerate((rng.integers(-4, 32, (400, 2)) / 2).tolist())]
+    pts = spark.createDataFrame(rows, "point_id INT, set_id INT, features ARRAY<DOUBLE>")
+
+    def labels():
+        return sorted(tuple(r) for r in assignment.assign_clusters(pts, models, "set_id").select("point_id", "cluster_id", "sq_dist").collect())
+
+    whole = labels()
+    monkeypatch.setattr(assignment, "TREE_CENTROIDS", 1)
+    assert labels() == whole and len(whole) == 400
