@@ -25,7 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointcluster.llm.frames import without
+from pointcluster.llm.frames import stored, without
 from pointcluster.sources.tables import load_table
 
 WORD = re.compile(r"\w+")
@@ -162,11 +162,14 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = 0.8, text_col:
     """
     usable = items.select("item_id", "text").filter("item_id IS NOT NULL AND text IS NOT NULL").orderBy("item_id", "text")
     kept = without(docs, "leaks")
-    found = [F.lit(None).cast(LEAKS)]
-    for batch in _batches(usable):
-        found.append(_search(docs.sparkSession.sparkContext.broadcast(batch), least)(kept[text_col]))
-    leaks = F.flatten(F.array_compact(F.array(*found)))
-    return kept.select(*[kept[c] for c in kept.columns], leaks.alias("leaks"))
+    found = kept.withColumn("leaks", F.array().cast(LEAKS))
+    context = docs.sparkSession.sparkContext
+    for number, batch in enumerate(_batches(usable)):
+        # One batch per pass over the texts, so that a worker builds one index at a time, and each one once.
+        found = stored(found, "leaks-so-far") if number else found
+        more = _search(context.broadcast(batch), least)(F.col(text_col))
+        found = found.withColumn("leaks", F.concat("leaks", more))
+    return found
 
 
 def document_leaks(spark: SparkSession, base_dir: str) -> DataFrame:

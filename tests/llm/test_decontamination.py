@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from pointcluster.llm import decontamination
 from pointcluster.llm.decontamination import ItemIndex, align, find_leaks
 
 # Test items and documents made up for the test.
@@ -49,6 +50,17 @@ def test_items_that_share_all_their_seeds(spark):
     assert found == {1: [(i, 1.0) for i in range(20)]}
 
 
+def test_batches_of_items_are_searched_one_by_one(spark, monkeypatch):
+    items = [(i, f"{ITEM} number {i} of many") for i in range(6)]
+    docs = spark.createDataFrame([(1, f"so {items[4][1]} end", "x"), (2, None, "y")], "doc_id long, text string, leaks string")
+    table = spark.createDataFrame(items, "item_id long, text string")
+    whole = decontamination.find_leaks(docs, table).orderBy("doc_id").collect()
+    monkeypatch.setattr(decontamination, "BATCH_CHARS", 2 * len(items[0][1]))
+    found = decontamination.find_leaks(docs, table)
+    assert found.orderBy("doc_id").collect() == whole and len(whole[0]["leaks"]) == 6 and whole[1]["leaks"] == []
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_items_of_one_template():
     items = tuple((i, f"{' '.join(WORDS[:10])} name{i} {' '.join(WORDS[10:])}") for i in range(20))
     copy = items[7][1].replace("name7", "another")
