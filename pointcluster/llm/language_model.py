@@ -50,6 +50,12 @@ WHITE_SPACE = b" \t\n\x0b\x0c\r"
 #: Votes are kept in steps of 1/STEP of a logistic unit.
 STEP = 12
 REACH = 12 * STEP
+#: Different forecasts of a decision.
+FORECASTS = 2 * REACH + 1
+#: Bytes whose decisions are looked up at once; the mixer corrects its weights after each such stretch.
+STRETCH = 1 << 12
+#: The decision that every byte begins with.
+ROOT = 254
 #: Words whose counts every task knows.
 COMMON_WORDS = 1 << 17
 #: Parts of the predictors' tables, and bytes of text whose words are counted in one part.
@@ -128,7 +134,7 @@ class Texts:
         word = (sums[:-1] - sums[first]) * inverse[first]
         word[1:][gap[:-1]] = LETTERS[self.flat[:-1][gap[:-1]]]
         out.append(((word ^ word >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(32)).astype(np.uint32))
-        return [(row >> np.uint32(16))[at].astype(np.int32) << 8 for row in out]
+        return [(row >> np.uint32(16))[at].astype(np.int64) << 8 for row in out]
 
     def sums(self) -> tuple[np.ndarray, np.ndarray]:
         """Running sums of the letters' numbers times growing powers, and the inverse powers: any stretch's hash in two steps."""
@@ -188,35 +194,42 @@ def blocks(texts: Iterable[str | None]) -> Iterator[Texts]:
 
 
 class Tree:
-    """A Huffman tree over bytes: decision ``level`` of a byte is at ``node`` and goes to ``bit``."""
+    """A Huffman tree over bytes. ``path`` holds, byte after byte, twice the node of each decision plus the bit it takes."""
 
     def __init__(self, counts: np.ndarray):
         heap = [(int(c) + 1, i, (i,)) for i, c in enumerate(counts)]
         heapq.heapify(heap)
-        paths: list[list[tuple[int, int]]] = [[] for _ in range(256)]
+        paths: list[list[int]] = [[] for _ in range(256)]
         self.under = np.zeros((256, 256, 2), np.float32)
         for node in range(255):
             (a, _, left), (b, _, right) = heapq.heappop(heap), heapq.heappop(heap)
             for bit, side in enumerate((left, right)):
                 for symbol in side:
-                    paths[symbol].append((node, bit))
+                    paths[symbol].append(2 * node + bit)
                     self.under[symbol, node, bit] = 1
             heapq.heappush(heap, (a + b, 256 + node, left + right))
         self.depth = np.array([len(p) for p in paths])
-        self.steps = np.zeros((self.depth.max(), 256), np.int16)
-        for symbol, path in enumerate(paths):
-            for level, (node, bit) in enumerate(path):
-                self.steps[level, symbol] = 2 * node + bit
-
-    def decisions(self, symbols: np.ndarray, contexts: list[np.ndarray], begins: np.ndarray):
-        """Level by level: node and bit of each byte that has a decision there, its table places, and where texts begin."""
-        for level, steps in enumerate(self.steps):
-            going = self.depth[symbols] > level
-            begins = np.r_[0, np.cumsum(going)][begins]
-            symbols, contexts = symbols[going], [c[going] for c in contexts]
-            step = steps[symbols]
+        self.first = np.cumsum(self.depth) - self.depth
+        self.path = np.concatenate(paths)
+
+    def decisions(self, symbols: np.ndarray, contexts: list[np.ndarray], tables: np.ndarray):
+        """All decisions of ``STRETCH`` bytes at a time: steps of the path, the votes on them, and where each byte's begin.
+
+        Each row is read once for all bytes before it is read for their decisions, which then find it in the processor's cache.
+        """
+        for start in range(0, len(symbols), STRETCH):
+            some = slice(start, start + STRETCH)
+            depth = self.depth[symbols[some]]
+            begins = np.cumsum(depth) - depth
+            owner = np.repeat(np.arange(len(depth)), depth)
+            step = self.path[(self.first[symbols[some]] - begins).take(owner, mode="clip") + np.arange(len(owner))]
             node = step >> 1
-            yield node, step & 1, [c + node for c in contexts], begins
+            seen = []
+            for table, context in zip(tables, contexts):
+                rows = context[some]
+                table.take(rows + ROOT, mode="wrap")
+                seen.append(table.take(rows.take(owner, mode="clip") + node, mode="wrap"))
+            yield step, seen, begins
 
 
 def votes(counts: np.ndarray, tree: Tree) -> np.ndarray:
@@ -248,21 +261,23 @@ class Mixer:
             for start in range(0, size, 1 << 20):
                 part = table[start:start + (1 << 20)].reshape(-1, 256) * self.weights[:, i]
                 table[start:start + (1 << 20)] = np.clip(np.rint(part), -127, 127).ravel()
-        self.flat_refined = self.refined.astype(np.float32).ravel()
+        self.flat_refined = self.refined.transpose(0, 2, 1).astype(np.float32).ravel()
 
     def score(self, texts: Texts) -> np.ndarray:
         """The natural logarithm of each text's probability, its end included."""
         at, begins = texts.targets()
-        total = np.zeros(len(begins) - 1)
-        for node, bit, places, begins in self.tree.decisions(texts.flat[at], texts.contexts(at), begins):
-            if not len(node):
-                break
-            mixed = self.tables[0][places[0]].astype(np.int16)
-            for table, place in zip(self.tables[1:], places[1:]):
-                mixed += table[place]
-            step = np.clip(mixed, -REACH, REACH) + REACH
-            gain = self.flat_refined[(node.astype(np.int32) * (2 * REACH + 1) + step) * 2 + bit]
-            total += np.diff(np.r_[0, np.cumsum(gain, dtype=np.float64)][begins])
+        total, done = np.zeros(len(begins) - 1), 0
+        for step, seen, firsts in self.tree.decisions(texts.flat[at], texts.contexts(at), self.tables):
+            mixed = seen[0].astype(np.int16)
+            for vote in seen[1:]:
+                mixed += vote
+            np.clip(mixed, -REACH, REACH, out=mixed)
+            gain = self.flat_refined[step * FORECASTS + (mixed + REACH)]
+            # The texts that have a byte in this stretch, and where each begins in it.
+            one, end = np.searchsorted(begins, [done, done + len(firsts) - 1], "right") - 1
+            starts = firsts[np.maximum(begins[one:end + 1] - done, 0)]
+            total[one:end + 1] += np.add.reduceat(gain, starts, dtype=np.float64)
+            done += len(firsts)
         return total
 
 
@@ -272,31 +287,33 @@ class Lesson:
     def __init__(self, tree: Tree):
         self.tree = tree
         self.weights = np.full((PREDICTORS, 256), 0.4, np.float32)
-        self.ones, self.tries = np.zeros((2, 256 * (2 * REACH + 1)), np.int64)
+        #: Per node and bit, how often each forecast was made.
+        self.met = np.zeros(512 * FORECASTS, np.int64)
 
-    def learn(self, texts: Texts, tables: np.ndarray, rate: float = 0.01, block: int = 1 << 13) -> None:
-        """One pass over the texts' decisions: forecast a block, then correct the weights."""
-        at, begins = texts.targets()
+    def learn(self, texts: Texts, tables: np.ndarray, rate: float = 0.01) -> None:
+        """One pass over the texts' decisions: forecast a stretch, then correct the weights."""
+        at, _ = texts.targets()
         chances = np.exp(_log_chances()[:, 1]).astype(np.float32)
-        for node, bit, places, _ in self.tree.decisions(texts.flat[at], texts.contexts(at), begins):
-            seen = [table[place] for table, place in zip(tables, places)]
-            forecast = node.astype(np.int32) * (2 * REACH + 1) + REACH
-            for start in range(0, len(node), block):
-                some = slice(start, start + block)
-                n, vote = node[some], [v[some].astype(np.float32) for v in seen]
-                mixed = sum(w[n] * v for w, v in zip(self.weights, vote))
-                step = np.clip(np.rint(mixed), -REACH, REACH).astype(np.int32)
-                forecast[some] += step
-                error = bit[some] - chances[step + REACH]
-                pace = rate / STEP / np.sqrt(1 + np.bincount(n, minlength=256))
-                for w, v in zip(self.weights, vote):
-                    w += pace * np.bincount(n, error * v, 256)
-            self.tries += np.bincount(forecast, minlength=len(self.tries))
-            self.ones += np.bincount(forecast[bit == 1], minlength=len(self.ones))
+        # What a forecast was off by, for either bit.
+        errors = np.stack([-chances, 1 - chances]).ravel()
+        forecasts = []
+        for step, seen, _ in self.tree.decisions(texts.flat[at], texts.contexts(at), tables):
+            node, bit = step >> 1, step & 1
+            mixed = self.weights[0].take(node, mode="clip") * seen[0]
+            for w, v in zip(self.weights[1:], seen[1:]):
+                mixed += w.take(node, mode="clip") * v
+            forecast = np.clip(np.rint(mixed), -REACH, REACH).astype(np.int64) + REACH
+            forecasts.append(step * FORECASTS + forecast)
+            error = errors[bit * FORECASTS + forecast]
+            pace = rate / STEP / np.sqrt(1 + np.bincount(node, minlength=256))
+            for w, v in zip(self.weights, seen):
+                w += pace * np.bincount(node, error * v, 256)
+        self.met += np.bincount(np.concatenate(forecasts), minlength=len(self.met))
 
     def rows(self) -> pd.DataFrame:
         """One row per decision that was met."""
-        ones, tries = self.ones.reshape(256, -1), self.tries.reshape(256, -1)
+        met = self.met.reshape(256, 2, FORECASTS)
+        ones, tries = met[:, 1].copy(), met.sum(1)
         return pd.DataFrame([(n, self.weights[:, n].astype("<f8").tobytes(), ones[n].tobytes(), tries[n].tobytes())
                              for n in np.flatnonzero(tries.sum(1)).tolist()], columns=["node", "weights", "ones", "tries"])
 

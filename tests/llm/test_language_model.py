@@ -82,14 +82,27 @@ def test_chances_of_all_next_bytes_sum_to_one():
     tables = np.random.default_rng(0).integers(-60, 60, (lm.PREDICTORS, lm.CONTEXTS * 256)).astype(np.int8)
     model = lm.Mixer(tree, tables)
     model.ready()
-    context = [np.full(256, 256 * i, np.int32) for i in range(lm.PREDICTORS)]
-    chance = np.zeros(256)
-    for level, (node, bit, places, _) in enumerate(tree.decisions(np.arange(256), context, np.array([0, 256]))):
-        mixed = sum(table[place].astype(int) for table, place in zip(model.tables, places))
-        chance[tree.depth > level] += model.refined[node, np.clip(mixed, -lm.REACH, lm.REACH) + lm.REACH, bit]
+    context = [np.full(256, 256 * i) for i in range(lm.PREDICTORS)]
+    (step, seen, begins), = tree.decisions(np.arange(256), context, model.tables)
+    for i, votes in enumerate(seen):
+        assert np.array_equal(votes, model.tables[i, 256 * i + (step >> 1)])
+    mixed = np.clip(sum(votes.astype(int) for votes in seen), -lm.REACH, lm.REACH) + lm.REACH
+    chance = np.add.reduceat(model.refined[step >> 1, mixed, step & 1], begins)
     assert abs(np.exp(chance).sum() - 1) < 1e-6
 
 
+def test_texts_score_alike_alone_and_together(monkeypatch):
+    # Texts made up for the test; some fill several stretches, some share one.
+    texts = ["", "a", "some words " * 40, None, "b" * 7, "more of them, " * 9]
+    model = lm.Mixer(lm.Tree(np.arange(256)), np.random.default_rng(0).integers(-60, 60, (lm.PREDICTORS, lm.CONTEXTS * 256)).astype(np.int8))
+    model.ready()
+    alone = [model.score(part)[0] for text in texts for part in lm.blocks([text])]
+    for stretch in (1, 8, 1 << 12):
+        monkeypatch.setattr(lm, "STRETCH", stretch)
+        (together,) = lm.blocks(texts)
+        assert np.allclose(model.score(together), alone)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert lm.score_texts(docs, F.lit(True)).count() == 0
