@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pointcluster.operators.passes import DIGITS, exact_sums, part_sums, sum_clusters
+from pointcluster.operators.passes import DIGITS, exact_sums, nearest_members, nearest_rows, part_sums, sum_clusters
 from pointcluster.operators.progress import Progress
 from pointcluster.operators.training import FitSpec, fit_many
 from pointcluster.plans import fits
@@ -75,3 +75,14 @@ def test_sums_are_exact():
             parts = [(part, int(sums[list(found).index(group), column])) for part, found, sums in exact_sums(values, groups) if group in found]
             total = sum(Fraction(whole) * Fraction(2) ** (DIGITS * part) for part, whole in parts)
             assert total == sum(map(Fraction, values[groups == group, column].tolist()))
+
+
+def test_product_labels_points_as_distances_do():
+    rng = np.random.default_rng(3)
+    centroids = rng.integers(0, 5, (9, 3)).astype(float)
+    # Points of a grid: many are equally far from two centroids, and some centroids coincide.
+    points = rng.integers(0, 9, (4000, 3)) / 2 + rng.choice([0.0, 1e-16, 1e-9], (4000, 3))
+    members = nearest_members(points.T, centroids)
+    assert (members.sum(0) == 1).all()
+    assert (members.argmax(0) == nearest_rows(points, centroids)[0]).all()
+    assert nearest_members(points.T * 1e200, centroids) is None
