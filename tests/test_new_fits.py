@@ -70,3 +70,10 @@ def test_requests_in_small_waves(spark, data_dir, scratch, monkeypatch):
     monkeypatch.setattr(requests, "WAVE", 2)
     in_waves = sorted(map(str, requests.fit_hadoop_requests(spark, sf, f"{scratch}/two").collect()))
     assert in_waves == at_once and at_once
+
+
+def test_waves_are_as_large_as_their_models(spark, monkeypatch):
+    rows = spark.range(600).selectExpr("id AS request_id", "2 AS k", "3 AS catalog_dim")
+    assert [len(wave) for wave in requests._waves(rows)] == [600]
+    monkeypatch.setattr(requests, "WAVE", 1200)
+    assert [[r["request_id"] for r in wave] for wave in requests._waves(rows)] == [list(range(i, i + 200)) for i in (0, 200, 400)]
