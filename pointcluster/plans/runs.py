@@ -8,12 +8,17 @@ and joined to the points by data set.
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointcluster.functions.decimals import PLAIN_DECIMAL
 from pointcluster.functions.vectors import nearest, sq_dist
-from pointcluster.operators.assignment import nearest_distance
+from pointcluster.operators.passes import Models, sum_clusters
+from pointcluster.operators.training import prepare_points
 from pointcluster.plans.saved_models import run_catalog
 from pointcluster.session import local_frame, work_dir
 from pointcluster.sources.point_lines import dataset_health, read_points
@@ -28,6 +33,9 @@ from pointcluster.sources.saved_output import (
 from pointcluster.sources.tables import Tables
 from pointcluster.sources.versioned import current_version, write_next_version
 
+# Centroid values that one pass over the points compares them with.
+PASS_VALUES = 1 << 18
+
 
 def read_saved_centroids_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every saved means file of every run as numbered centroids."""
@@ -135,6 +143,32 @@ def saved_run_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_audit(Tables(spark, base_dir))
 
 
+def model_errors(points: DataFrame, models: DataFrame) -> dict[int, float]:
+    """``run_id -> squared error`` of each of the ``models`` over the points ``(_set, _f)`` of its data set; runs without points are absent.
+
+    The points are parsed once. Each pass over them serves as many models as hold ``PASS_VALUES`` values together.
+    """
+    errors: dict[int, float] = {}
+    points = points.sortWithinPartitions("_set").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = models.orderBy("dataset_id", "run_id").toLocalIterator()
+        row = next(rows, None)
+        while row:
+            batch: Models = {}
+            size = 0
+            while row and size < PASS_VALUES:
+                ids = np.array([c["cluster_id"] for c in row["model"]])
+                centroids = np.array([c["centroid"] for c in row["model"]])
+                batch.setdefault(row["dataset_id"], []).append((row["run_id"], ids, centroids))
+                size += centroids.size
+                row = next(rows, None)
+            for run_id, groups in sum_clusters(points.filter(F.col("_set").isin(list(batch))), batch).items():
+                errors[run_id] = errors.get(run_id, 0.0) + math.fsum(g.sse for g in groups.values())
+    finally:
+        points.unpersist()
+    return errors
+
+
 def saved_objective_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Recompute the objective of each run's saved final model and compare it with the saved one."""
     t = Tables(spark, base_dir)
@@ -153,11 +187,10 @@ def saved_objective_check(spark: SparkSession, base_dir: str) -> DataFrame:
     saved = read_saved_centroids(t.run_output_lines.filter(F.col("run_id").isin(run_ids)), ["final-means"])
     ok = usable_models(saved, cand.select("run_id", "catalog_dim"), "final-means")
     models = model_rows(saved.filter(F.col("folder") == "final-means").join(ok.select("run_id"), "run_id"))
-    models = models.join(cand.select("run_id", "dataset_id"), "run_id")
-    models = local_frame(spark, models.collect(), models.schema)
+    models = local_frame(spark, models.collect(), models.schema).join(F.broadcast(cand.select("run_id", "dataset_id")), "run_id")
     ids = sorted({r["dataset_id"] for r in models.select("dataset_id").collect()})
-    pts = read_points(t.point_lines.filter(F.col("dataset_id").isin(ids)), t.point_sets)
-    sse = nearest_distance(pts, models, "dataset_id").groupBy("run_id").agg(F.sum("min_sq_dist").alias("sse"))
+    pts = prepare_points(read_points(t.point_lines.filter(F.col("dataset_id").isin(ids)), t.point_sets), "dataset_id", "point_id", "features")
+    sse = local_frame(spark, list(model_errors(pts, models).items()), "run_id BIGINT, sse DOUBLE")
     out = cand.join(models.select("run_id"), "run_id").join(sse, "run_id", "left")
     out = out.withColumn("sse", F.coalesce("sse", F.lit(0.0)))
     rel = (

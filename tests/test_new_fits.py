@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pointcluster.operators.silhouette import cluster_spread, silhouettes
 from pointcluster.operators.training import FitSpec, fit, fit_many
-from pointcluster.plans import fits, requests, shared_tables
+from pointcluster.plans import fits, requests, runs, shared_tables
 from pointcluster.plans.requests import dataset_points
 from pointcluster.sources.tables import Tables, load_table
 
@@ -77,3 +77,19 @@ def test_waves_are_as_large_as_their_models(spark, monkeypatch):
     assert [len(wave) for wave in requests._waves(rows)] == [600]
     monkeypatch.setattr(requests, "WAVE", 1200)
     assert [[r["request_id"] for r in wave] for wave in requests._waves(rows)] == [list(range(i, i + 200)) for i in (0, 200, 400)]
+
+
+def test_errors_of_saved_models_in_small_passes(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    x = {s: rng.random((300, 2)) for s in (1, 2)}
+    points = spark.createDataFrame([(s, p.tolist()) for s in x for p in x[s]], "_set BIGINT, _f ARRAY<DOUBLE>")
+    models = {run: rng.random((3, 2)) for run in range(6)}
+    table = spark.createDataFrame([(run, [(i, c.tolist()) for i, c in enumerate(m)], 1 + run % 3) for run, m in models.items()],
+                                  "run_id BIGINT, model ARRAY<STRUCT<cluster_id: INT, centroid: ARRAY<DOUBLE>>>, dataset_id BIGINT")
+    at_once = runs.model_errors(points, table)
+    # Data set 3 has no points.
+    assert at_once.keys() == {0, 1, 3, 4}
+    for run, error in at_once.items():
+        assert math.isclose(error, np.square(x[1 + run % 3][:, None] - models[run]).sum(2).min(1).sum(), rel_tol=1e-12)
+    monkeypatch.setattr(runs, "PASS_VALUES", 1)
+    assert runs.model_errors(points.repartition(5), table) == at_once
