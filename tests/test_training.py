@@ -7,9 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pointcluster.operators import assignment, sampling
-from pointcluster.operators.sampling import sample_centroids, seed_table
+from pointcluster.operators import assignment, sampling, training
+from pointcluster.operators.passes import sum_clusters
+from pointcluster.operators.sampling import draw_seeds, sample_centroids, seed_table
 from pointcluster.operators.training import FitSpec, fit, fit_many
+from pointcluster.session import local_frame
 
 
 def points_df(spark, pts):
@@ -212,3 +214,28 @@ def test_tree_search_equals_full_scan(spark, monkeypatch, block_bytes):
     whole = labels()
     monkeypatch.setattr(assignment, "TREE_CENTROIDS", 1)
     assert labels() == whole and len(whole) == 400
+
+
+def test_passes_read_only_sets_with_unfinished_fits(spark, monkeypatch):
+    rows = [(s, i, [float((i * i) % 97), float(i % 13)]) for s in (1, 2) for i in range(200)]
+    df = spark.createDataFrame(rows, "set_id BIGINT, point_id BIGINT, features ARRAY<DOUBLE>")
+    read = []
+
+    def sums(points, models):
+        read.append((sorted(r["_set"] for r in points.select("_set").distinct().collect()), sorted(models)))
+        return sum_clusters(points, models)
+
+    monkeypatch.setattr(training, "sum_clusters", sums)
+    fit_many(df, [FitSpec(1, 1, 4, 1, 0.0, 1), FitSpec(2, 2, 4, 1, 0.0, 100)], set_col="set_id")
+    assert all(sets == wanted for sets, wanted in read)
+    assert read[0][0] == [1, 2] and read[-1][0] == [2]
+
+
+def test_fits_with_one_seed_share_a_draw(spark, monkeypatch):
+    points = spark.range(500).selectExpr("id % 2 AS _set", "id AS _id", "array(double(id)) AS _f")
+    draws = []
+    monkeypatch.setattr(sampling, "local_frame", lambda s, rows, schema: draws.append(rows) or local_frame(s, rows, schema))
+    seeds = draw_seeds(points, [(1, 0, 5, 3), (2, 0, 5, 7), (3, 1, 5, 3), (4, 0, 6, 3)], {0: 250, 1: 250})
+    assert len(draws[0]) == 3
+    assert [len(seeds[i]) for i in (1, 2, 3, 4)] == [3, 7, 3, 3]
+    assert seeds[1] == seeds[2][:3] and seeds[1] != seeds[4]
