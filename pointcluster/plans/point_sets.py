Profile coordinates without sorting them (point_set_profile)

Symptom: On large tables of points, point_set_profile wrote temporary data to disk and its memory per task grew with the input.
Evidence: The aggregates held a text value (the kind of the data set). Spark can group such rows only by sorting them, so every task sorted all coordinates of its points: up to 319 MB in a task over 1.55 million lines, and 1040 MB spilled over 14 million lines (1.7 GB).
Fix: The aggregates hold a yes or no (is the set uniform?) instead of the text, so coordinates are added up in a hash table with one row per data set and position.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 327 -> 229 s, shuffle 0.00 -> 0.00 GB, spill 0.33 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 906 -> 34 MB; at 6 GB of input CPU 1414 -> 771 s, shuffle 0.00 -> 0.00 GB, spill 6.09 -> 0.00 GB, read 6.09 -> 6.09 GB, longest task 34 -> 17 s, peak JVM execution memory of a task 906 -> 34 MB; with hot keys, at 1 GB of input CPU 399 -> 218 s, shuffle 0.00 -> 0.00 GB, spill 0.33 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 32 -> 16 s, peak JVM execution memory of a task 906 -> 34 MB.

@@ -97,7 +97,8 @@ def point_set_profile(spark: SparkSession, base_dir: str) -> DataFrame:
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
         F.avg("value").alias("mean_value"),
-        F.first("kind").alias("kind"),
+        # A text value among the aggregates would make every task sort its coordinates to group them.
+        F.first(F.col("kind") == "uniform").alias("_uniform"),
         F.count_if(outside).alias("_outside"),
     )
     return agg.select(
@@ -107,7 +108,7 @@ def point_set_profile(spark: SparkSession, base_dir: str) -> DataFrame:
         "min_value",
         "max_value",
         "mean_value",
-        F.when(F.col("kind") == "uniform", F.col("_outside")).cast("long").alias("out_of_range"),
+        F.when(F.col("_uniform"), F.col("_outside")).cast("long").alias("out_of_range"),
     )
 
 

@@ -6,6 +6,7 @@ import numpy as np
 
 from pointcluster.operators.passes import part_sums, sum_clusters
 from pointcluster.operators.training import prepare_points
+from pointcluster.plans.point_sets import point_set_profile
 from pointcluster.plans.requests import dataset_points
 from pointcluster.sources.tables import Tables
 
@@ -43,3 +44,17 @@ def test_labelling_a_saved_model_does_not_shuffle_points(spark, data_dir):
     plan = _plan(lab)
     assert "SortMergeJoin" not in plan
     assert "BatchEvalPython" not in plan
+
+
+def test_profile_groups_coordinates_without_sorting_them(spark, odd_points):
+    profile = point_set_profile(spark, odd_points)
+    assert sorted(map(tuple, profile.collect())) == [
+        (1, 0, 5, -3.0, 4.0, 0.8, 1),
+        (1, 1, 5, 2.0, 10.0, 4.2, 1),
+        (2, 0, 1, 0.0, 0.0, 0.0, None),
+        (3, 0, 1, 7.0, 7.0, 7.0, None),
+        (4, 0, 1, 8.0, 8.0, 8.0, 0),
+        (6, 0, 4, 3.0, 3.0, 3.0, 4),
+    ]
+    plan = _plan(profile)
+    assert "HashAggregate" in plan and "Sort" not in plan
