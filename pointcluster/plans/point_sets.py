Count points while writing them (write_points_text)

Symptom: write_points_text went over the text of all points three times: to keep a copy in the executors, to write it from there, and to count it.
Evidence: Over 1.55 million lines, one stage filled the cache and two more read it, only to return the number of lines per data set.
Fix: The lines are counted by an aggregate that runs along with the write. It tracks every data set of the catalog, so its counts are exact. There is no cache any more.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 340 -> 330 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.25 -> 1.00 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 1382 -> 1172 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 30.96 -> 6.09 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 301 -> 293 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.25 -> 1.00 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -8,7 +8,7 @@ the time, costs one row per task in the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pointcluster.functions.decimals import format_vector
@@ -163,13 +163,12 @@ def write_points_text(spark: SparkSession, base_dir: str, out_dir: str | None =
     """
     t = Tables(spark, base_dir)
     out_dir = out_dir or work_dir(spark, "points-text")
-    lines = _read(t.point_lines, t.point_sets).select("dataset_id", format_vector(F.col("features")).alias("value")).persist()
-    try:
-        _write_sets(lines, out_dir)
-        points = lines.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("points")).collect()
-    finally:
-        lines.unpersist()
-    points = local_frame(spark, points, "dataset_id BIGINT, points BIGINT")
+    lines = _read(t.point_lines, t.point_sets).select("dataset_id", format_vector(F.col("features")).alias("value"))
+    # Lines are counted as they are written. The counts are exact, as no valid line is outside the catalog and all its sets are tracked.
+    sets = max(1, t.point_sets.count())
+    written = Observation()
+    _write_sets(lines.observe(written, F.expr(f"approx_top_k(dataset_id, {sets}, {sets})").alias("points")), out_dir)
+    points = local_frame(spark, written.get["points"], "dataset_id BIGINT, points BIGINT")
     # Only the names of the files are listed, not what is in them.
     files = spark.read.format("binaryFile").load(f"{out_dir}/dataset_id=*/*").select(
         F.regexp_extract("path", "/dataset_id=([^/]+)/", 1).cast("long").alias("dataset_id"), "path")

@@ -201,6 +201,46 @@ def test_written_points_read_back_as_the_same_bag(spark, sf01, scratch):
     assert back.exceptAll(want).count() == 0
 
 
+def _lines_by_set(out):
+    """The lines of every text file, by data set."""
+    lines = {}
+    for path in glob.glob(os.path.join(out, "dataset_id=*", "part-*")):
+        with open(path) as f:
+            lines.setdefault(int(path.split("dataset_id=")[1].split(os.sep)[0]), []).extend(f.read().splitlines())
+    return {d: sorted(v) for d, v in lines.items()}
+
+
+def test_points_are_written_and_counted_in_one_pass_without_a_cache(spark, odd_points, scratch, monkeypatch):
+    def persist(*_):
+        raise AssertionError("the text of all points must not be kept beside its files")
+
+    monkeypatch.setattr(type(spark.range(0)), "persist", persist)
+    out = os.path.join(scratch, "points")
+    os.makedirs(os.path.join(out, "dataset_id=77"))
+    with open(os.path.join(out, "dataset_id=77", "part-0"), "w") as f:
+        f.write("1.0\n")
+    written = point_sets.write_points_text(spark, odd_points, out).collect()
+    assert _lines_by_set(out) == {
+        1: ["", "-3.0,10.0", "1.0,2.0", "1.0,2.0", "1.0,2.0", "4.0,5.0"],
+        2: ["-0.0"],
+        3: ["7.0"],
+        4: ["8.0"],
+        6: ["3.0", "3.0"],
+        77: ["1.0"],
+    }
+    assert sorted((r["dataset_id"], r["points"]) for r in written) == [(1, 6), (2, 1), (3, 1), (4, 1), (6, 2)]
+    assert all(r["files"] == len(glob.glob(os.path.join(out, f"dataset_id={r['dataset_id']}", "part-*"))) for r in written)
+
+
+def test_written_points_are_counted_exactly_for_many_sets(spark, scratch):
+    sets = spark.range(96).selectExpr("id AS dataset_id", "1 AS dim")
+    sets.write.parquet(os.path.join(scratch, "point_sets.parquet"))
+    lines = sets.selectExpr("dataset_id", "explode(sequence(0, dataset_id * dataset_id)) AS n")
+    lines.selectExpr("n AS point_id", "dataset_id", "string(n) AS line").repartition(4).write.parquet(os.path.join(scratch, "point_lines.parquet"))
+    written = point_sets.write_points_text(spark, scratch, os.path.join(scratch, "points")).collect()
+    assert {r["dataset_id"]: r["points"] for r in written} == {d: d * d + 1 for d in range(96)}
+
+
 def test_model_registry_merge_is_idempotent(spark, sf01, scratch):
     reg = os.path.join(scratch, "registry")
     first = runs.model_registry_upsert(spark, sf01, reg).collect()
