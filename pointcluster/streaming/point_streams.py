Keep less of each batch while ingesting lines (stream_ingest_point_lines)

Symptom: stream_ingest_point_lines took much executor memory for each batch of arriving lines.
Evidence: A batch is parsed once and kept while the points table and the quarantine are written. It was kept with all columns and with the text of every line, 365 MB for 1.55 million lines, although only the few invalid lines need their text. Over 14 million lines (1.7 GB) a session with a 3 GB heap ran out of memory; another run failed too, its reason was not recorded.
Fix: Of valid lines only the ids and the values are kept; file name, line number and text stay with invalid lines. Columns that neither table has are no longer read.
Effect: at 1 GB of input CPU 393 -> 353 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.78 -> 3.71 GB, longest task 25 -> 19 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1684 -> 1139 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 32.30 -> 22.49 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 382 -> 358 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.81 -> 3.71 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -45,7 +45,9 @@ def _batch_writer(outputs):
 def start_ingest(lines: DataFrame, point_sets: DataFrame, points_dir: str, quarantine_dir: str, checkpoint_dir: str,
                  available_now: bool = True) -> StreamingQuery:
     """Parse arriving lines into the points table and quarantine the invalid ones with their reason."""
-    classified = classify_point_lines(lines, point_sets)
+    # A batch is kept between its two writes, so only invalid lines take their text and place along.
+    source = [F.when(F.col("reason").isNotNull(), F.col(c)).alias(c) for c in ("file_name", "line_no", "line")]
+    classified = classify_point_lines(lines, point_sets).select("point_id", "dataset_id", *source, "reason", "features")
     outputs = [
         (points_dir, lambda b: b.filter(F.col("reason").isNull()).select("point_id", "dataset_id", "features")),
         (

@@ -8,6 +8,7 @@ from pointcluster.plans import streams
 from pointcluster.plans.saved_models import assign_to_saved_model
 from pointcluster.sources.point_lines import point_line_rejects, read_points
 from pointcluster.sources.tables import load_table
+from pointcluster.streaming import point_streams
 from pointcluster.streaming.point_streams import (
     latest_snapshot,
     point_lines_stream,
@@ -49,6 +50,39 @@ def test_ingest_survives_restarts_without_loss_or_repeats(spark, data_dir, scrat
     assert bad.count() == point_line_rejects(lines, sets).count()
 
 
+def test_ingest_keeps_the_text_of_invalid_lines_only(spark, odd_points, scratch, monkeypatch):
+    kept = []
+    batch_writer = point_streams._batch_writer
+
+    def watched(outputs):
+        write = batch_writer(outputs)
+
+        def watched_write(batch, batch_id):
+            kept.append((set(batch.columns), batch.filter("reason IS NULL AND coalesce(file_name, string(line_no), line) IS NOT NULL").count()))
+            write(batch, batch_id)
+
+        return watched_write
+
+    monkeypatch.setattr(point_streams, "_batch_writer", watched)
+    out = os.path.join(scratch, "ingest")
+    points = streams.stream_ingest_point_lines(spark, odd_points, out)
+    assert kept == [({"point_id", "dataset_id", "file_name", "line_no", "line", "reason", "features"}, 0)]
+    assert sorted(map(tuple, points.collect())) == [
+        (0, 1, [1.0, 2.0]), (0, 1, [1.0, 2.0]), (1, 1, [1.0, 2.0]), (2, 1, [-3.0, 10.0]), (3, 1, [4.0, 5.0]), (6, 1, None),
+        (7, 2, [0.0]), (10, 3, [7.0]), (11, 4, [8.0]), (13, 6, [3.0]), (13, 6, [3.0]),
+    ]
+    rejected = spark.read.parquet(os.path.join(out, "quarantine")).select("point_id", "dataset_id", "file_name", "line_no", "line", "reason")
+    assert sorted(map(tuple, rejected.collect())) == [
+        (4, 1, "made-up.txt", 4, "1", "wrong_dim"),
+        (5, 1, "made-up.txt", 5, "x,1", "bad_number"),
+        (8, 2, "made-up.txt", 8, "1e999", "non_finite"),
+        (9, 2, "made-up.txt", 9, "", "blank"),
+        (12, 5, "made-up.txt", 12, " ", "blank"),
+        (14, 9, "made-up.txt", 14, "1", "unknown_dataset"),
+        (15, None, "made-up.txt", 15, "1", "unknown_dataset"),
+    ]
+
+
 def test_labelling_and_counts_equal_batch(spark, data_dir, scratch):
     from pointcluster.functions.vectors import nearest
 
